@@ -20,3 +20,27 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     if columns:
         df = df.select(*columns)
     return df
+
+
+def stream_path(root: str, name: str) -> str:
+    """A path the file stream source accepts for table ``name``.
+
+    A folder of Parquet files is used as it is.  A single Parquet file is
+    addressed through a glob that matches only that file, because the file
+    stream source needs a folder or a pattern.
+    """
+    import os
+
+    path = table_path(root, name)
+    if os.path.isdir(path.replace("file:", "", 1)):
+        return path
+    return path[:-1] + "[t]"
+
+
+def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a stream with its declared schema, from the earliest file."""
+    schema = spark.read.parquet(table_path(root, name)).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(root, name))
