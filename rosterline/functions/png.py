@@ -1,0 +1,142 @@
+"""A small PNG decoder for use inside Arrow-batched tasks.
+
+It handles the forms profile pictures come in: 8-bit grey, grey+alpha, RGB,
+RGBA and palette images, non-interlaced.  Anything else - truncated data,
+random bytes, an HTML error page - raises :class:`ValueError`, which the
+image operators turn into an ``undecodable`` row instead of a failed task.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+# Samples per pixel for each PNG colour type.
+CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+
+
+def is_png(data: bytes | None) -> bool:
+    return data is not None and data[:8] == SIGNATURE
+
+
+def _chunks(data: bytes):
+    pos = 8
+    while pos + 8 <= len(data):
+        length, kind = struct.unpack(">I4s", data[pos:pos + 8])
+        body = data[pos + 8:pos + 8 + length]
+        if len(body) != length or pos + 12 + length > len(data):
+            raise ValueError("truncated chunk")
+        crc = struct.unpack(">I", data[pos + 8 + length:pos + 12 + length])[0]
+        if zlib.crc32(kind + body) & 0xFFFFFFFF != crc:
+            raise ValueError("bad chunk checksum")
+        yield kind, body
+        pos += 12 + length
+        if kind == b"IEND":
+            return
+    raise ValueError("missing end chunk")
+
+
+def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    rows = raw.reshape(height, stride + 1)
+    out = np.zeros((height, stride), dtype=np.uint8)
+    prev = np.zeros(stride, dtype=np.uint8)
+    for y in range(height):
+        kind = rows[y, 0]
+        line = rows[y, 1:]
+        if kind == 0:
+            cur = line.copy()
+        elif kind == 1:
+            cur = np.cumsum(line.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)
+        elif kind == 2:
+            cur = (line + prev).astype(np.uint8)
+        elif kind == 3:
+            cur = line.astype(np.int32)
+            up = prev.astype(np.int32)
+            for i in range(stride):
+                left = cur[i - bpp] if i >= bpp else 0
+                cur[i] = (cur[i] + ((left + up[i]) >> 1)) & 0xFF
+            cur = cur.astype(np.uint8)
+        elif kind == 4:
+            cur = line.astype(np.int32).tolist()
+            up = prev.astype(np.int32).tolist()
+            for i in range(stride):
+                a = cur[i - bpp] if i >= bpp else 0
+                b = up[i]
+                c = up[i - bpp] if i >= bpp else 0
+                p = a + b - c
+                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
+                cur[i] = (cur[i] + pred) & 0xFF
+            cur = np.asarray(cur, dtype=np.uint8)
+        else:
+            raise ValueError("unknown filter type")
+        out[y] = cur
+        prev = cur
+    return out
+
+
+def decode_png(data: bytes) -> tuple[int, int, int, bytes]:
+    """Decode PNG bytes to ``(height, width, channels, samples)``.
+
+    Samples are 8-bit, row by row, channels interleaved (grey, RGB or RGBA);
+    grey+alpha is returned as RGBA and palette images as RGB or RGBA.
+    """
+    if not is_png(data):
+        raise ValueError("not a PNG")
+    header = None
+    palette = None
+    alpha = None
+    idat = []
+    for kind, body in _chunks(data):
+        if kind == b"IHDR":
+            header = struct.unpack(">IIBBBBB", body)
+        elif kind == b"PLTE":
+            palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
+        elif kind == b"tRNS":
+            alpha = np.frombuffer(body, dtype=np.uint8)
+        elif kind == b"IDAT":
+            idat.append(body)
+    if header is None or not idat:
+        raise ValueError("missing header or data")
+    width, height, depth, colour, _, _, interlace = header
+    if depth != 8 or colour not in CHANNELS or interlace != 0 or width == 0 or height == 0:
+        raise ValueError("unsupported PNG form")
+    samples = CHANNELS[colour]
+    stride = width * samples
+    inflater = zlib.decompressobj()
+    raw = inflater.decompress(b"".join(idat))
+    if not inflater.eof or len(raw) != height * (stride + 1):
+        raise ValueError("truncated image data")
+    pixels = _unfilter(np.frombuffer(raw, dtype=np.uint8), height, stride, samples)
+    if colour == 3:
+        if palette is None:
+            raise ValueError("palette missing")
+        idx = pixels.reshape(-1)
+        if idx.max(initial=0) >= len(palette):
+            raise ValueError("palette index out of range")
+        rgb = palette[idx]
+        if alpha is not None:
+            a = np.full(len(palette), 255, dtype=np.uint8)
+            a[:len(alpha)] = alpha[:len(palette)]
+            return height, width, 4, np.concatenate([rgb, a[idx][:, None]], axis=1).tobytes()
+        return height, width, 3, rgb.tobytes()
+    if colour == 4:
+        ga = pixels.reshape(-1, 2)
+        return height, width, 4, np.stack([ga[:, 0], ga[:, 0], ga[:, 0], ga[:, 1]], axis=1).tobytes()
+    return height, width, samples, pixels.tobytes()
+
+
+def encode_png(height: int, width: int, channels: int, samples: bytes) -> bytes:
+    """Encode 8-bit samples as a PNG with no filtering (used to land pictures)."""
+    colour = {1: 0, 3: 2, 4: 6}[channels]
+    rows = np.frombuffer(samples, dtype=np.uint8).reshape(height, width * channels)
+    raw = np.concatenate([np.zeros((height, 1), dtype=np.uint8), rows], axis=1).tobytes()
+
+    def chunk(kind: bytes, body: bytes) -> bytes:
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
+
+    ihdr = struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0)
+    return SIGNATURE + chunk(b"IHDR", ihdr) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
