@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 
@@ -30,6 +31,7 @@ def _cubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
                     np.where(x < 2, (((x - 5) * x + 8) * x - 4) * a, 0.0))
 
 
+@lru_cache(maxsize=256)
 def cubic_weights(n_in: int, n_out: int) -> np.ndarray:
     """(n_out, n_in) matrix of bicubic weights, widened when shrinking, rows summing to 1.
 
@@ -55,11 +57,11 @@ def cubic_weights(n_in: int, n_out: int) -> np.ndarray:
 
 def resize_bicubic(img: np.ndarray, height: int, width: int) -> np.ndarray:
     """Separable bicubic resize of an 8-bit image, rounded and clipped to 0..255."""
-    h, w, _ = img.shape
+    h, w, c = img.shape
     wy = cubic_weights(h, height)
     wx = cubic_weights(w, width)
-    out = np.einsum("ij,jkc->ikc", wy, img.astype(np.float64))
-    out = np.einsum("kj,ijc->ikc", wx, out)
+    rows = (wy @ img.reshape(h, w * c).astype(np.float64)).reshape(height, w, c)
+    out = (wx @ rows.transpose(1, 0, 2).reshape(w, height * c)).reshape(width, height, c).transpose(1, 0, 2)
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)
 
 

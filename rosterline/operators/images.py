@@ -163,10 +163,23 @@ def _augment_udf(kind: str):
     return augment
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before pixel work when the input has fewer partitions.
+
+    Picture tables arrive as few large files; decoding and resampling are CPU
+    bound, so a round-robin repartition pays for itself.  Inputs that already
+    have enough partitions are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_images(df: DataFrame, status: str = "http_status", content: str = "content") -> DataFrame:
     """Add height, width, channels, data (8-bit samples) and error to each picture row."""
     _limit_batches(df)
-    return df.withColumn("_d", decode_udf(F.col(status), F.col(content))).select(
+    return spread(df).withColumn("_d", decode_udf(F.col(status), F.col(content))).select(
         *[c for c in df.columns if c != content], "_d.height", "_d.width", "_d.channels", "_d.data", "_d.error")
 
 
@@ -210,7 +223,7 @@ def prepare_images(df: DataFrame, height: int = 224, width: int = 224, mode: str
                    status: str = "http_status", content: str = "content") -> DataFrame:
     """Decode, make RGB, resize and scale in one pass: adds ``pixels`` and ``error``."""
     _limit_batches(df)
-    return df.withColumn("_p", _prepare_udf(height, width, mode)(F.col(status), F.col(content))).select(
+    return spread(df).withColumn("_p", _prepare_udf(height, width, mode)(F.col(status), F.col(content))).select(
         *[c for c in df.columns if c != content], "_p.pixels", "_p.error")
 
 
