@@ -47,6 +47,10 @@ keyed AS (
 kept AS (SELECT * FROM keyed WHERE key IS NOT NULL)
 """
 
+TOPIC_SUBSCRIBE_SQL = """
+SELECT kafka_offset, kafka_partition, kafka_ts, ts_type, msg_key, msg_value, topic_name FROM topic_messages
+"""
+
 BYTES_TO_TEXT_SQL = """
 SELECT kafka_partition, kafka_offset,
        try(decode(msg_value)) AS text,

@@ -41,7 +41,7 @@ def norm(v, digits: int = 6):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, dict):
-        return tuple((k, norm(x, digits)) for k, x in v.items())
+        return tuple(norm(x, digits) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x, digits) for x in v)
     if isinstance(v, (list, tuple)):
