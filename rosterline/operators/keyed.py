@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from rosterline.operators.messages import NON_KEY_COLUMNS, STREAM_WRITTEN, TABLE_COLUMNS
 
@@ -93,3 +94,82 @@ def resolve_changes(changes: DataFrame) -> DataFrame:
 
 def empty_table(spark) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"{c} string" for c in TABLE_COLUMNS))
+
+
+def _bucket(ord_col: Column, bucket_micros: int) -> Column:
+    """Time bucket of an order key; rows of the starting table fall before every bucket."""
+    return F.when(ord_col["tier"] == BASE_TIER, F.lit(-1).cast("long")).otherwise(
+        F.floor(F.unix_micros(ord_col["ts"]) / F.lit(bucket_micros)).cast("long"))
+
+
+def _state_aggs(prefix: str, over=None) -> list[Column]:
+    """Last delete, last write, and per column the latest written value and its order."""
+    def agg(c):
+        return c.over(over) if over is not None else c
+    cols = [agg(F.max(F.when(F.col("is_delete"), F.col("ord")))).alias(f"{prefix}last_delete"),
+            agg(F.max(F.when(~F.col("is_delete") & ~F.col("_probe"), F.col("ord")))).alias(f"{prefix}last_write")]
+    for c in NON_KEY_COLUMNS:
+        at = F.when(F.col(f"w_{c}") & ~F.col("is_delete") & ~F.col("_probe"), F.col("ord"))
+        cols.append(agg(F.max_by(F.col(c), at)).alias(f"{prefix}{c}"))
+        cols.append(agg(F.max(at)).alias(f"{prefix}at_{c}"))
+    return cols
+
+
+def state_as_of(changes: DataFrame, probes: DataFrame, bucket_micros: int = 3_600_000_000) -> DataFrame:
+    """The table row of each probe's key as it stood just before the probe.
+
+    ``probes`` has ``probe_id``, ``id`` (the key) and ``ord`` (an order key
+    comparable with the changes').  Returns ``probe_id, found`` and the 12
+    table columns.  Time is cut into buckets of ``bucket_micros``: the state
+    carried into a probe's bucket comes from a window over per-(key, bucket)
+    summaries, and the changes inside the bucket are replayed by a running
+    window over just that (key, bucket), so no key is processed whole in one task.
+    """
+    ch = changes.withColumn("_probe", F.lit(False)).withColumn("_bucket", _bucket(F.col("ord"), bucket_micros))
+    pr = probes.filter(F.col("id").isNotNull()).withColumn("_bucket", _bucket(F.col("ord"), bucket_micros))
+
+    # Carry-in: summaries per (key, bucket), accumulated over earlier buckets.
+    summaries = ch.groupBy("id", "_bucket").agg(*[
+        F.max(F.when(F.col("is_delete"), F.col("ord"))).alias("last_delete"),
+        F.max(F.when(~F.col("is_delete"), F.col("ord"))).alias("last_write"),
+        *[x for c in NON_KEY_COLUMNS for x in (
+            F.max_by(F.col(c), F.when(F.col(f"w_{c}") & ~F.col("is_delete"), F.col("ord"))).alias(c),
+            F.max(F.when(F.col(f"w_{c}") & ~F.col("is_delete"), F.col("ord"))).alias(f"at_{c}"))]])
+    markers = pr.select("id", "_bucket").distinct()
+    marked = summaries.withColumn("_marker", F.lit(False)).unionByName(
+        markers.withColumn("_marker", F.lit(True)), allowMissingColumns=True)
+    before = Window.partitionBy("id").orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
+    carry_cols = [F.max("last_delete").over(before).alias("c_last_delete"),
+                  F.max("last_write").over(before).alias("c_last_write")]
+    for c in NON_KEY_COLUMNS:
+        carry_cols.append(F.max_by(F.col(c), F.col(f"at_{c}")).over(before).alias(f"c_{c}"))
+        carry_cols.append(F.max(f"at_{c}").over(before).alias(f"c_at_{c}"))
+    carry = marked.select("id", "_bucket", "_marker", *carry_cols).filter(F.col("_marker")).drop("_marker")
+
+    # Within the bucket: replay the bucket's changes up to each probe.
+    in_bucket = ch.join(markers, ["id", "_bucket"], "left_semi")
+    probe_rows = pr.select("id", "_bucket", "ord", "probe_id", F.lit(False).alias("is_delete"),
+                           F.lit(True).alias("_probe"),
+                           *[F.lit(None).cast("string").alias(c) for c in NON_KEY_COLUMNS],
+                           *[F.lit(False).alias(f"w_{c}") for c in NON_KEY_COLUMNS])
+    replay = in_bucket.withColumn("probe_id", F.lit(None).cast("long")).select(probe_rows.columns) \
+        .unionByName(probe_rows)
+    running = Window.partitionBy("id", "_bucket").orderBy("ord", "_probe").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    within = replay.select("id", "_bucket", "probe_id", "_probe", *_state_aggs("w_", running)) \
+        .filter(F.col("_probe")).drop("_probe")
+
+    j = within.join(carry, ["id", "_bucket"], "left")
+    last_delete = F.coalesce(F.col("w_last_delete"), F.col("c_last_delete"))
+    last_write = F.coalesce(F.col("w_last_write"), F.col("c_last_write"))
+    live = last_write.isNotNull() & (last_delete.isNull() | (last_write > last_delete))
+    out = [F.col("probe_id"), live.alias("found"), F.when(live, F.col("id")).alias("id")]
+    for c in NON_KEY_COLUMNS:
+        written = F.col(f"w_at_{c}").isNotNull()
+        at = F.when(written, F.col(f"w_at_{c}")).otherwise(F.col(f"c_at_{c}"))
+        val = F.when(written, F.col(f"w_{c}")).otherwise(F.col(f"c_{c}"))
+        out.append(F.when(live & (last_delete.isNull() | (at > last_delete)), val).alias(c))
+    answered = j.select(*out)
+    missing = probes.filter(F.col("id").isNull()).select(
+        "probe_id", F.lit(False).alias("found"), *[F.lit(None).cast("string").alias(c) for c in TABLE_COLUMNS])
+    return answered.unionByName(missing)

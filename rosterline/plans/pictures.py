@@ -98,3 +98,27 @@ def score_to_label(spark: SparkSession, root: str, positive: str = "male", negat
     scored = I.rgb_images(d).select("url", I.rgb_score(F.col("data")).alias("score"))
     allrows = d.select("url").join(scored, "url", "left")
     return allrows.select("url", "score", score_label(F.col("score"), positive, negative, threshold).alias("label"))
+
+
+def backbone_features(spark: SparkSession, root: str, model_path: str | None = None, grid: int = 7,
+                      channels: int = 1280) -> DataFrame:
+    """A frozen backbone's grid x grid x channels feature map per prepared picture.
+
+    With ``model_path`` an ONNX network is used; otherwise the seeded
+    projection stand-in with the same output shape.
+    """
+    from rosterline.operators import backbone as B
+    from rosterline.session import ship_package
+    ship_package(spark)
+    make = B.onnx_backbone(model_path) if model_path else B.projection_backbone(grid, channels)
+    prepared = image_prepare(spark, root).filter(F.col("error").isNull())
+    maps = prepared.select("url", B.backbone_column(F.col("pixels"), make).alias("features"))
+    return maps.select("url", F.lit(grid).alias("height"), F.lit(grid).alias("width"),
+                       F.lit(channels).alias("channels"), "features")
+
+
+def pooled_backbone_features(spark: SparkSession, root: str, grid: int = 7, channels: int = 1280) -> DataFrame:
+    """Backbone feature maps averaged over positions: one value per channel."""
+    from rosterline.operators import backbone as B
+    maps = backbone_features(spark, root, None, grid, channels)
+    return maps.select("url", B.global_average(F.col("features"), grid * grid, channels).alias("means"))

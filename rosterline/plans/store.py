@@ -324,3 +324,49 @@ def store_change_summary(spark: SparkSession, root: str) -> DataFrame:
               .otherwise(F.lit("unchanged")))
     cols = F.when(change.isin("inserted", "deleted"), all_cols).otherwise(diffs)
     return j.select("id", change.alias("change"), cols.alias("changed_columns"))
+
+
+WEB_LOOKUP_ANSWERS_SQL = _WEB_SQL + _KEPT_SQL + f"""
+, changes AS ({_BASE} UNION ALL {_MSGS} UNION ALL {_CREATES} UNION ALL {_UPDATES} UNION ALL {_DELETES}),
+gets AS (
+    SELECT request_id, received_at, regexp_extract(path, '^/user/([^/]*)$', 1) AS x FROM req
+    WHERE method = 'GET' AND regexp_full_match(path, '/user/[^/]*')),
+looked AS (
+    SELECT request_id, received_at,
+           CASE WHEN regexp_full_match(x, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}')
+                THEN lower(x) END AS key
+    FROM gets WHERE x <> 'new'),
+events AS (
+    SELECT id, tier, ts, src, major, minor, is_delete, false AS probe, NULL::BIGINT AS probe_id,
+           {', '.join(f'{c}, w_{c}' for c in NON_KEY_COLUMNS)} FROM changes
+    UNION ALL
+    SELECT key AS id, 1, received_at, 1, 0, request_id, false, true, request_id,
+           {', '.join(f'NULL, false' for c in NON_KEY_COLUMNS)} FROM looked),
+seqd AS (SELECT *, row_number() OVER (ORDER BY tier, ts, src, major, minor, probe) AS seq FROM events),
+pairs AS (
+    SELECT p.probe_id, c.*
+    FROM seqd p JOIN seqd c ON c.id = p.id AND c.seq < p.seq AND NOT c.probe
+    WHERE p.probe),
+state AS (
+    SELECT probe_id, id, max(CASE WHEN is_delete THEN seq END) AS last_delete,
+           max(CASE WHEN NOT is_delete THEN seq END) AS last_write,
+           {', '.join(f'arg_max_null({c}, CASE WHEN w_{c} AND NOT is_delete THEN seq END) AS {c}, max(CASE WHEN w_{c} AND NOT is_delete THEN seq END) AS at_{c}' for c in NON_KEY_COLUMNS)}
+    FROM pairs GROUP BY probe_id, id),
+answer AS (
+    SELECT probe_id, id, last_write IS NOT NULL AND (last_delete IS NULL OR last_write > last_delete) AS live,
+           {', '.join(f'CASE WHEN last_delete IS NULL OR at_{c} > last_delete THEN {c} END AS {c}' for c in NON_KEY_COLUMNS)}
+    FROM state)
+SELECT l.request_id, coalesce(a.live, false) AS found, CASE WHEN a.live THEN a.id END AS id,
+       {', '.join(f'CASE WHEN a.live THEN a.{c} END AS {c}' for c in NON_KEY_COLUMNS)}
+FROM looked l LEFT JOIN answer a ON a.probe_id = l.request_id
+"""
+
+
+def web_lookup_answers(spark: SparkSession, root: str, bucket_minutes: int = 60) -> DataFrame:
+    """Every logged lookup answered as the table stood at that moment: the live row, or not found."""
+    looked = W.lookups(_requests(spark, root))
+    probes = looked.select(F.col("request_id").alias("probe_id"), F.col("key").alias("id"),
+                           K.order_key(K.CHANGE_TIER, F.col("received_at"), K.SOURCE_REQUEST, F.lit(0),
+                                       F.col("request_id")).alias("ord"))
+    answers = K.state_as_of(refresh_changes(spark, root), probes, bucket_minutes * 60_000_000)
+    return answers.select(F.col("probe_id").alias("request_id"), "found", *TABLE_COLUMNS)
