@@ -21,10 +21,20 @@ def object_schema(fields: list[str]) -> T.StructType:
 
 
 def parse_object(text: Column, fields: list[str]) -> Column:
-    """A struct of the named fields plus ``is_object``; all fields null unless ``is_object``."""
-    parsed = F.from_json(text, object_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    is_object = text.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
-    return F.struct(
-        *[F.when(is_object, parsed[f]).alias(f) for f in fields],
-        F.coalesce(is_object, F.lit(False)).alias("is_object"),
-    )
+    """The raw parse: a struct of the named fields plus the corrupt-record column.
+
+    Select it into its own column once, then read fields with
+    :func:`object_fields`, so each value is parsed a single time.
+    """
+    return F.from_json(text, object_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+
+
+def is_object(parsed: Column) -> Column:
+    """True when the parse produced one JSON object."""
+    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+
+
+def object_fields(parsed: Column, fields: list[str]) -> list[Column]:
+    """The named fields of a parse, all null unless it is one JSON object."""
+    ok = is_object(parsed)
+    return [F.when(ok, parsed[f]).alias(f) for f in fields]

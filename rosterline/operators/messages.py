@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.json import parse_object
+from rosterline.functions.json import is_object, object_fields, parse_object
 from rosterline.functions.keys import uuid_key
 from rosterline.functions.text import bytes_to_text, utf8_valid
 
@@ -45,14 +45,14 @@ def parse_payload(messages: DataFrame, fields: list[str] = STORED_FIELDS, keep:
     The result also has ``is_object`` and ``valid_utf8``.
     """
     keep = POSITION if keep is None else keep
-    text = bytes_to_text(F.col("msg_value"))
-    parsed = parse_object(text, fields)
-    return messages.select(
-        *keep,
-        utf8_valid(F.col("msg_value")).alias("valid_utf8"),
-        parsed.alias("_p"),
-    ).select(*keep, *[F.col("_p")[f].alias(f) for f in fields], F.col("_p.is_object").alias("is_object"),
-             "valid_utf8")
+    decoded = messages.select(*keep, utf8_valid(F.col("msg_value")).alias("valid_utf8"),
+                              bytes_to_text(F.col("msg_value")).alias("_text"))
+    # A one-row generator holds the parse, so filters on parsed fields stay above it
+    # instead of being pushed down with the parse inlined into every condition.
+    parsed = decoded.select(*keep, "valid_utf8",
+                            F.inline(F.array(F.struct(parse_object(F.col("_text"), fields).alias("_p")))))
+    return parsed.select(*keep, *object_fields(F.col("_p"), fields), is_object(F.col("_p")).alias("is_object"),
+                         "valid_utf8")
 
 
 def reject_reason(msg_value: Column, valid_utf8: Column, is_object: Column, id_col: Column) -> Column:

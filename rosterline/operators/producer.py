@@ -66,28 +66,29 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     that applies, null when the fetch is accepted.
     """
     env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    df = responses.withColumn("_env", env)
+    # One-row generators hold each parse, so later filters and projections
+    # read the parsed columns instead of re-parsing the text.
+    df = responses.select("*", F.inline(F.array(F.struct(env.alias("_env")))))
     parsed_ok = F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
-    # A body the envelope schema rejects can still be an object whose results is not an array.
-    is_object = parsed_ok | (F.col("_env._corrupt_record").isNotNull()
-                             & F.json_object_keys(F.col("body")).isNotNull())
-    results = F.when(parsed_ok, F.col("_env.results"))
-    n_results = F.size(results)
     status_ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
-    first = F.when(status_ok, F.get(results, 0))
-    profile = F.from_json(first, PROFILE_SCHEMA)
+    df = df.select(
+        *responses.columns,
+        # A body the envelope schema rejects can still be an object whose results is not an array.
+        (parsed_ok | (F.col("_env._corrupt_record").isNotNull()
+                      & F.json_object_keys(F.col("body")).isNotNull())).alias("_is_object"),
+        F.when(parsed_ok, F.size(F.col("_env.results"))).cast("int").alias("n_results"),
+        F.when(status_ok & parsed_ok, F.get(F.col("_env.results"), 0)).alias("first_result"),
+        status_ok.alias("_status_ok"))
+    df = df.select("*", F.inline(F.array(F.struct(
+        F.from_json(F.col("first_result"), PROFILE_SCHEMA).alias("profile")))))
     missing = F.lit(False)
     for p in REQUIRED_PATHS:
-        missing = missing | _path(profile, p).isNull()
-    reason = (F.when(~status_ok, F.lit("http_error"))
-              .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
-              .when(F.coalesce(n_results, F.lit(0)) <= 0, F.lit("no_result"))
-              .when(first.isNull() | profile.isNull() | missing, F.lit("missing_field")))
-    return (df.withColumn("n_results", F.when(results.isNotNull(), n_results).cast("int"))
-            .withColumn("first_result", first)
-            .withColumn("profile", profile)
-            .withColumn("reason", reason)
-            .drop("_env"))
+        missing = missing | _path(F.col("profile"), p).isNull()
+    reason = (F.when(~F.col("_status_ok"), F.lit("http_error"))
+              .when(~F.coalesce(F.col("_is_object"), F.lit(False)), F.lit("bad_json"))
+              .when(F.coalesce(F.col("n_results"), F.lit(0)) <= 0, F.lit("no_result"))
+              .when(F.col("first_result").isNull() | F.col("profile").isNull() | missing, F.lit("missing_field")))
+    return df.withColumn("reason", reason).drop("_is_object", "_status_ok")
 
 
 def flatten_profiles(accepted: DataFrame, sep: str = "") -> DataFrame:

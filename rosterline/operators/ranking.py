@@ -15,13 +15,20 @@ from pyspark.sql import Window
 
 
 def rank_by_hash(df: DataFrame, hash_col: str, tie_col: str, group_cols: list[str] | None = None,
-                 prefix: int = 3, out: str = "position") -> DataFrame:
-    """0-based rank of each row ordered by ``hash_col`` (hex text) then ``tie_col``, per group."""
+                 prefix: int = 3, out: str = "position", total: str | None = None) -> DataFrame:
+    """0-based rank of each row ordered by ``hash_col`` (hex text) then ``tie_col``, per group.
+
+    With ``total`` set, the group's row count is added under that name, taken
+    from the bucket sizes instead of a second pass over the rows.
+    """
     group_cols = group_cols or []
     bucketed = df.withColumn("_bucket", F.substring(F.col(hash_col), 1, prefix))
     sizes = bucketed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     order = Window.partitionBy(*group_cols).orderBy("_bucket")
-    offsets = sizes.withColumn("_offset", F.sum("_n").over(order) - F.col("_n")).drop("_n")
+    offsets = sizes.withColumn("_offset", F.sum("_n").over(order) - F.col("_n"))
+    if total:
+        offsets = offsets.withColumn(total, F.sum("_n").over(Window.partitionBy(*group_cols)))
+    offsets = offsets.drop("_n")
     # At most 16**prefix buckets per group, so the offsets table has a proven bound.
     within = Window.partitionBy(*group_cols, "_bucket").orderBy(hash_col, tie_col)
     ranked = bucketed.withColumn("_local", F.row_number().over(within) - 1)

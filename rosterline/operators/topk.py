@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -24,7 +25,8 @@ from rosterline.session import ship_package
 
 def exact_top_keys(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     """Rank the k most frequent values of ``key`` (count desc, then key asc)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("messages"))
+    # Counts are kept so that the total and the ranking share one pass over the input.
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("messages")).persist(StorageLevel.MEMORY_AND_DISK)
     total = counts.select(F.sum("messages")).scalar()
     top = counts.orderBy(F.col("messages").desc(), F.col(key).asc()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
@@ -70,6 +72,9 @@ def frequent_keys(df: DataFrame, key: str, support: float = 0.01, error: float =
     ship_package(df.sparkSession)
     parts = df.select(F.col(key).cast("string").alias(key)).filter(F.col(key).isNotNull()).mapInPandas(
         _summaries(key, capacity), "key string, est long, n long")
+    # The summaries are small (at most ``capacity`` rows per partition); keeping them
+    # lets the row total and the merge share one pass over the input.
+    parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
     total = parts.select(F.sum("n")).scalar()
     merged = parts.filter(F.col("key").isNotNull()).groupBy("key").agg(F.sum("est").alias("est_messages"))
     return merged.filter(F.col("est_messages") >= F.lit(support - error) * total)

@@ -32,8 +32,9 @@ def bind_form(form: Column) -> list[Column]:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id; logged copies of a request are identical."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request id.  Logged copies of a request are identical rows, so
+    ``distinct`` (a hash aggregate over the columns) keeps one of each."""
+    return requests.distinct()
 
 
 def classify_posts(posts: DataFrame) -> DataFrame:

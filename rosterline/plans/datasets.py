@@ -77,11 +77,10 @@ def pair_images_labels(spark: SparkSession, root: str, positive: str = "male") -
 
 def split_rows(rows: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Exact split: rows ranked by MD5 of id then id; the first floor(fraction * n) train."""
-    ranked = rank_by_hash(rows.withColumn("_h", hash_hex(F.col("id"))), "_h", "id").drop("_h")
-    n = ranked.select(F.count(F.lit(1))).scalar()
-    train = F.floor(F.lit(fraction) * n)
+    ranked = rank_by_hash(rows.withColumn("_h", hash_hex(F.col("id"))), "_h", "id", total="_rows").drop("_h")
+    train = F.floor(F.lit(fraction) * F.col("_rows"))
     return ranked.withColumn("split", F.when(F.col("position") < train, F.lit("train")).otherwise(F.lit("val"))) \
-        .withColumn("_train_count", train.cast("long"))
+        .withColumn("_train_count", train.cast("long")).drop("_rows")
 
 
 def split_sizes(spark: SparkSession, root: str, fraction: float = TRAIN_FRACTION) -> DataFrame:

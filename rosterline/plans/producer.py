@@ -109,7 +109,9 @@ FROM flat
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "api_responses").dropDuplicates(["fetch_id"])
+    """Distinct fetches.  Logged rows sharing a fetch_id are identical copies, so
+    ``distinct`` (a hash aggregate) gives one row per fetch_id."""
+    return read_table(spark, root, "api_responses").distinct()
 
 
 def checked_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -127,10 +129,14 @@ def skip_bad_records(spark: SparkSession, root: str, quarantine: str | None = No
     Rejected fetches are written with their body and reason to a quarantine table.
     """
     checked = checked_responses(spark, root)
-    location = quarantine or fresh_location(spark, "fetch_quarantine")
-    (checked.filter(F.col("reason").isNotNull()).select("fetch_id", "fetched_at", "http_status", "body", "reason")
-     .write.mode("overwrite").parquet(location))
-    return checked.select("fetch_id", F.col("reason").isNull().alias("accepted"), "reason")
+    location = quarantine or fresh_location(spark, "fetch_checks")
+    # One pass writes every verdict; the accepted=false partition is the quarantine,
+    # holding the body and reason of each rejected fetch.
+    (checked.select("fetch_id", "fetched_at", "http_status",
+                    F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"), "reason",
+                    F.col("reason").isNull().alias("accepted"))
+     .write.mode("overwrite").partitionBy("accepted").parquet(location))
+    return spark.read.parquet(location).select("fetch_id", F.col("accepted").cast("boolean").alias("accepted"), "reason")
 
 
 def _flat(spark: SparkSession, root: str, sep: str = "") -> DataFrame:
