@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -183,17 +184,20 @@ def all_pairs_neighbours(vectors: DataFrame, k: int = 10, block_rows: int = 4096
     return ranked.join(names, "query_id")
 
 
-def ivf_index(vectors: DataFrame, clusters: int | None = None, seed: int = 7):
+def ivf_index(vectors: DataFrame, clusters: int | None = None, seed: int = 7, iterations: int = 8):
     """Cluster unit vectors with k-means; returns (model, assignments ``token, vector, cluster``)."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
     cand = nonzero(vectors).select("token", "vector")
     norm = F.sqrt(F.aggregate(F.col("vector"), F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
     unit = cand.withColumn("_u", F.transform("vector", lambda x: x.cast("double") / norm))
-    n = unit.count()
+    data = unit.withColumn("_fv", array_to_vector("_u")).persist(StorageLevel.MEMORY_AND_DISK)
+    n = data.count()
     clusters = clusters or max(2, int(math.sqrt(max(n, 1))))
-    data = unit.withColumn("_fv", array_to_vector("_u"))
-    model = KMeans(k=clusters, seed=seed, featuresCol="_fv", predictionCol="cluster", maxIter=20).fit(data)
+    # Random initial centres and a few Lloyd iterations: the index only has to group
+    # near vectors together; exact scores are computed afterwards.
+    model = KMeans(k=clusters, seed=seed, featuresCol="_fv", predictionCol="cluster", maxIter=iterations,
+                   initMode="random").fit(data)
     assigned = model.transform(data).select("token", "vector", "cluster")
     return model, assigned
 
