@@ -186,3 +186,6 @@ def stream_bounded_run(spark: SparkSession, root: str, budget_seconds: float | N
     base = location or fresh_location(spark, "producer")
     run_producer(spark, root, f"{base}/topic", f"{base}/quarantine", f"{base}/checkpoint", budget_seconds)
     return spark.read.parquet(f"{base}/topic").select("fetch_id", "msg_value")
+
+
+TOPIC_PUBLISH_SQL = f"SELECT NULL::BLOB AS msg_key, msg_value FROM ({PROFILE_PRODUCER_RUN_SQL})"

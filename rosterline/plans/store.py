@@ -370,3 +370,15 @@ def web_lookup_answers(spark: SparkSession, root: str, bucket_minutes: int = 60)
                                        F.col("request_id")).alias("ord"))
     answers = K.state_as_of(refresh_changes(spark, root), probes, bucket_minutes * 60_000_000)
     return answers.select(F.col("probe_id").alias("request_id"), "found", *TABLE_COLUMNS)
+
+
+STORE_CHANGE_SUMMARY_SQL = f"""
+SELECT coalesce(a.id, b.id) AS id,
+       CASE WHEN b.id IS NULL THEN 'inserted' WHEN a.id IS NULL THEN 'deleted'
+            WHEN {' OR '.join(f'a.{c} IS DISTINCT FROM b.{c}' for c in NON_KEY_COLUMNS)} THEN 'updated'
+            ELSE 'unchanged' END AS change,
+       CASE WHEN a.id IS NULL OR b.id IS NULL THEN [{', '.join(f"'{c}'" for c in NON_KEY_COLUMNS)}]
+            ELSE list_filter([{', '.join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in NON_KEY_COLUMNS)}],
+                             lambda x: x IS NOT NULL) END AS changed_columns
+FROM ({PROFILE_STORE_REFRESH_SQL}) a FULL OUTER JOIN profile_store b ON a.id = b.id
+"""

@@ -27,6 +27,8 @@ CASES = [
     (store.web_write_audit, store.WEB_WRITE_AUDIT_SQL),
     (store.point_lookup, store.POINT_LOOKUP_SQL),
     (store.web_lookup_answers, store.WEB_LOOKUP_ANSWERS_SQL),
+    (store.store_change_summary, store.STORE_CHANGE_SUMMARY_SQL),
+    (producer.topic_publish, producer.TOPIC_PUBLISH_SQL),
     (producer.skip_bad_records, producer.SKIP_BAD_RECORDS_SQL),
     (producer.profile_flatten, producer.PROFILE_FLATTEN_SQL),
     (producer.address_format, producer.ADDRESS_FORMAT_SQL),
