@@ -140,48 +140,52 @@ def rank_neighbours(pairs: DataFrame) -> DataFrame:
     return ranked.filter(F.col("rank") <= F.col("k")).select("query_id", "rank", "neighbour", "similarity")
 
 
-def exact_neighbours(queries: DataFrame, vectors: DataFrame, blocks: int | None = None) -> DataFrame:
+def grid_top_k(queries: DataFrame, candidates: DataFrame, query_rows: int = 4096,
+               candidate_rows: int = 65536, min_cells: int | None = None) -> DataFrame:
+    """Exact top-k by cosine over a grid of (query block, candidate block) cells.
+
+    ``queries``: ``query_id, qtoken, k, qvector``; ``candidates``: ``token, vector``.
+    Block counts follow the row counts so that one cell holds at most about
+    ``query_rows`` queries and ``candidate_rows`` candidates; each query is
+    copied to every candidate block and each candidate to every query block.
+    Every cell keeps only its local top-k per query, and a window merges them.
+    """
+    spark = candidates.sparkSession
+    ship_package(spark)
+    n_q = queries.count()
+    n_c = candidates.count()
+    cores = min_cells or spark.sparkContext.defaultParallelism
+    qb = max(1, math.ceil(n_q / query_rows))
+    cb = max(1, math.ceil(n_c / candidate_rows), math.ceil(cores / qb))
+    q = queries.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(qb)).cast("int")) \
+        .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1))))
+    c = candidates.withColumn("cb", F.pmod(F.xxhash64("token"), F.lit(cb)).cast("int")) \
+        .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
+    local = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(_cogroup_top_k, NEIGHBOURS)
+    return rank_neighbours(local.join(queries.select("query_id", "k"), "query_id"))
+
+
+def exact_neighbours(queries: DataFrame, vectors: DataFrame, query_rows: int = 4096,
+                     candidate_rows: int = 65536) -> DataFrame:
     """Exact top-k by cosine for each query.
 
     ``queries`` has ``query_id, token, k``; queries whose token is unknown or
     has an all-zero vector give no rows.  Candidates are the other loaded
     tokens with a non-zero vector.
     """
-    spark = vectors.sparkSession
-    ship_package(spark)
     cand = nonzero(vectors).select("token", "vector")
-    blocks = blocks or spark.sparkContext.defaultParallelism
     q = (queries.join(nonzero(vectors).select(F.col("token"), F.col("vector").alias("qvector")), "token")
          .select("query_id", F.col("token").alias("qtoken"), "k", "qvector"))
-    q_rep = q.withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    c_blk = cand.withColumn("blk", F.pmod(F.xxhash64("token"), F.lit(blocks)).cast("int"))
-    local = q_rep.groupBy("blk").cogroup(c_blk.groupBy("blk")).applyInPandas(_cogroup_top_k, NEIGHBOURS)
-    return rank_neighbours(local.join(q.select("query_id", "k"), "query_id"))
+    return grid_top_k(q, cand, query_rows, candidate_rows)
 
 
 def all_pairs_neighbours(vectors: DataFrame, k: int = 10, block_rows: int = 4096) -> DataFrame:
-    """Top-k neighbours of every token with a non-zero vector (blocked exact search).
-
-    Tokens are split into query blocks and candidate blocks of about
-    ``block_rows`` each; every (query block, candidate block) cell is one
-    cogroup computing a matrix product and keeping k per query.
-    """
-    spark = vectors.sparkSession
-    ship_package(spark)
+    """Top-k neighbours of every token with a non-zero vector: every token is a query."""
     cand = nonzero(vectors).select("token", "vector")
-    n = cand.count()
-    nb = max(1, math.ceil(n / block_rows))
-    ids = cand.withColumn("query_id", F.xxhash64("token"))
-    q = ids.select("query_id", F.col("token").alias("qtoken"), F.lit(k).alias("k"), F.col("vector").alias("qvector"),
-                   F.pmod(F.col("query_id"), F.lit(nb)).cast("int").alias("qb"))
-    c = ids.select("token", "vector", F.pmod(F.xxhash64("token", F.lit(1)), F.lit(nb)).cast("int").alias("cb"))
-    cells = F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
-    q_rep = q.withColumn("cb", cells)
-    c_rep = c.withColumn("qb", cells)
-    local = q_rep.groupBy("qb", "cb").cogroup(c_rep.groupBy("qb", "cb")).applyInPandas(_cogroup_top_k, NEIGHBOURS)
-    ranked = rank_neighbours(local.withColumn("k", F.lit(k)))
-    names = ids.select("query_id", "token")
-    return ranked.join(names, "query_id")
+    q = cand.select(F.xxhash64("token").alias("query_id"), F.col("token").alias("qtoken"), F.lit(k).alias("k"),
+                    F.col("vector").alias("qvector"))
+    ranked = grid_top_k(q, cand, block_rows, block_rows)
+    return ranked.join(q.select("query_id", F.col("qtoken").alias("token")), "query_id")
 
 
 def ivf_index(vectors: DataFrame, clusters: int | None = None, seed: int = 7, iterations: int = 8):

@@ -48,7 +48,7 @@ def test_exact_neighbours_against_brute_force(spark):
     queries = spark.createDataFrame([(1, "t0", 10), (2, "t7", 3), (3, "t5", 10), (4, "nope", 10), (5, "t9", 500)],
                                     "query_id long, token string, k int")
     got = {}
-    for r in V.exact_neighbours(queries, vecs, blocks=4).orderBy("query_id", "rank").collect():
+    for r in V.exact_neighbours(queries, vecs, query_rows=2, candidate_rows=50).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append(r["neighbour"])
     mat64 = mat.astype(np.float64)
     assert got[1] == _brute(tokens, mat64, "t0", 10)
