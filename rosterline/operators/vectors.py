@@ -14,7 +14,6 @@ unit vectors; a query is compared exactly only with the tokens of its
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd

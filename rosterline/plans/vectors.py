@@ -93,6 +93,13 @@ def loaded(spark: SparkSession, root: str) -> DataFrame:
     return V.load_vectors(lines(spark, root))
 
 
+def searchable(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded vectors, checkpointed so that sizing and searching read the file once."""
+    from rosterline.session import checkpoint_root
+    checkpoint_root(spark)
+    return loaded(spark, root).checkpoint()
+
+
 def _queries(spark: SparkSession, root: str) -> DataFrame:
     q = read_table(spark, root, "word_queries", ["query_id", "token", "topn"])
     return q.withColumn("k", F.coalesce(F.col("topn"), F.lit(DEFAULT_TOPN)))
@@ -117,14 +124,14 @@ def word_vector_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def most_similar(spark: SparkSession, root: str) -> DataFrame:
     """The topn nearest tokens by cosine to each known, non-zero query token, best first."""
-    return V.exact_neighbours(_queries(spark, root).select("query_id", "token", "k"), loaded(spark, root))
+    return V.exact_neighbours(_queries(spark, root).select("query_id", "token", "k"), searchable(spark, root))
 
 
 def word_neighbour_report(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
     """Per lookup: whether the token exists, its vector and its nearest tokens."""
     location = report or fresh_location(spark, "vector_load_report")
     V.audit_lines(lines(spark, root)).write.mode("overwrite").parquet(location)
-    vectors = loaded(spark, root)
+    vectors = searchable(spark, root)
     queries = _queries(spark, root)
     nb = V.exact_neighbours(queries.select("query_id", "token", "k"), vectors)
     lists = nb.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity")))
@@ -137,7 +144,7 @@ def word_neighbour_report(spark: SparkSession, root: str, report: str | None = N
 
 def vocab_neighbour_index(spark: SparkSession, root: str, k: int = 10, location: str | None = None) -> DataFrame:
     """The k nearest tokens of every token, written as a table keyed by token."""
-    pairs = V.all_pairs_neighbours(loaded(spark, root), k)
+    pairs = V.all_pairs_neighbours(searchable(spark, root), k)
     index = pairs.groupBy("token").agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity")))
                                        .alias("_nb"))
     index = index.select("token", F.transform("_nb", lambda s: F.struct(s["neighbour"].alias("token"),
@@ -150,5 +157,5 @@ def vocab_neighbour_index(spark: SparkSession, root: str, k: int = 10, location:
 
 def approx_word_neighbours(spark: SparkSession, root: str, probe_fraction: float = 0.5) -> DataFrame:
     """Approximate nearest tokens per query from an inverted-file index over k-means clusters."""
-    return V.approx_neighbours(_queries(spark, root).select("query_id", "token", "k"), loaded(spark, root),
+    return V.approx_neighbours(_queries(spark, root).select("query_id", "token", "k"), searchable(spark, root),
                                probe_fraction)

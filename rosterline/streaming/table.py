@@ -10,7 +10,6 @@ so a replayed micro-batch rewrites itself instead of adding rows twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterline.operators import keyed as K
 from rosterline.operators.messages import TABLE_COLUMNS
