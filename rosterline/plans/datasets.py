@@ -116,16 +116,28 @@ def shuffle_rows(spark: SparkSession, root: str, epochs: int = 40, seed: int = 0
     return rank_by_hash(keyed, "_h", "id", ["epoch"]).select(F.col("epoch").cast("int"), "id", "position")
 
 
-def decodable_pairs(spark: SparkSession, root: str, positive: str = "male") -> DataFrame:
-    """Labelled picture rows whose content decodes, with the decoded samples."""
-    pairs = pair_images_labels(spark, root, positive).withColumn("http_status", F.lit(200))
-    return I.decode_images(pairs).filter(F.col("error").isNull()).drop("http_status", "error")
+def decoded_pictures(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed picture decoded once, keyed by URL (``picture``), with its size and samples."""
+    files = read_table(spark, root, "picture_files", ["url", "http_status", "content"])
+    return I.decode_images(files).select(F.col("url").alias("picture"), "height", "width", "channels", "data",
+                                         "error")
+
+
+def labelled_pictures(spark: SparkSession, root: str, positive: str = "male") -> DataFrame:
+    """Labelled profiles whose picture decodes: ``id, picture, label, height, width``.
+
+    Pictures are decoded once per URL and joined to profiles by URL, so a
+    picture shared by many profiles is decoded once and its bytes do not
+    travel through the join.
+    """
+    pairs = pair_images_labels(spark, root, positive).select("id", "picture", "label")
+    sizes = decoded_pictures(spark, root).filter(F.col("error").isNull()).select("picture", "height", "width")
+    return pairs.join(sizes, "picture")
 
 
 def build_training_set(spark: SparkSession, root: str, positive: str = "male") -> DataFrame:
     """Decodable labelled rows with split, position, batch and picture size (not yet written)."""
-    rows = decodable_pairs(spark, root, positive)
-    split = split_rows(rows.select("id", "picture", "label", "height", "width"))
+    split = split_rows(labelled_pictures(spark, root, positive))
     batch = F.when(F.col("split") == "train", F.floor(F.col("position") / BATCH_SIZE)).otherwise(
         F.floor((F.col("position") - F.col("_train_count")) / BATCH_SIZE)).cast("long")
     return split.select("id", "picture", "label", "split", "position", batch.alias("batch_id"), "height", "width")
@@ -134,8 +146,7 @@ def build_training_set(spark: SparkSession, root: str, positive: str = "male") -
 def exclusions(spark: SparkSession, root: str, positive: str = "male") -> DataFrame:
     """Profiles left out of training, counted by reason."""
     p = profiles(spark, root)
-    files = read_table(spark, root, "picture_files", ["url", "http_status", "content"])
-    d = I.decode_images(files).select(F.col("url").alias("picture"), "error")
+    d = decoded_pictures(spark, root).select("picture", "error")
     reason = (F.when(F.col("gender").isNull(), F.lit("null_label"))
               .when(F.col("picture").isNull(), F.lit("no_picture"))
               .when(F.col("error").isNull() & F.col("_found").isNull(), F.lit("no_picture"))
@@ -156,9 +167,9 @@ def training_set_build(spark: SparkSession, root: str, location: str | None = No
 
 def classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy and mean cross-entropy of the stand-in probability on each split."""
-    split = split_rows(pair_images_labels(spark, root)).withColumn("http_status", F.lit(200))
-    rgb = I.rgb_images(I.decode_images(split))
-    scored = rgb.select("split", "label", I.rgb_score(F.col("data")).alias("p"))
+    split = split_rows(pair_images_labels(spark, root).drop("content"))
+    pictures = I.rgb_images(decoded_pictures(spark, root)).select("picture", I.rgb_score(F.col("data")).alias("p"))
+    scored = split.join(pictures, "picture").select("split", "label", "p")
     return scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(((F.col("p") >= 0.5).cast("int") == F.col("label")).cast("double")).alias("accuracy"),
@@ -168,9 +179,8 @@ def classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
 def train_pictures(spark: SparkSession, root: str) -> DataFrame:
     """Train rows of the dataset with their RGB picture."""
     ts = build_training_set(spark, root).filter(F.col("split") == "train").select("id", "picture", "label")
-    files = read_table(spark, root, "picture_files", ["url", "http_status", "content"]) \
-        .withColumnRenamed("url", "picture")
-    return I.rgb_images(I.decode_images(ts.join(files, "picture"))).select("id", "label", "height", "width", "data")
+    rgb = I.rgb_images(decoded_pictures(spark, root)).select("picture", "height", "width", "data")
+    return ts.join(rgb, "picture").select("id", "label", "height", "width", "data")
 
 
 def _copies(df: DataFrame, copies: int) -> DataFrame:
