@@ -36,13 +36,13 @@ def write_changes(changes: DataFrame, location: str, writer: str, batch_id: int)
 
 
 def change_log(spark: SparkSession, location: str, writer: str) -> DataFrame | None:
-    import os
+    """The change rows one writer has committed, or None before its first micro-batch."""
+    from pyspark.errors import AnalysisException
 
-    from rosterline.session import local_path
-    path = f"{location}/changes/{writer}"
-    if location.startswith(("file:", "/")) and not os.path.isdir(local_path(path)):
+    try:
+        return spark.read.parquet(f"{location}/changes/{writer}").drop("batch_id")
+    except AnalysisException:
         return None
-    return spark.read.parquet(path).drop("batch_id")
 
 
 def read_table_state(spark: SparkSession, name: str, location: str, writers: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from rosterline.plans import datasets, pictures, producer, store, streams, topic, vectors
+from rosterline.plans import datasets, pictures, producer, reports, store, streams, topic, vectors
 from tests.compare import assert_same, duck, rows_of
 
 CASES = [
@@ -52,6 +52,8 @@ CASES = [
     (streams.stream_resume, store.PROFILE_STREAM_INGEST_SQL),
     (streams.table_create, store.TABLE_SCAN_SQL),
     (streams.console_sink, topic.PAYLOAD_PARSE_NARROW_SQL),
+    (reports.profile_completeness_report, reports.PROFILE_COMPLETENESS_REPORT_SQL),
+    (reports.topic_health_report, reports.TOPIC_HEALTH_REPORT_SQL),
 ]
 
 
