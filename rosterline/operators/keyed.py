@@ -115,7 +115,7 @@ def _state_aggs(prefix: str, over=None) -> list[Column]:
     return cols
 
 
-def state_as_of(changes: DataFrame, probes: DataFrame, bucket_micros: int = 3_600_000_000) -> DataFrame:
+def state_as_of(changes: DataFrame, probes: DataFrame, bucket_micros: int = 60_000_000) -> DataFrame:
     """The table row of each probe's key as it stood just before the probe.
 
     ``probes`` has ``probe_id``, ``id`` (the key) and ``ord`` (an order key

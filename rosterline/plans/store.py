@@ -362,8 +362,13 @@ FROM looked l LEFT JOIN answer a ON a.probe_id = l.request_id
 """
 
 
-def web_lookup_answers(spark: SparkSession, root: str, bucket_minutes: int = 60) -> DataFrame:
-    """Every logged lookup answered as the table stood at that moment: the live row, or not found."""
+def web_lookup_answers(spark: SparkSession, root: str, bucket_minutes: int = 1) -> DataFrame:
+    """Every logged lookup answered as the table stood at that moment: the live row, or not found.
+
+    ``bucket_minutes`` trades the per-key window over bucket summaries (longer
+    for small buckets) against the replay inside one bucket (longer for large
+    buckets); for a key with very many changes small buckets keep both short.
+    """
     looked = W.lookups(_requests(spark, root))
     probes = looked.select(F.col("request_id").alias("probe_id"), F.col("key").alias("id"),
                            K.order_key(K.CHANGE_TIER, F.col("received_at"), K.SOURCE_REQUEST, F.lit(0),

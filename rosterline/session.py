@@ -74,7 +74,7 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
-_SHIPPED_FLAG = "rosterline.package.shipped"
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -85,7 +85,8 @@ def ship_package(spark: SparkSession) -> None:
     folder and added with ``addPyFile``, so every executor fetches the same
     copy.
     """
-    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
         return
     import zipfile
 
@@ -100,4 +101,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_FLAG, "true")
+    _SHIPPED.add(app)
