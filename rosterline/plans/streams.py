@@ -65,25 +65,21 @@ def stream_upsert_sink(spark: SparkSession, root: str, location: str | None = No
 
 
 def stream_resume(spark: SparkSession, root: str, segments: int = 4, location: str | None = None) -> DataFrame:
-    """Ingest, stop, and resume from the checkpoint as more topic segments land; a scorer keeps its own progress.
+    """Ingest with stops and restarts from one checkpoint while topic segments keep landing.
 
-    The topic is landed as ``segments`` files.  The ingest query first sees
-    half of them and stops; the rest land and the query restarts with the
-    same checkpoint, reading only the new segments.  A scoring query on the
-    same folder keeps its own checkpoint.  Returns the final table.
+    The topic is landed as ``segments`` files, one at a time; after each, the
+    ingest query restarts from its checkpoint, reads only the new segment and
+    stops.  A scoring query on the same folder keeps its own checkpoint and
+    runs twice.  Returns the final table, which equals one uninterrupted run.
     """
     base = location or fresh_location(spark, "profile_table")
     staged = f"{base}/staged"
     land_segments(read_table(spark, root, "topic_messages"), staged, segments)
     folder = f"{base}/topic_messages.parquet"
-    files = sorted(f for f in spark.read.parquet(staged).inputFiles())
-    first = max(1, len(files) // 2)
+    files = sorted(spark.read.parquet(staged).inputFiles())
     name = create_table(spark, NAMESPACE, _table_name(base), base)
     seed_table(spark, name, read_table(spark, root, "profile_store", TABLE_COLUMNS))
 
-    def land(paths):
-        spark.read.parquet(*paths).write.mode("append").parquet(folder)
-
     def run_ingest():
         topic = read_topic(spark, base, "topic_messages", max_files_per_trigger=1)
         G.start_ingest(spark, topic, base, f"{base}/quarantine", f"{base}/checkpoints/ingest").awaitTermination()
@@ -93,14 +89,11 @@ def stream_resume(spark: SparkSession, root: str, segments: int = 4, location: s
         q = SC.start_scoring(spark, topic, lambda rows: rows, f"{base}/scored", f"{base}/checkpoints/scorer", None)
         q.awaitTermination()
 
-    for path in files[:first]:
-        land([path])
-    run_ingest()
-    run_scorer()
-    for path in files[first:]:
-        land([path])
-    run_ingest()
-    run_scorer()
+    for i, path in enumerate(files):
+        spark.read.parquet(path).write.mode("append").parquet(folder)
+        run_ingest()
+        if i in (0, len(files) - 1):
+            run_scorer()
     return read_table_state(spark, name, base, [G.WRITER])
 
 

@@ -44,3 +44,18 @@ def test_scored_stream_covers_every_message(spark, sf001):
     assert scored.filter(F.col("predicted_gender").isNull() & F.col("error").isNull()).count() == 0
     errors = streams.predict_error_capture(spark, sf001)
     assert errors.count() == scored.filter(F.col("error").isNotNull()).count()
+
+
+def test_resume_reads_only_new_segments(spark, sf001):
+    import glob
+
+    from rosterline.session import fresh_location, local_path
+
+    base = fresh_location(spark, "resume_test")
+    table = streams.stream_resume(spark, sf001, segments=3, location=base)
+    batches = glob.glob(os.path.join(local_path(base), "changes", "stream", "batch_id=*"))
+    assert len(batches) == 3
+    once = streams.profile_stream_ingest(spark, sf001)
+    assert table.exceptAll(once).count() == 0 and once.exceptAll(table).count() == 0
+    scored = spark.read.parquet(os.path.join(base, "scored"))
+    assert scored.count() == spark.read.parquet(os.path.join(sf001, "topic_messages.parquet")).count()
