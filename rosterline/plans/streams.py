@@ -184,21 +184,30 @@ def predict_error_capture(spark: SparkSession, root: str, location: str | None =
 
 def stream_gender_scoring(spark: SparkSession, root: str, interval: str = "5 seconds",
                           location: str | None = None) -> DataFrame:
-    """Score every topic message with the saved classifier on a fixed trigger, adding a label or an error."""
+    """Score every topic message with the saved classifier on a fixed trigger, adding a label or an error.
+
+    Pooled features are computed once per landed picture before the stream
+    starts.  Each micro-batch joins its messages to them by URL and applies
+    the classifier loaded once from its folder; the logistic-regression head
+    runs in the JVM, so no task loads a model.
+    """
     base = location or fresh_location(spark, "stream_gender")
     _, _, model_base = L.fit(spark, root, f"{base}/classifier")
     model = L.PictureClassifier.load(spark, f"{model_base}/model")
-    per_picture = L.score_pictures(spark, root, model, spark.read.parquet(f"{model_base}/features"))
-    per_picture.write.mode("overwrite").parquet(f"{base}/pictures")
-    pictures = spark.read.parquet(f"{base}/pictures").withColumnRenamed("url", "picture") \
+    features = spark.read.parquet(f"{model_base}/features").withColumnRenamed("url", "picture")
+    L.picture_errors(spark, root).write.mode("overwrite").parquet(f"{base}/picture_errors")
+    errors = spark.read.parquet(f"{base}/picture_errors").withColumnRenamed("url", "picture") \
         .withColumn("_known", F.lit(True))
 
     def score(rows: DataFrame) -> DataFrame:
-        j = rows.join(pictures, "picture", "left")
+        scored = model.probability(rows.join(features, "picture"))
+        labelled = rows.join(scored.select(*M.POSITION, "probability"), M.POSITION, "left") \
+            .join(errors, "picture", "left")
         error = (F.when(F.col("picture").isNull(), F.lit("no_picture"))
                  .when(F.col("_known").isNull(), F.lit("not_found"))
                  .otherwise(F.col("error")))
-        return j.select(*M.POSITION, *M.SCORER_FIELDS, "predicted_gender", error.alias("error"))
+        return labelled.select(*M.POSITION, *M.SCORER_FIELDS, model.label(F.col("probability")).alias("predicted_gender"),
+                               error.alias("error"))
 
     q = SC.start_scoring(spark, read_topic(spark, root, fail_on_data_loss=False), score, f"{base}/scored",
                          f"{base}/checkpoint", interval)
