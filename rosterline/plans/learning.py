@@ -35,8 +35,10 @@ def labelled_features(spark: SparkSession, root: str, features: DataFrame, prep:
     labelled = profiles.select("id", F.col("picture").alias("url"),
                                label_encode(F.col("gender"), prep.positive).alias("label")) \
         .filter(F.col("label").isNotNull())
-    rows = labelled.join(features, "url")
-    return split_rows(rows)
+    # Rank the small rows first; the feature arrays join afterwards so they are not sorted.
+    decodable = features.select("url")
+    split = split_rows(labelled.join(decodable, "url"))
+    return split.join(features, "url")
 
 
 def fit(spark: SparkSession, root: str, location: str | None = None,
