@@ -130,7 +130,7 @@ def skip_bad_records(spark: SparkSession, root: str, quarantine: str | None = No
     """
     checked = checked_responses(spark, root)
     location = quarantine or fresh_location(spark, "fetch_checks")
-    # One pass writes every verdict; the accepted=false partition is the quarantine,
+    # One pass writes every decision; the accepted=false partition is the quarantine,
     # holding the body and reason of each rejected fetch.
     (checked.select("fetch_id", "fetched_at", "http_status",
                     F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"), "reason",

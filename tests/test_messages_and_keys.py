@@ -93,7 +93,7 @@ def _change(spark, rows):
 
 
 def _replay(rows):
-    """Reference: apply changes in order to a dict table."""
+    """Brute force: apply changes in order to a dict table."""
     table = {}
     for key, seq, kind, values in sorted(rows, key=lambda r: r[1]):
         if kind == "delete":

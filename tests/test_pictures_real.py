@@ -20,10 +20,10 @@ def test_decode_agrees_with_spark_image_reader(spark, sf001):
             with open(path, "wb") as fh:
                 fh.write(bytes(row["content"]))
             names[path] = row["url"]
-    reference = spark.read.format("image").option("dropInvalid", False).load(folder).select("image.*").collect()
+    imageio = spark.read.format("image").option("dropInvalid", False).load(folder).select("image.*").collect()
     ours = {r["url"]: r for r in pictures.image_decode(spark, sf001).collect()}
     checked = 0
-    for ref in reference:
+    for ref in imageio:
         url = names[ref["origin"].replace("file://", "").replace("file:", "")]
         mine = ours[url]
         if ref["height"] == -1 or ref["nChannels"] <= 0:

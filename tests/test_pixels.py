@@ -28,7 +28,7 @@ def test_png_rejects_damage():
             decode_png(bad)
 
 
-def _bicubic_reference(img, out_h, out_w):
+def _bicubic_direct(img, out_h, out_w):
     """Direct separable bicubic: a = -0.5, kernel widened when shrinking, edge samples repeated."""
     def kernel(x):
         x = abs(x)
@@ -62,7 +62,7 @@ def test_resize_matches_direct_formula(shape):
     img = RNG.integers(0, 256, size=shape, dtype=np.uint8)
     for out in [(17, 23), (5, 4)]:
         got = PX.resize_bicubic(img, *out).astype(int)
-        assert np.abs(got - _bicubic_reference(img, *out)).max() <= 1
+        assert np.abs(got - _bicubic_direct(img, *out)).max() <= 1
 
 
 def test_resize_keeps_uniform_pictures_uniform():
