@@ -35,13 +35,3 @@ def stream_path(root: str, name: str) -> str:
     if os.path.isdir(path.replace("file:", "", 1)):
         return path
     return path[:-1] + "[t]"
-
-
-def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
-                ignore_missing_files: bool = False) -> DataFrame:
-    """Read table ``name`` as a stream with its declared schema, from the earliest file."""
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", str(ignore_missing_files).lower())
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(root, name))

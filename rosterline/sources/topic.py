@@ -10,10 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rosterline.sources.tables import read_stream
+from rosterline.sources.tables import stream_path
 
-TOPIC_COLUMNS = ["kafka_offset", "kafka_partition", "kafka_ts", "ts_type", "msg_key", "msg_value", "topic_name"]
+# The columns of a topic row, as Spark's Kafka source names them after renaming.
+TOPIC_SCHEMA = T.StructType([
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_ts", T.TimestampType()),
+    T.StructField("ts_type", T.IntegerType()),
+    T.StructField("msg_key", T.BinaryType()),
+    T.StructField("msg_value", T.BinaryType()),
+    T.StructField("topic_name", T.StringType()),
+])
+TOPIC_COLUMNS = TOPIC_SCHEMA.fieldNames()
 
 
 def kafka_options(bootstrap: str, topic: str, fail_on_data_loss: bool = True) -> dict[str, str]:
@@ -42,7 +53,11 @@ def read_topic(spark: SparkSession, root: str, name: str = "topic_messages", fai
     ``fail_on_data_loss = False`` lets the reader skip segment files that
     disappear between listing and reading, as the scorer tolerates lost offsets.
     """
-    return read_stream(spark, root, name, max_files_per_trigger, not fail_on_data_loss).select(*TOPIC_COLUMNS)
+    reader = (spark.readStream.schema(TOPIC_SCHEMA)
+              .option("ignoreMissingFiles", str(not fail_on_data_loss).lower()))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(root, name)).select(*TOPIC_COLUMNS)
 
 
 def land_segments(topic: DataFrame, folder: str, segments: int) -> None:

@@ -12,8 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from rosterline.operators import producer as P
-from rosterline.sources.tables import read_stream
+from rosterline.sources.tables import stream_path
+
+# The fetched-response rows the producer consumes.
+RESPONSE_SCHEMA = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
 
 
 def publish_batch(batch: DataFrame, batch_id: int, topic: str, quarantine: str) -> None:
@@ -39,7 +49,7 @@ def start_producer(spark: SparkSession, root: str, topic: str, quarantine: str,
     Logged copies of a fetch share ``fetch_id`` and ``fetched_at``, so they are
     dropped within the watermark.
     """
-    source = (read_stream(spark, root, "api_responses")
+    source = (spark.readStream.schema(RESPONSE_SCHEMA).parquet(stream_path(root, "api_responses"))
               .withWatermark("fetched_at", late_tolerance)
               .dropDuplicatesWithinWatermark(["fetch_id"]))
     writer = (source.writeStream

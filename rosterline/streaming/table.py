@@ -17,9 +17,16 @@ from rosterline.operators.messages import TABLE_COLUMNS
 TABLE_DDL = ", ".join(f"{c} STRING" for c in TABLE_COLUMNS)
 
 
-def create_table(spark: SparkSession, namespace: str, table: str, location: str) -> str:
-    """Create the namespace and keyed table if absent; return the qualified name."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+def create_table(spark: SparkSession, namespace: str, table: str, location: str,
+                 namespace_location: str | None = None) -> str:
+    """Create the namespace and keyed table if absent; return the qualified name.
+
+    The namespace is placed under the shared checkpoint folder unless a
+    location is given, so nothing lands in the process's working directory.
+    """
+    from rosterline.session import checkpoint_root
+    ns_location = namespace_location or f"{checkpoint_root(spark)}/warehouse/{namespace}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{ns_location}'")
     name = f"{namespace}.{table}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TABLE_DDL}) USING parquet LOCATION '{location}/base'")
     return name

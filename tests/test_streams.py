@@ -59,3 +59,10 @@ def test_resume_reads_only_new_segments(spark, sf001):
     assert table.exceptAll(once).count() == 0 and once.exceptAll(table).count() == 0
     scored = spark.read.parquet(os.path.join(base, "scored"))
     assert scored.count() == spark.read.parquet(os.path.join(sf001, "topic_messages.parquet")).count()
+
+
+def test_kafka_reader_options():
+    from rosterline.sources.topic import kafka_options
+    opts = kafka_options("broker:9092", "usercreated", fail_on_data_loss=False)
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "usercreated",
+                    "startingOffsets": "earliest", "failOnDataLoss": "false"}
