@@ -61,11 +61,16 @@ def start_producer(spark: SparkSession, root: str, topic: str, quarantine: str,
 
 def run_producer(spark: SparkSession, root: str, topic: str, quarantine: str, checkpoint: str,
                  budget_seconds: float | None = None) -> None:
-    """Run the producer until the input present at start is drained, or for a time budget."""
+    """Run the producer over the input present at start, until drained or the time budget ends.
+
+    Both modes read only what was available when the run began; a run cut
+    short by its budget leaves its committed micro-batches in the checkpoint,
+    and the next run continues from there.
+    """
+    query = start_producer(spark, root, topic, quarantine, checkpoint, drain=True)
     if budget_seconds is None:
-        start_producer(spark, root, topic, quarantine, checkpoint, drain=True).awaitTermination()
+        query.awaitTermination()
         return
-    query = start_producer(spark, root, topic, quarantine, checkpoint, drain=False, interval="1 second")
     try:
         query.awaitTermination(budget_seconds)
     finally:
