@@ -66,3 +66,10 @@ def test_kafka_reader_options():
     opts = kafka_options("broker:9092", "usercreated", fail_on_data_loss=False)
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "usercreated",
                     "startingOffsets": "earliest", "failOnDataLoss": "false"}
+
+
+def test_connector_options():
+    from rosterline.sources.connectors import cassandra_options, kafka_sink_options
+    assert kafka_sink_options("b:9092", "usercreated") == {"kafka.bootstrap.servers": "b:9092", "topic": "usercreated"}
+    assert cassandra_options("spark_streams", "created_users") == {"keyspace": "spark_streams",
+                                                                   "table": "created_users"}
