@@ -77,28 +77,41 @@ def local_path(path: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write bytes to any Hadoop-supported path (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make the rosterline package importable in Python workers.
 
     Operators that run Python inside tasks call this before building their
-    plan.  The package is zipped once per session into the shared checkpoint
-    folder and added with ``addPyFile``, so every executor fetches the same
-    copy.
+    plan.  The package is zipped in memory once per application, written to
+    the shared checkpoint folder and added with ``addPyFile``, so every
+    executor fetches the same copy.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = local_path(fresh_location(spark, "pyfiles"))
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, "rosterline.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{fresh_location(spark, 'pyfiles')}/rosterline.zip"
+    write_bytes(spark, archive, buffer.getvalue())
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
