@@ -25,7 +25,9 @@ TABLE = "createdusers"
 
 
 def _table_name(base: str) -> str:
-    return f"{TABLE}_{base.rstrip('/').rsplit('-', 1)[-1]}"
+    """A catalog name unique to the table's folder."""
+    import hashlib
+    return f"{TABLE}_{hashlib.md5(base.rstrip('/').encode('utf-8')).hexdigest()[:12]}"
 
 
 def table_create(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
