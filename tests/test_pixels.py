@@ -120,3 +120,24 @@ def test_decode_and_normalise(spark):
     assert out["g"]["u"][:3] == [-1.0, -1.0, -1.0] and out["g"]["u"][3] == 1.0
     assert out["a"]["b"] == pytest.approx([0 - 103.939, 0 - 116.779, 255 - 123.68], abs=1e-4)
     assert out["c"]["s"] == pytest.approx((10 + 20 + 30 + 40 + 50 + 60) / 6 / 255)
+
+
+def test_rotate_half_turn_is_double_flip():
+    img = RNG.integers(0, 256, size=(9, 7, 3), dtype=np.uint8)
+    assert np.array_equal(PX.rotate(img, 180), PX.flip(img, True, True))
+
+
+def test_zoom_by_two_samples_twice_the_offset_with_reflection():
+    # One row of five pixels, centre index 2: output column x samples source column 2 + 2 * (x - 2).
+    row = np.array([10, 20, 30, 40, 50], dtype=np.uint8)
+    img = np.repeat(np.repeat(row[None, :, None], 5, axis=0), 3, axis=2)
+    out = PX.zoom(img, 2.0)[2, :, 0].tolist()
+    # Source columns -2, 0, 2, 4, 6; reflection maps -2 to 1 and 6 to 3.
+    assert out == [20, 10, 30, 50, 40]
+
+
+def test_zoom_half_interpolates_between_neighbours():
+    row = np.array([0, 100, 200], dtype=np.uint8)
+    img = np.repeat(np.repeat(row[None, :, None], 3, axis=0), 3, axis=2)
+    # Output column 0 samples source column 0.5, halfway between 0 and 100.
+    assert PX.zoom(img, 0.5)[1, :, 0].tolist() == [50, 100, 150]
