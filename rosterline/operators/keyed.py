@@ -92,8 +92,9 @@ def resolve_changes(changes: DataFrame) -> DataFrame:
     return state.filter(live).select(*out).select(*TABLE_COLUMNS)
 
 
-def empty_table(spark) -> DataFrame:
-    return spark.createDataFrame([], ", ".join(f"{c} string" for c in TABLE_COLUMNS))
+def column_writes(writes: DataFrame, key: Column, ord_: Column, values: dict[str, Column]) -> DataFrame:
+    """Changes that write only the named columns of each key, leaving the others as they are."""
+    return writes.select(*_change(key, ord_, F.lit(False), values, list(values)))
 
 
 def _bucket(ord_col: Column, bucket_micros: int) -> Column:

@@ -151,8 +151,7 @@ def prediction_writeback(spark: SparkSession, root: str, location: str | None =
     targets = store.select("id", F.col("picture").alias("url")).join(scored, "url")
     writes = targets.select(F.col("id").alias("key"), F.col("predicted_gender").alias("prediction"))
     ord_ = K.order_key(K.CHANGE_TIER, F.current_timestamp(), K.SOURCE_REQUEST, F.lit(0), F.lit(0))
-    changes = writes.select(*K._change(F.col("key"), ord_, F.lit(False), {"prediction": F.col("prediction")},
-                                       ["prediction"]))
+    changes = K.column_writes(writes, F.col("key"), ord_, {"prediction": F.col("prediction")})
     resolved = K.resolve_changes(K.base_changes(store).unionByName(changes))
     resolved.write.mode("overwrite").parquet(f"{base}/table")
     return spark.read.parquet(f"{base}/table")
