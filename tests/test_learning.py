@@ -37,3 +37,24 @@ def test_classifier_accuracy_and_reload(spark, sf01):
     assert metrics["val"]["accuracy"] >= 0.75
     same = learning.model_save_load(spark, sf01)
     assert same.filter(F.col("probability_before") != F.col("probability_after")).count() == 0
+
+
+def test_writeback_and_batch_scores_agree_with_known_gender(spark, sf01):
+    store = spark.read.parquet(f"{sf01}/profile_store.parquet")
+    out = learning.prediction_writeback(spark, sf01)
+    joined = out.alias("o").join(store.alias("s"), "id")
+    updated = joined.filter(~F.col("o.prediction").eqNullSafe(F.col("s.prediction")))
+    g = F.lower(F.col("s.gender"))
+    known = updated.filter(g.isin("male", "female"))
+    assert known.count() > 0
+    assert known.select(F.avg((g == F.col("o.prediction")).cast("double"))).first()[0] >= 0.75
+    assert out.count() == store.count()
+    others = [c for c in store.columns if c not in ("id", "prediction")]
+    changed = joined.filter(" OR ".join(f"NOT (o.{c} <=> s.{c})" for c in others))
+    assert changed.count() == 0
+
+    scored = learning.batch_gender_scoring(spark, sf01).filter(F.col("predicted_gender").isNotNull())
+    owners = store.select(F.col("picture").alias("url"), F.lower(F.col("gender")).alias("g")) \
+        .filter(F.col("g").isin("male", "female")).dropDuplicates(["url"])
+    j = scored.join(owners, "url")
+    assert j.select(F.avg((F.col("g") == F.col("predicted_gender")).cast("double"))).first()[0] >= 0.75
