@@ -141,3 +141,13 @@ def test_zoom_half_interpolates_between_neighbours():
     img = np.repeat(np.repeat(row[None, :, None], 3, axis=0), 3, axis=2)
     # Output column 0 samples source column 0.5, halfway between 0 and 100.
     assert PX.zoom(img, 0.5)[1, :, 0].tolist() == [50, 100, 150]
+
+
+def test_fetch_rejects_without_raising(spark):
+    from rosterline.operators.fetch import fetch_urls
+    # Made-up URLs: a local file path and a null, neither of which may be fetched.
+    df = spark.createDataFrame([("file:///etc/hostname",), (None,), ("file:///etc/hostname",)], "url string")
+    out = {r["url"]: r for r in fetch_urls(df).collect()}
+    assert len(out) == 2
+    assert out["file:///etc/hostname"]["error"] == "scheme_not_allowed"
+    assert out[None]["error"] == "null_url"
