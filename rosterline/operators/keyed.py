@@ -125,6 +125,8 @@ def state_as_of(changes: DataFrame, probes: DataFrame, bucket_micros: int = 60_0
     carried into a probe's bucket comes from a window over per-(key, bucket)
     summaries, and the changes inside the bucket are replayed by a running
     window over just that (key, bucket), so no key is processed whole in one task.
+    The change log is read by two branches; pass a materialised log (a
+    checkpoint or a written table) so that it is computed once.
     """
     ch = changes.withColumn("_probe", F.lit(False)).withColumn("_bucket", _bucket(F.col("ord"), bucket_micros))
     pr = probes.filter(F.col("id").isNotNull()).withColumn("_bucket", _bucket(F.col("ord"), bucket_micros))

@@ -15,7 +15,7 @@ from rosterline.functions.keys import uuid_time, uuid_version
 from rosterline.operators import keyed as K
 from rosterline.operators import web as W
 from rosterline.operators.messages import NON_KEY_COLUMNS, TABLE_COLUMNS, kept_messages, STORED_FIELDS
-from rosterline.session import fresh_location
+from rosterline.session import checkpoint_root, fresh_location
 from rosterline.sources.tables import read_table
 
 _UUID_RE = "'^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$'"
@@ -373,7 +373,11 @@ def web_lookup_answers(spark: SparkSession, root: str, bucket_minutes: int = 1)
     probes = looked.select(F.col("request_id").alias("probe_id"), F.col("key").alias("id"),
                            K.order_key(K.CHANGE_TIER, F.col("received_at"), K.SOURCE_REQUEST, F.lit(0),
                                        F.col("request_id")).alias("ord"))
-    answers = K.state_as_of(refresh_changes(spark, root), probes, bucket_minutes * 60_000_000)
+    checkpoint_root(spark)
+    # The log feeds both the bucket summaries and the in-bucket replay; checkpointing
+    # it parses the topic once and cuts the lineage.
+    log = refresh_changes(spark, root).checkpoint()
+    answers = K.state_as_of(log, probes, bucket_minutes * 60_000_000)
     return answers.select(F.col("probe_id").alias("request_id"), "found", *TABLE_COLUMNS)
 
 
