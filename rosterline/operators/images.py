@@ -126,26 +126,45 @@ def _prepare_udf(out_h: int, out_w: int, mode: str):
     return prepare
 
 
-def _pooled_udf(size: int, grid: int, mode: str):
-    """Resize to ``size`` then average-pool to a ``grid`` x ``grid`` x 3 feature vector."""
-    means = np.array(PX.BGR_MEANS, dtype=np.float64)
+def _pool(rgb: np.ndarray, size: int, grid: int, mode: str) -> np.ndarray:
+    """Resize an RGB picture to ``size``, scale it, and average-pool to a ``grid`` x ``grid`` x 3 vector."""
+    img = PX.resize_bicubic(rgb, size, size).astype(np.float64)
+    if mode == "unit":
+        img = img / 127.5 - 1.0
+    else:
+        img = img[:, :, ::-1] - np.array(PX.BGR_MEANS, dtype=np.float64)
+    cell = size // grid
+    img = img[:cell * grid, :cell * grid]
+    return img.reshape(grid, cell, grid, cell, 3).mean(axis=(1, 3)).reshape(-1)
+
 
+def _pooled_udf(size: int, grid: int, mode: str):
     @pandas_udf(DOUBLES)
     def pooled(height: pd.Series, width: pd.Series, data: pd.Series) -> pd.Series:
-        out = []
-        for h, w, d in zip(height, width, data):
-            img = PX.resize_bicubic(_image(h, w, 3, d), size, size).astype(np.float64)
-            if mode == "unit":
-                img = img / 127.5 - 1.0
-            else:
-                img = img[:, :, ::-1] - means
-            cell = size // grid
-            img = img[:cell * grid, :cell * grid]
-            out.append(img.reshape(grid, cell, grid, cell, 3).mean(axis=(1, 3)).reshape(-1))
-        return pd.Series(out)
+        return pd.Series([_pool(_image(h, w, 3, d), size, grid, mode) for h, w, d in zip(height, width, data)])
     return pooled
 
 
+FEATURES = T.StructType([T.StructField("features", DOUBLES), T.StructField("error", T.StringType())])
+
+
+def _fused_features_udf(size: int, grid: int, mode: str):
+    """Decode, make RGB, resize to ``size`` and average-pool to a grid in one pass per picture."""
+    @pandas_udf(FEATURES)
+    def features(status: pd.Series, content: pd.Series) -> pd.DataFrame:
+        feats, errs = [], []
+        for s, c in zip(status, content):
+            h, w, ch, d, e = _decode_one(s, c)
+            if e is not None:
+                feats.append(None)
+                errs.append(e)
+                continue
+            feats.append(_pool(PX.to_rgb(_image(h, w, ch, d)), size, grid, mode))
+            errs.append(None)
+        return pd.DataFrame({"features": feats, "error": errs})
+    return features
+
+
 def _augment_udf(kind: str):
     @pandas_udf(T.BinaryType())
     def augment(height: pd.Series, width: pd.Series, data: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
@@ -228,11 +247,20 @@ def prepare_images(df: DataFrame, height: int = 224, width: int = 224, mode: str
 
 
 def pooled_features(rgb: DataFrame, size: int = 224, grid: int = 16, mode: str = "unit") -> DataFrame:
-    """Add ``features``: the picture resized to ``size`` and average-pooled to a grid (the frozen backbone)."""
+    """Add ``features`` to rows of RGB pictures (such as augmented copies): resized to ``size`` and
+    average-pooled to a grid, as :func:`picture_features` does for landed pictures."""
     _limit_batches(rgb)
     return rgb.withColumn("features", _pooled_udf(size, grid, mode)("height", "width", "data"))
 
 
+def picture_features(df: DataFrame, size: int = 224, grid: int = 16, mode: str = "unit",
+                     status: str = "http_status", content: str = "content") -> DataFrame:
+    """Add ``features`` (pooled picture, null when it cannot be decoded) and ``error`` in one pass."""
+    _limit_batches(df)
+    return spread(df).withColumn("_f", _fused_features_udf(size, grid, mode)(F.col(status), F.col(content))).select(
+        *[c for c in df.columns if c != content], "_f.features", "_f.error")
+
+
 def flip_data(data: Column, height: Column, width: Column, flip_h: Column, flip_v: Column) -> Column:
     return _augment_udf("flip")(height, width, data, flip_h, flip_v)
 

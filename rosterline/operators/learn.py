@@ -34,9 +34,24 @@ class Preprocessing:
 
 
 def feature_table(pictures: DataFrame, prep: Preprocessing) -> DataFrame:
-    """``url, features`` for every picture row that decodes (status 200 with content)."""
-    rgb = I.rgb_images(I.decode_images(pictures.select("url", "http_status", "content")))
-    return I.pooled_features(rgb, prep.size, prep.grid, prep.mode).select("url", "features")
+    """``url, http_status, features, error`` for every landed picture, decoded once.
+
+    ``features`` is null and ``error`` says why when the picture cannot be used.
+    """
+    rows = I.picture_features(pictures.select("url", "http_status", "content"), prep.size, prep.grid, prep.mode)
+    return rows.select("url", "http_status", "features", "error")
+
+
+def usable(features: DataFrame) -> DataFrame:
+    """The rows of a feature table whose picture decoded."""
+    return features.filter(F.col("error").isNull()).select("url", "features")
+
+
+def picture_error(features: DataFrame) -> DataFrame:
+    """``url, error`` with fetch failures named by status (``http_404``), from a feature table."""
+    return features.select("url", F.when(F.col("error") == "http_error",
+                                         F.concat(F.lit("http_"), F.col("http_status").cast("string")))
+                           .otherwise(F.col("error")).alias("error"))
 
 
 @dataclass

@@ -50,17 +50,16 @@ def _valid(width: int) -> Column:
     return (F.col("token") != "") & (F.col("fields") == width) & F.col("numeric")
 
 
-def load_vectors(lines: DataFrame, width: int = WIDTH) -> DataFrame:
-    """``token, line_no, vector``: one row per token from its first valid line."""
-    valid = split_lines(lines, width).filter(_valid(width))
+def vectors_from_split(split: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``token, line_no, vector`` from split lines: one row per token from its first valid line."""
+    valid = split.filter(_valid(width))
     return valid.groupBy("token").agg(
         F.min("line_no").alias("line_no"),
         F.min_by("vector", "line_no").alias("vector"))
 
 
-def audit_lines(lines: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Lines that loading skips: wrong width, non-numeric fields, or a repeated token."""
-    split = split_lines(lines, width)
+def audit_split(split: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Split lines that loading skips: wrong width, non-numeric fields, or a repeated token."""
     bad = split.filter(~_valid(width)).select(
         "line_no", "token", "fields",
         F.when(F.col("fields") != width, F.lit("wrong_width"))
@@ -73,6 +72,16 @@ def audit_lines(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     return bad.unionByName(repeated)
 
 
+def load_vectors(lines: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``token, line_no, vector``: one row per token from its first valid line."""
+    return vectors_from_split(split_lines(lines, width), width)
+
+
+def audit_lines(lines: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Lines that loading skips: wrong width, non-numeric fields, or a repeated token."""
+    return audit_split(split_lines(lines, width), width)
+
+
 def lookup(queries: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each query with ``found`` and its vector (exact, case-sensitive token match)."""
     v = vectors.select(F.col("token"), F.col("vector"), F.lit(True).alias("_hit"))

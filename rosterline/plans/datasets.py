@@ -143,10 +143,14 @@ def build_training_set(spark: SparkSession, root: str, positive: str = "male") -
     return split.select("id", "picture", "label", "split", "position", batch.alias("batch_id"), "height", "width")
 
 
-def exclusions(spark: SparkSession, root: str, positive: str = "male") -> DataFrame:
-    """Profiles left out of training, counted by reason."""
+def exclusions(spark: SparkSession, root: str, positive: str = "male", pictures: DataFrame | None = None) -> DataFrame:
+    """Profiles left out of training, counted by reason.
+
+    ``pictures`` (``picture, error``) reuses decode results already computed;
+    without it the landed pictures are decoded here.
+    """
     p = profiles(spark, root)
-    d = decoded_pictures(spark, root).select("picture", "error")
+    d = pictures if pictures is not None else decoded_pictures(spark, root).select("picture", "error")
     reason = (F.when(F.col("gender").isNull(), F.lit("null_label"))
               .when(F.col("picture").isNull(), F.lit("no_picture"))
               .when(F.col("error").isNull() & F.col("_found").isNull(), F.lit("no_picture"))

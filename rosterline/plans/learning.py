@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rosterline.operators import images as I
 from rosterline.operators import keyed as K
 from rosterline.operators.classify import label_encode
-from rosterline.operators.learn import (PictureClassifier, Preprocessing, feature_table, split_metrics,
-                                        train_classifier)
+from rosterline.operators.learn import (PictureClassifier, Preprocessing, feature_table, picture_error,
+                                        split_metrics, train_classifier, usable)
 from rosterline.operators.messages import TABLE_COLUMNS
 from rosterline.plans.datasets import exclusions, split_rows
 from rosterline.session import fresh_location
@@ -22,7 +22,8 @@ def _pictures(spark: SparkSession, root: str) -> DataFrame:
 
 def picture_feature_table(spark: SparkSession, root: str, location: str | None = None,
                           prep: Preprocessing | None = None) -> DataFrame:
-    """Pooled features computed once per distinct decodable picture and written keyed by URL."""
+    """Pooled features computed once per landed picture and written keyed by URL, with the reason
+    a picture cannot be used in place of its features."""
     prep = prep or Preprocessing()
     path = location or fresh_location(spark, "picture_features")
     feature_table(_pictures(spark, root), prep).write.mode("overwrite").parquet(path)
@@ -46,13 +47,14 @@ def fit(spark: SparkSession, root: str, location: str | None = None,
     """Train on the train split; returns the model, the labelled rows with probabilities, and its folder."""
     prep = prep or Preprocessing()
     base = location or fresh_location(spark, "gender_classifier")
-    features = picture_feature_table(spark, root, f"{base}/features", prep)
-    rows = labelled_features(spark, root, features, prep)
+    table = picture_feature_table(spark, root, f"{base}/features", prep)
+    rows = labelled_features(spark, root, usable(table), prep)
     rows.write.mode("overwrite").parquet(f"{base}/labelled")
     rows = spark.read.parquet(f"{base}/labelled")
     model = train_classifier(rows.filter(F.col("split") == "train"), prep)
     model.save(f"{base}/model")
-    exclusions(spark, root, prep.positive).write.mode("overwrite").parquet(f"{base}/excluded")
+    exclusions(spark, root, prep.positive, table.select(F.col("url").alias("picture"), "error")) \
+        .write.mode("overwrite").parquet(f"{base}/excluded")
     return model, model.probability(rows), base
 
 
@@ -65,7 +67,7 @@ def gender_classifier_train(spark: SparkSession, root: str, location: str | None
 def train_head(spark: SparkSession, root: str, passes: int = 40) -> DataFrame:
     """Fit the head on 16 x 16 scaled pictures and report probability and prediction per validation row."""
     prep = Preprocessing(size=16, grid=16)
-    features = feature_table(_pictures(spark, root), prep)
+    features = usable(feature_table(_pictures(spark, root), prep))
     rows = labelled_features(spark, root, features, prep).persist()
     model = train_classifier(rows.filter(F.col("split") == "train"), prep, max_iter=passes)
     val = model.probability(rows.filter(F.col("split") == "val"))
@@ -82,19 +84,10 @@ def model_save_load(spark: SparkSession, root: str, location: str | None = None)
     return before.join(after, "id")
 
 
-def picture_errors(spark: SparkSession, root: str) -> DataFrame:
-    """Why each landed picture cannot be scored (null when it can)."""
-    d = I.decode_images(_pictures(spark, root))
-    return d.select("url", F.when(F.col("error") == "http_error",
-                                  F.concat(F.lit("http_"), F.col("http_status").cast("string")))
-                    .otherwise(F.col("error")).alias("error"))
-
-
-def score_pictures(spark: SparkSession, root: str, model: PictureClassifier, features: DataFrame) -> DataFrame:
-    """``url, probability, predicted_gender, error`` for every landed picture."""
-    scored = model.probability(features).select("url", "probability")
-    errs = picture_errors(spark, root)
-    j = errs.join(scored, "url", "left")
+def score_pictures(model: PictureClassifier, table: DataFrame) -> DataFrame:
+    """``url, probability, predicted_gender, error`` for every landed picture of a feature table."""
+    scored = model.probability(usable(table)).select("url", "probability")
+    j = picture_error(table).join(scored, "url", "left")
     return j.select("url", "probability", model.label(F.col("probability")).alias("predicted_gender"), "error")
 
 
@@ -117,8 +110,7 @@ def batch_gender_scoring(spark: SparkSession, root: str, location: str | None =
     """Every URL of every scoring request labelled by the saved classifier, duplicates included."""
     model, _, base = fit(spark, root, location)
     loaded = PictureClassifier.load(spark, f"{base}/model")
-    scored = score_pictures(spark, root, loaded, spark.read.parquet(f"{base}/features")) \
-        .withColumn("_known", F.lit(True))
+    scored = score_pictures(loaded, spark.read.parquet(f"{base}/features")).withColumn("_known", F.lit(True))
     out = _attach(requested_urls(spark, root), scored)
     return out.select("request_id", F.col("position").cast("int"), "url", "predicted_gender", "error")
 
@@ -145,7 +137,7 @@ def batch_predict(spark: SparkSession, root: str) -> DataFrame:
 def prediction_writeback(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Write each profile's predicted gender into the prediction column through last-write-wins."""
     model, _, base = fit(spark, root, location)
-    scored = score_pictures(spark, root, model, spark.read.parquet(f"{base}/features")) \
+    scored = score_pictures(model, spark.read.parquet(f"{base}/features")) \
         .filter(F.col("predicted_gender").isNotNull())
     store = read_table(spark, root, "profile_store", TABLE_COLUMNS)
     targets = store.select("id", F.col("picture").alias("url")).join(scored, "url")

@@ -196,10 +196,9 @@ def stream_gender_scoring(spark: SparkSession, root: str, interval: str = "5 sec
     base = location or fresh_location(spark, "stream_gender")
     _, _, model_base = L.fit(spark, root, f"{base}/classifier")
     model = L.PictureClassifier.load(spark, f"{model_base}/model")
-    features = spark.read.parquet(f"{model_base}/features").withColumnRenamed("url", "picture")
-    L.picture_errors(spark, root).write.mode("overwrite").parquet(f"{base}/picture_errors")
-    errors = spark.read.parquet(f"{base}/picture_errors").withColumnRenamed("url", "picture") \
-        .withColumn("_known", F.lit(True))
+    table = spark.read.parquet(f"{model_base}/features")
+    features = L.usable(table).withColumnRenamed("url", "picture")
+    errors = L.picture_error(table).withColumnRenamed("url", "picture").withColumn("_known", F.lit(True))
 
     def score(rows: DataFrame) -> DataFrame:
         scored = model.probability(rows.join(features, "picture"))

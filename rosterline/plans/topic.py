@@ -126,17 +126,19 @@ def id_not_null(spark: SparkSession, root: str) -> DataFrame:
 def uuid_key(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Coerce each message id to the store's key; rows whose id is not a UUID are rejected.
 
-    Rejected rows are written, with the raw message, to a quarantine table at
-    ``quarantine`` (a fresh folder under the checkpoint root by default).
+    One pass writes every row partitioned by ``rejected``; the rejected=true
+    partition is the quarantine, holding the raw message of each rejected row.
     """
     classified = (M.parse_payload(topic(spark, root), ["id"], [*M.POSITION, "msg_value"])
                   .filter(F.col("id").isNotNull())
                   .withColumn("key", uuid_key_expr(F.col("id"))))
     classified = classified.withColumn("rejected", F.col("key").isNull())
-    location = quarantine or fresh_location(spark, "uuid_rejects")
-    (classified.filter(F.col("rejected")).select(*M.POSITION, "id", "msg_value")
-     .write.mode("overwrite").parquet(location))
-    return classified.select(*M.POSITION, "id", "key", "rejected")
+    location = quarantine or fresh_location(spark, "uuid_keys")
+    (classified.select(*M.POSITION, "id", "key", F.when(F.col("rejected"), F.col("msg_value")).alias("msg_value"),
+                       "rejected")
+     .write.mode("overwrite").partitionBy("rejected").parquet(location))
+    return spark.read.parquet(location).select(*M.POSITION, "id", "key",
+                                               F.col("rejected").cast("boolean").alias("rejected"))
 
 
 def reject_quarantine_report(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.operators import vectors as V
-from rosterline.session import fresh_location
+from rosterline.session import checkpoint_root, fresh_location
 from rosterline.sources.tables import read_table
 
 DEFAULT_TOPN = 10
@@ -95,11 +95,16 @@ def loaded(spark: SparkSession, root: str) -> DataFrame:
 
 def searchable(spark: SparkSession, root: str) -> DataFrame:
     """Loaded vectors, checkpointed so that sizing and searching read the file once."""
-    from rosterline.session import checkpoint_root
     checkpoint_root(spark)
     return loaded(spark, root).checkpoint()
 
 
+def split_once(spark: SparkSession, root: str) -> DataFrame:
+    """The file's lines split into token and fields, checkpointed for the load and its audit."""
+    checkpoint_root(spark)
+    return V.split_lines(lines(spark, root)).checkpoint()
+
+
 def _queries(spark: SparkSession, root: str) -> DataFrame:
     q = read_table(spark, root, "word_queries", ["query_id", "token", "topn"])
     return q.withColumn("k", F.coalesce(F.col("topn"), F.lit(DEFAULT_TOPN)))
@@ -108,8 +113,9 @@ def _queries(spark: SparkSession, root: str) -> DataFrame:
 def word_vectors_load(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
     """Token vectors from the file, first valid line winning; skipped lines are written beside them."""
     location = report or fresh_location(spark, "vector_load_report")
-    V.audit_lines(lines(spark, root)).write.mode("overwrite").parquet(location)
-    return loaded(spark, root).select("token", "line_no", "vector")
+    split = split_once(spark, root)
+    V.audit_split(split).write.mode("overwrite").parquet(location)
+    return V.vectors_from_split(split).select("token", "line_no", "vector")
 
 
 def vector_file_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -130,8 +136,9 @@ def most_similar(spark: SparkSession, root: str) -> DataFrame:
 def word_neighbour_report(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
     """Per lookup: whether the token exists, its vector and its nearest tokens."""
     location = report or fresh_location(spark, "vector_load_report")
-    V.audit_lines(lines(spark, root)).write.mode("overwrite").parquet(location)
-    vectors = searchable(spark, root)
+    split = split_once(spark, root)
+    V.audit_split(split).write.mode("overwrite").parquet(location)
+    vectors = V.vectors_from_split(split).checkpoint()
     queries = _queries(spark, root)
     nb = V.exact_neighbours(queries.select("query_id", "token", "k"), vectors)
     lists = nb.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity")))

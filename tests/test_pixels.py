@@ -151,3 +151,13 @@ def test_fetch_rejects_without_raising(spark):
     assert len(out) == 2
     assert out["file:///etc/hostname"]["error"] == "scheme_not_allowed"
     assert out[None]["error"] == "null_url"
+
+
+def test_pooling_paths_agree(spark):
+    pics = _pictures(spark)
+    fused = {r["url"]: r["features"] for r in I.picture_features(pics, 8, 4).collect() if r["error"] is None}
+    rgb = I.rgb_images(I.decode_images(pics))
+    pooled = {r["url"]: r["features"] for r in I.pooled_features(rgb, 8, 4).collect()}
+    assert fused.keys() == pooled.keys() and len(fused) == 3
+    for url in fused:
+        assert fused[url] == pytest.approx(pooled[url])
