@@ -188,10 +188,16 @@ def exact_neighbours(queries: DataFrame, vectors: DataFrame, query_rows: int = 4
 
 
 def all_pairs_neighbours(vectors: DataFrame, k: int = 10, block_rows: int = 4096) -> DataFrame:
-    """Top-k neighbours of every token with a non-zero vector: every token is a query."""
+    """Top-k neighbours of every token with a non-zero vector: every token is a query.
+
+    Each token gets a dense, exact query id from a distributed rank of its hash.
+    """
+    from rosterline.operators.ranking import rank_by_hash
+
     cand = nonzero(vectors).select("token", "vector")
-    q = cand.select(F.xxhash64("token").alias("query_id"), F.col("token").alias("qtoken"), F.lit(k).alias("k"),
-                    F.col("vector").alias("qvector"))
+    ranked = rank_by_hash(cand.withColumn("_h", F.md5(F.col("token"))), "_h", "token", out="query_id")
+    q = ranked.select("query_id", F.col("token").alias("qtoken"), F.lit(k).alias("k"),
+                      F.col("vector").alias("qvector"))
     ranked = grid_top_k(q, cand, block_rows, block_rows)
     return ranked.join(q.select("query_id", F.col("qtoken").alias("token")), "query_id")
 
