@@ -1 +1 @@
-"""operators"""
+"""DataFrame-to-DataFrame transforms that the jobs compose."""
