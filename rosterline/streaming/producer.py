@@ -5,6 +5,11 @@ fetches to ``{quarantine}/batch_id=N`` with overwrite, so replaying a
 micro-batch after a failure rewrites the same files instead of appending
 twice.  Progress is kept in the checkpoint, so the next run starts after the
 last committed batch.
+
+A fetch logged twice is handled once: copies inside a micro-batch are
+identical rows and collapse under ``distinct``, and fetch ids already written
+by earlier micro-batches are removed with an anti-join.  No event-time
+watermark is involved, so a fetch that lands late is never dropped.
 """
 
 from __future__ import annotations
@@ -26,7 +31,24 @@ RESPONSE_SCHEMA = T.StructType([
 ])
 
 
+def _earlier_ids(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """Fetch ids written by micro-batches before ``batch_id`` (never the batch's own, earlier attempt)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        written = spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+    return written.filter(F.col("batch_id") < batch_id).select("fetch_id")
+
+
 def publish_batch(batch: DataFrame, batch_id: int, topic: str, quarantine: str) -> None:
+    spark = batch.sparkSession
+    batch = batch.distinct()
+    for folder in (topic, quarantine):
+        seen = _earlier_ids(spark, folder, batch_id) if batch_id > 0 else None
+        if seen is not None:
+            batch = batch.join(seen, "fetch_id", "left_anti")
     parsed = P.parse_responses(batch).persist()
     try:
         accepted = parsed.filter(F.col("reason").isNull())
@@ -41,17 +63,16 @@ def publish_batch(batch: DataFrame, batch_id: int, topic: str, quarantine: str)
 
 
 def start_producer(spark: SparkSession, root: str, topic: str, quarantine: str, checkpoint: str,
-                   drain: bool = True, interval: str = "5 seconds", late_tolerance: str = "1 hour"):
+                   drain: bool = True, interval: str = "5 seconds", max_files_per_trigger: int | None = None):
     """Start the producer stream over ``api_responses``.
 
     ``drain`` processes what is present at start and stops by itself;
     otherwise the stream runs on a processing-time trigger until stopped.
-    Logged copies of a fetch share ``fetch_id`` and ``fetched_at``, so they are
-    dropped within the watermark.
     """
-    source = (spark.readStream.schema(RESPONSE_SCHEMA).parquet(stream_path(root, "api_responses"))
-              .withWatermark("fetched_at", late_tolerance)
-              .dropDuplicatesWithinWatermark(["fetch_id"]))
+    reader = spark.readStream.schema(RESPONSE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    source = reader.parquet(stream_path(root, "api_responses"))
     writer = (source.writeStream
               .foreachBatch(lambda df, bid: publish_batch(df, bid, topic, quarantine))
               .option("checkpointLocation", checkpoint))

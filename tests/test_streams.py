@@ -73,3 +73,25 @@ def test_connector_options():
     assert kafka_sink_options("b:9092", "usercreated") == {"kafka.bootstrap.servers": "b:9092", "topic": "usercreated"}
     assert cassandra_options("spark_streams", "created_users") == {"keyspace": "spark_streams",
                                                                    "table": "created_users"}
+
+
+def test_producer_handles_copies_across_micro_batches(spark, sf001):
+    from rosterline.session import fresh_location
+    from rosterline.streaming.producer import start_producer
+
+    base = fresh_location(spark, "producer_copies")
+    responses = spark.read.parquet(os.path.join(sf001, "api_responses.parquet"))
+    folder = f"{base}/in/api_responses.parquet"
+    # The same responses land twice, as two files, so every fetch arrives again in a later micro-batch.
+    responses.coalesce(1).write.mode("append").parquet(folder)
+    responses.coalesce(1).write.mode("append").parquet(folder)
+    start_producer(spark, f"{base}/in", f"{base}/topic", f"{base}/quarantine", f"{base}/checkpoint",
+                   max_files_per_trigger=1).awaitTermination()
+    published = spark.read.parquet(f"{base}/topic")
+    from rosterline.session import local_path
+    commits = [n for n in os.listdir(os.path.join(local_path(base), "checkpoint", "commits")) if n.isdigit()]
+    assert len(commits) == 2
+    ids = [r["fetch_id"] for r in published.select("fetch_id").collect()]
+    assert len(ids) == len(set(ids))
+    expected = {r["fetch_id"] for r in producer.profile_producer_run(spark, sf001).collect()}
+    assert set(ids) == expected
