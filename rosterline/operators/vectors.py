@@ -221,12 +221,16 @@ def ivf_index(vectors: DataFrame, clusters: int | None = None, seed: int = 7, it
 
 
 def approx_neighbours(queries: DataFrame, vectors: DataFrame, probe_fraction: float = 0.5,
-                      clusters: int | None = None, seed: int = 7) -> DataFrame:
+                      clusters: int | None = None, seed: int = 7, candidate_rows: int = 65536) -> DataFrame:
     """Approximate top-k by cosine: exact scores over the tokens of each query's nearest clusters.
 
-    ``probe_fraction`` of the clusters nearest to the query are searched.
+    ``probe_fraction`` of the clusters nearest to the query are searched.  Each
+    (cluster, sub-block) is one ``cogroup`` group scored with a NumPy matrix
+    product; clusters larger than ``candidate_rows`` are split into sub-blocks
+    so an unbalanced clustering cannot put most candidates in one task.
     """
     spark = vectors.sparkSession
+    ship_package(spark)
     model, assigned = ivf_index(vectors, clusters, seed)
     centres = model.clusterCenters()
     probes = max(1, min(len(centres), math.ceil(probe_fraction * len(centres))))
@@ -242,11 +246,14 @@ def approx_neighbours(queries: DataFrame, vectors: DataFrame, probe_fraction: fl
             .withColumn("_d", dot)
             .withColumn("_r", F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("_d").desc(), "cluster")))
             .filter(F.col("_r") <= probes).select("query_id", "cluster"))
-    cand = q.join(near, "query_id").join(assigned.withColumnRenamed("vector", "cvector"), "cluster") \
-        .filter(F.col("token") != F.col("qtoken"))
-    qn = F.sqrt(F.aggregate("qvector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-    cn = F.sqrt(F.aggregate("cvector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-    qc = F.aggregate(F.zip_with("qvector", "cvector", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0),
-                     lambda s, x: s + x)
-    pairs = cand.select("query_id", "k", F.col("token").alias("neighbour"), (qc / (qn * cn)).alias("similarity"))
-    return rank_neighbours(pairs)
+    # Sub-blocks per cluster from the cluster sizes (one row per cluster, a bounded broadcast).
+    subs = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size")) \
+        .select("cluster", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(candidate_rows))).cast("int").alias("_subs"))
+    cand = assigned.join(F.broadcast(subs), "cluster") \
+        .withColumn("sub", F.pmod(F.xxhash64("token"), F.col("_subs")).cast("int")).select("cluster", "sub", "token",
+                                                                                           "vector")
+    q_rep = q.join(near, "query_id").join(F.broadcast(subs), "cluster") \
+        .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1))).drop("_subs")
+    local = q_rep.groupBy("cluster", "sub").cogroup(cand.groupBy("cluster", "sub")).applyInPandas(
+        _cogroup_top_k, NEIGHBOURS)
+    return rank_neighbours(local.join(q.select("query_id", "k"), "query_id"))
