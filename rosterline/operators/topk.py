@@ -48,12 +48,24 @@ def _summaries(key: str, capacity: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = pd.Series(dtype="int64")
         n = 0
+        pending: list[pd.Series] = []
+        buffered = 0
+
+        def fold(acc: pd.Series, chunk: list[pd.Series]) -> pd.Series:
+            vc = pd.concat(chunk, ignore_index=True).value_counts()
+            acc = vc if acc.empty else acc.add(vc, fill_value=0).astype("int64")
+            return _reduce_summary(acc, capacity) if len(acc) > 4 * capacity else acc
+
+        # Keys are buffered so counting works on large chunks whatever the Arrow batch size.
         for pdf in batches:
             n += len(pdf)
-            vc = pdf[key].value_counts()
-            acc = vc if acc.empty else acc.add(vc, fill_value=0).astype("int64")
-            if len(acc) > 4 * capacity:
-                acc = _reduce_summary(acc, capacity)
+            pending.append(pdf[key])
+            buffered += len(pdf)
+            if buffered >= 65536:
+                acc = fold(acc, pending)
+                pending, buffered = [], 0
+        if pending:
+            acc = fold(acc, pending)
         acc = _reduce_summary(acc, capacity)
         out = pd.DataFrame({"key": acc.index.astype(object), "est": acc.values.astype("int64"), "n": 0})
         yield pd.concat([out, pd.DataFrame({"key": [None], "est": [0], "n": [n]})], ignore_index=True)
