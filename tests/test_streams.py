@@ -95,3 +95,25 @@ def test_producer_handles_copies_across_micro_batches(spark, sf001):
     assert len(ids) == len(set(ids))
     expected = {r["fetch_id"] for r in producer.profile_producer_run(spark, sf001).collect()}
     assert set(ids) == expected
+
+
+def test_replayed_micro_batch_changes_nothing(spark, sf001):
+    from rosterline.session import fresh_location
+    from rosterline.streaming import ingest
+    from rosterline.streaming.table import create_table, read_table_state
+
+    from rosterline.plans import topic as topic_plan
+
+    messages = spark.read.parquet(os.path.join(sf001, "topic_messages.parquet"))
+    first, second = messages.randomSplit([0.5, 0.5], seed=1)
+    states = []
+    for replays in (1, 2):
+        base = fresh_location(spark, "replay")
+        name = create_table(spark, "profiles_test", f"replay_{replays}", base)
+        for _ in range(replays):
+            ingest.ingest_batch(first, 0, base, f"{base}/quarantine")
+        ingest.ingest_batch(second, 1, base, f"{base}/quarantine")
+        states.append(read_table_state(spark, name, base, [ingest.WRITER]))
+    assert states[0].exceptAll(states[1]).count() == 0 and states[1].exceptAll(states[0]).count() == 0
+    quarantined = spark.read.parquet(f"{base}/quarantine").count()
+    assert quarantined == topic_plan.reject_quarantine_report(spark, sf001).count()
