@@ -175,7 +175,7 @@ def approx_hot_profiles(spark: SparkSession, root: str, support: float = 0.01, e
     return topk.frequent_keys(kept(spark, root).select("key"), "key", support, error)
 
 
-def approx_distinct_profiles(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_profiles(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct keys per UTC day, from HyperLogLog++ sketches."""
     k = kept(spark, root).select("key", "kafka_ts")
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("kafka_ts")) / F.lit(86_400_000_000)).cast("int"))

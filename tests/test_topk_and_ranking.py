@@ -41,3 +41,17 @@ def test_rank_by_hash_equals_global_order(spark):
     ranked = {r["id"]: r["position"] for r in rank_by_hash(df.repartition(5), "h", "id", prefix=2).collect()}
     expected = {r["id"]: r["p"] for r in df.withColumn("p", F.row_number().over(Window.orderBy("h", "id")) - 1).collect()}
     assert ranked == expected
+
+
+def test_distinct_keys_per_day_within_tolerance(spark, sf001, odd):
+    from rosterline.plans import topic
+
+    for root in (sf001, odd):
+        approx = topic.approx_distinct_profiles(spark, root)
+        exact = topic.kept(spark, root).groupBy(
+            F.date_from_unix_date(F.floor(F.unix_micros("kafka_ts") / F.lit(86_400_000_000)).cast("int")).alias("day")
+        ).agg(F.count_distinct("key").alias("exact"))
+        joined = approx.join(exact, "day", "full_outer")
+        assert joined.filter(F.col("approx_distinct").isNull() | F.col("exact").isNull()).count() == 0
+        worst = joined.select(F.max(F.abs(F.col("approx_distinct") - F.col("exact")) / F.col("exact"))).first()[0]
+        assert worst <= 0.05
