@@ -55,3 +55,17 @@ def test_distinct_keys_per_day_within_tolerance(spark, sf001, odd):
         assert joined.filter(F.col("approx_distinct").isNull() | F.col("exact").isNull()).count() == 0
         worst = joined.select(F.max(F.abs(F.col("approx_distinct") - F.col("exact")) / F.col("exact"))).first()[0]
         assert worst <= 0.05
+
+
+def test_heavy_hitters_on_topic_meet_bounds(spark, sf001, odd):
+    from rosterline.plans import topic
+
+    for root in (sf001, odd):
+        support, error = 0.002, 0.001
+        counts = {r["key"]: r["n"] for r in topic.kept(spark, root).groupBy("key").agg(
+            F.count(F.lit(1)).alias("n")).collect()}
+        n = sum(counts.values())
+        got = {r["key"]: r["est_messages"] for r in topic.approx_hot_profiles(spark, root, support, error).collect()}
+        assert all(k in got for k, c in counts.items() if c >= support * n)
+        assert all(counts[k] >= (support - error) * n for k in got)
+        assert all(abs(got[k] - counts[k]) <= error * n for k in got)
