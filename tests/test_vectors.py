@@ -69,3 +69,20 @@ def test_approximate_recall(spark):
     hits = approx.join(exact, ["query_id", "neighbour"]).count()
     assert hits / exact.count() >= 0.9
     assert approx.groupBy("query_id").agg(F.max("rank").alias("m")).filter(F.col("m") > 10).count() == 0
+
+
+def test_approximate_neighbours_on_the_vector_file(spark, sf001):
+    from rosterline.plans import vectors as plans
+
+    exact = plans.most_similar(spark, sf001)
+    approx = plans.approx_word_neighbours(spark, sf001)
+    found = approx.join(exact, ["query_id", "neighbour"])
+    per_query = exact.groupBy("query_id").count().join(
+        found.groupBy("query_id").agg(F.count(F.lit(1)).alias("hit")), "query_id", "left")
+    recall = per_query.select(F.avg(F.coalesce(F.col("hit"), F.lit(0)) / F.col("count"))).first()[0]
+    assert recall >= 0.9
+    same = found.filter(F.abs(approx["similarity"] - exact["similarity"]) > 1e-6)
+    assert same.count() == 0
+    ordered = approx.alias("a").join(approx.alias("b"), (F.col("a.query_id") == F.col("b.query_id"))
+                                     & (F.col("b.rank") == F.col("a.rank") + 1))
+    assert ordered.filter(F.col("b.similarity") > F.col("a.similarity")).count() == 0
