@@ -65,3 +65,32 @@ def topic_health_report(spark: SparkSession, root: str) -> DataFrame:
         F.count("key").alias("kept"),
         (F.count(F.lit(1)) - F.count("key")).alias("rejected"),
         F.count_distinct("key").alias("keys"))
+
+
+DUPLICATE_CONTACT_REPORT_SQL = f"""
+WITH t AS ({PROFILE_STORE_REFRESH_SQL}),
+contacts AS (
+    SELECT 'email' AS kind, lower(trim(email)) AS value, id FROM t WHERE trim(coalesce(email, '')) <> ''
+    UNION ALL
+    SELECT 'phone' AS kind, regexp_replace(phone, '[^0-9]', '', 'g') AS value, id FROM t
+    WHERE regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g') <> ''),
+shared AS (SELECT kind, value, count(*) AS profiles FROM contacts GROUP BY kind, value HAVING count(*) > 1)
+SELECT c.kind, c.value, c.id, s.profiles FROM contacts c JOIN shared s USING (kind, value)
+"""
+
+
+def duplicate_contact_report(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles of the refreshed table that share an email (case and outer blanks ignored) or a phone
+    number (digits only) with another profile: one row per (kind, value, id) with the number sharing it.
+
+    Counts come from a partial-aggregating ``groupBy`` joined back to the rows,
+    so a value shared by very many profiles never gathers them into one list.
+    """
+    table = K.resolve_changes(refresh_changes(spark, root))
+    email = table.select(F.lit("email").alias("kind"), F.lower(F.trim("email")).alias("value"), "id") \
+        .filter(F.col("value") != "")
+    phone = table.select(F.lit("phone").alias("kind"), F.regexp_replace("phone", "[^0-9]", "").alias("value"), "id") \
+        .filter(F.col("value") != "")
+    contacts = email.unionByName(phone)
+    shared = contacts.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("profiles")).filter(F.col("profiles") > 1)
+    return contacts.join(shared, ["kind", "value"]).select("kind", "value", "id", "profiles")
