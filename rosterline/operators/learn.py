@@ -1,8 +1,8 @@
 """The two-class picture classifier: features, training, scoring, saving and loading.
 
 Pixel work happens once per distinct picture: each picture is made RGB,
-resized to 224 x 224 and average-pooled to a coarse grid, the frozen stand-in
-for a pretrained backbone.  The pooled features are stored keyed by URL, so
+resized to 224 x 224 and average-pooled to a coarse grid (8 x 8 x 3 by
+default), the frozen stand-in for a pretrained backbone.  The pooled features are stored keyed by URL, so
 training and scoring join to them instead of decoding again.  The head is
 MLlib's logistic regression, which trains on full batches with L-BFGS and
 runs its scoring in the JVM.
@@ -26,7 +26,7 @@ from rosterline.operators.classify import binary_cross_entropy, score_label
 class Preprocessing:
     """How pictures become features; saved with the model so scoring matches training."""
     size: int = 224
-    grid: int = 16
+    grid: int = 8
     mode: str = "unit"
     positive: str = "male"
     negative: str = "female"
