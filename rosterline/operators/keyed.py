@@ -39,7 +39,8 @@ def order_key(tier: int, ts: Column, source: int, major: Column, minor: Column)
     )
 
 
-def _change(key: Column, ord_: Column, is_delete: Column, values: dict[str, Column], written: list[str]) -> list[Column]:
+def _change(key: Column, ord_: Column, is_delete: Column, values: dict[str, Column],
+            written: list[str]) -> list[Column]:
     cols = [key.alias("id"), ord_.alias("ord"), is_delete.alias("is_delete")]
     for c in NON_KEY_COLUMNS:
         cols.append((values[c] if c in values else F.lit(None)).cast("string").alias(c))

@@ -241,14 +241,17 @@ def approx_neighbours(queries: DataFrame, vectors: DataFrame, probe_fraction: fl
     dot = F.aggregate(F.zip_with("qvector", "centre", lambda a, b: a.cast("double") * b), F.lit(0.0),
                       lambda s, x: s + x)
     # The centre table holds one row per cluster (about the square root of the vocabulary), a bounded broadcast.
-    near = (q.select("query_id", "qvector").withColumn("cluster", F.explode(F.sequence(F.lit(0), F.lit(len(centres) - 1))))
+    all_clusters = F.explode(F.sequence(F.lit(0), F.lit(len(centres) - 1)))
+    nearest_first = Window.partitionBy("query_id").orderBy(F.col("_d").desc(), "cluster")
+    near = (q.select("query_id", "qvector").withColumn("cluster", all_clusters)
             .join(F.broadcast(centre_rows), "cluster")
             .withColumn("_d", dot)
-            .withColumn("_r", F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("_d").desc(), "cluster")))
+            .withColumn("_r", F.row_number().over(nearest_first))
             .filter(F.col("_r") <= probes).select("query_id", "cluster"))
     # Sub-blocks per cluster from the cluster sizes (one row per cluster, a bounded broadcast).
     subs = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size")) \
-        .select("cluster", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(candidate_rows))).cast("int").alias("_subs"))
+        .select("cluster",
+                F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(candidate_rows))).cast("int").alias("_subs"))
     cand = assigned.join(F.broadcast(subs), "cluster") \
         .withColumn("sub", F.pmod(F.xxhash64("token"), F.col("_subs")).cast("int")).select("cluster", "sub", "token",
                                                                                            "vector")

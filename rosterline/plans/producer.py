@@ -136,7 +136,8 @@ def skip_bad_records(spark: SparkSession, root: str, quarantine: str | None = No
                     F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"), "reason",
                     F.col("reason").isNull().alias("accepted"))
      .write.mode("overwrite").partitionBy("accepted").parquet(location))
-    return spark.read.parquet(location).select("fetch_id", F.col("accepted").cast("boolean").alias("accepted"), "reason")
+    return spark.read.parquet(location).select("fetch_id", F.col("accepted").cast("boolean").alias("accepted"),
+                                               "reason")
 
 
 def _flat(spark: SparkSession, root: str, sep: str = "") -> DataFrame:

@@ -207,7 +207,8 @@ def stream_gender_scoring(spark: SparkSession, root: str, interval: str = "5 sec
         error = (F.when(F.col("picture").isNull(), F.lit("no_picture"))
                  .when(F.col("_known").isNull(), F.lit("not_found"))
                  .otherwise(F.col("error")))
-        return labelled.select(*M.POSITION, *M.SCORER_FIELDS, model.label(F.col("probability")).alias("predicted_gender"),
+        return labelled.select(*M.POSITION, *M.SCORER_FIELDS,
+                               model.label(F.col("probability")).alias("predicted_gender"),
                                error.alias("error"))
 
     q = SC.start_scoring(spark, read_topic(spark, root, fail_on_data_loss=False), score, f"{base}/scored",
