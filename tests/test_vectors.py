@@ -86,3 +86,16 @@ def test_approximate_neighbours_on_the_vector_file(spark, sf001):
     ordered = approx.alias("a").join(approx.alias("b"), (F.col("a.query_id") == F.col("b.query_id"))
                                      & (F.col("b.rank") == F.col("a.rank") + 1))
     assert ordered.filter(F.col("b.similarity") > F.col("a.similarity")).count() == 0
+
+
+def test_splitting_large_clusters_keeps_results(spark):
+    rng = np.random.default_rng(6)
+    mat = rng.standard_normal((400, 25)).astype(np.float32)
+    vecs = spark.createDataFrame([(f"v{i}", [float(x) for x in v]) for i, v in enumerate(mat)],
+                                 "token string, vector array<float>")
+    queries = spark.createDataFrame([(i, f"v{i * 13}", 7) for i in range(20)], "query_id long, token string, k int")
+    whole = V.approx_neighbours(queries, vecs, probe_fraction=0.5, clusters=5).collect()
+    split = V.approx_neighbours(queries, vecs, probe_fraction=0.5, clusters=5, candidate_rows=10).collect()
+    key = lambda r: (r["query_id"], r["rank"])
+    assert [(key(r), r["neighbour"]) for r in sorted(whole, key=key)] == \
+        [(key(r), r["neighbour"]) for r in sorted(split, key=key)]
