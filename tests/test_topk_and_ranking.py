@@ -69,3 +69,17 @@ def test_heavy_hitters_on_topic_meet_bounds(spark, sf001, odd):
         assert all(k in got for k, c in counts.items() if c >= support * n)
         assert all(counts[k] >= (support - error) * n for k in got)
         assert all(abs(got[k] - counts[k]) <= error * n for k in got)
+
+
+def test_150_rows_split_120_30_with_batches_32_32_32_24(spark):
+    from rosterline.plans.datasets import BATCH_SIZE, split_rows
+
+    rows = spark.createDataFrame([(f"id{i}", i % 2) for i in range(150)], "id string, label int").repartition(7)
+    split = split_rows(rows)
+    sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    assert sizes == {"train": 120, "val": 30}
+    train = split.filter(F.col("split") == "train")
+    batches = sorted(r["count"] for r in train.groupBy(F.floor(F.col("position") / BATCH_SIZE)).count().collect())
+    assert batches == [24, 32, 32, 32]
+    positions = sorted(r["position"] for r in split.collect())
+    assert positions == list(range(150))
