@@ -52,6 +52,7 @@ CASES = [
     (streams.stream_resume, store.PROFILE_STREAM_INGEST_SQL),
     (streams.table_create, store.TABLE_SCAN_SQL),
     (streams.console_sink, topic.PAYLOAD_PARSE_NARROW_SQL),
+    (streams.stream_trigger_append, topic.PAYLOAD_PARSE_NARROW_SQL),
     (reports.profile_completeness_report, reports.PROFILE_COMPLETENESS_REPORT_SQL),
     (reports.topic_health_report, reports.TOPIC_HEALTH_REPORT_SQL),
     (reports.duplicate_contact_report, reports.DUPLICATE_CONTACT_REPORT_SQL),
