@@ -3,12 +3,14 @@
 A document is the set of its word shingles.  MinHash samples, cut into bands,
 bring similar sets together.  The samples are also folded into an odd sketch,
 a bitmap in which every sample flips one bit; the set bits of two sketches'
-exclusive or estimate a high similarity closely.  Candidates far below the
-limit go, and the rest are compared on their full sets.
+exclusive or estimate a high similarity closely.  A second sketch, of the whole
+set, bounds the members in which two sets differ, so it drops no true link.
+Candidates that both sketches pass are compared on their full sets.
 
 Equal sets form one class and are compared once.  In a band's bucket, each
-class is first compared with the smallest class alone.  Only where a bucket
-still spans several components are pairs between these components compared.
+class is first compared with one class alone, another one in every band, so a
+group of thousands of near copies is joined by a few links for each.  Only
+where a bucket still spans several components are pairs between them compared.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from rosterline.session import ship_package
 
 #: Bands and samples in each: a pair at similarity 0.8 shares no band once in eight million cases.
 BANDS, ROWS = 40, 5
-SKETCH_BITS = 1024
+SKETCH_BITS = 512
+#: How often every band's bucket is compared with one of its classes before pairs are formed.
+HUB_ROUNDS = 2
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BLANK = np.zeros(256, bool)
@@ -77,6 +81,11 @@ def odd_sketch(signature: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
     return np.packbits(counts & 1, axis=1).view(">i8").astype(np.int64)
 
 
+def parity(hashes: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """The odd sketch of a whole set; two of them never differ in more bits than the sets do in members."""
+    return np.packbits(np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).view(">i8").astype(np.int64)
+
+
 def most_set_bits(similarity: float, n: int = BANDS * ROWS, bits: int = SKETCH_BITS) -> int:
     """Differing bits that a pair at ``similarity`` stays below, but for once in some million cases."""
     differing = n * (1 - similarity) + 5.5 * (n * similarity * (1 - similarity)) ** 0.5
@@ -108,7 +117,7 @@ def _sets(docs: DataFrame, words: int, signed: bool) -> DataFrame:
                     for i, b, o in zip(full, band.view(np.int64), odd_sketch(signature), strict=True):
                         s = sets[i]
                         key[i] = s.sum().tobytes() + np.bitwise_xor.reduce(mixed(s)).tobytes()
-                        bands[i], sketch[i] = b, o
+                        bands[i], sketch[i] = b, np.concatenate([o, parity(s)])
                 yield pa.RecordBatch.from_pydict(row | {"key": pa.array(key, pa.binary()), "bands": pa.array(bands, longs),
                                                         "sketch": pa.array(sketch, longs)})
 
@@ -140,31 +149,40 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("sketch", "doc_id").alias("sketch"),
         F.min_by("n", "doc_id").alias("n")), "shingle-classes")
     buckets = classes.select("id", F.posexplode("bands").alias("band", "value"))
-    hubs = buckets.groupBy("band", "value").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
-    members = stored(buckets.join(hubs, ["band", "value"]), "band-members")
+    shared = buckets.groupBy("band", "value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    members = stored(buckets.join(shared.select("band", "value"), ["band", "value"]), "band-members")
 
     limit = most_set_bits(percent / 100)
     sizes = f"100 * least(na, nb) >= {percent} * greatest(na, nb)"
-    bits = " + ".join(f"bit_count(sa[{i}] ^ sb[{i}])" for i in range(SKETCH_BITS // 64))
+    samples_differ, members_differ = (" + ".join(f"bit_count(sa[{i}] ^ sb[{i}])" for i in range(at, at + SKETCH_BITS // 64))
+                                      for at in (0, SKETCH_BITS // 64))
+    close = f"{samples_differ} <= {limit} and {100 + percent} * ({members_differ}) <= {100 - percent} * (na + nb)"
     of = lambda x: classes.select(F.col("id").alias(x), F.col("n").alias(f"n{x}"), F.col("sketch").alias(f"s{x}"))
 
     def likely(pairs: DataFrame) -> DataFrame:
-        return pairs.join(of("b"), "b").join(of("a"), "a").where(sizes).where(f"{bits} <= {limit}").select("a", "b")
-
-    first = stored(likely(members.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()), "near-pairs")
-    links = stored(_confirmed(first, docs, words, percent), "near-links")
-    joined = components(links)
-    # Buckets that still hold several components: compare across them.
-    placed = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = stored(placed.join(split, ["band", "value"], "left_semi").join(classes.select("id", "n", "sketch"), "id"), "open-buckets")
-    left, right = (open_.select("band", "value", F.col("id").alias(x), F.col("component").alias(f"c{x}"), F.col("n").alias(f"n{x}"),
-                                F.col("sketch").alias(f"s{x}")) for x in "ab")
-    across = (left.join(right, ["band", "value"]).where("ca < cb").where(sizes).where(f"{bits} <= {limit}")
+        return pairs.join(of("b"), "b").join(of("a"), "a").where(sizes).where(close).select("a", "b")
+
+    open_, tested, links = members.withColumn("component", F.col("id")), None, None
+    for salt in range(HUB_ROUNDS):
+        hubs = open_.groupBy("band", "value").agg(
+            F.min(F.struct(F.xxhash64("id", "band", F.lit(salt)), F.col("id").alias("hub"), F.col("component").alias("of"))).alias("h"))
+        pairs = (open_.join(hubs, ["band", "value"]).where("component != h.of")
+                 .select(F.least("id", "h.hub").alias("a"), F.greatest("id", "h.hub").alias("b")).distinct())
+        pairs = stored(likely(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")), "near-pairs")
+        found = stored(_confirmed(pairs, docs, words, percent), "near-links")
+        tested, links = (pairs, found) if tested is None else (tested.unionAll(pairs), links.unionAll(found))
+        placed = members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        split = (placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low < high").select("band", "value"))
+        open_ = stored(placed.join(split, ["band", "value"]), "open-buckets")
+    # What is left are few pairs, between components that hubs did not join.
+    left, right = (open_.join(classes.select("id", "n", "sketch"), "id").select(
+        "band", "value", F.col("id").alias(x), F.col("component").alias(f"c{x}"), F.col("n").alias(f"n{x}"),
+        F.col("sketch").alias(f"s{x}")) for x in "ab")
+    across = (left.join(right, ["band", "value"]).where("ca < cb").where(sizes).where(close)
               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-              .join(first, ["a", "b"], "left_anti"))
-    more = _confirmed(stored(across, "near-pairs"), docs, words, percent)
-    final = components(links.unionAll(more))
+              .join(tested, ["a", "b"], "left_anti"))
+    final = components(links.unionAll(_confirmed(stored(across, "near-pairs"), docs, words, percent)))
     return (signed.select("doc_id", "n", "key").join(classes.select("key", "id"), "key", "left").join(final, "id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "id", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
