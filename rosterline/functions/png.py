@@ -107,7 +107,7 @@ def decode_png(data: bytes) -> tuple[int, int, int, bytes]:
     samples = CHANNELS[colour]
     stride = width * samples
     inflater = zlib.decompressobj()
-    raw = inflater.decompress(b"".join(idat))
+    raw = inflater.decompress(b"".join(idat), height * (stride + 1) + 1)  # no more than the header promises
     if not inflater.eof or len(raw) != height * (stride + 1):
         raise ValueError("truncated image data")
     pixels = _unfilter(np.frombuffer(raw, dtype=np.uint8), height, stride, samples)

@@ -26,7 +26,7 @@ FETCHED = T.StructType([
 ])
 
 
-def fetch_one(url: str | None, timeout: float, max_bytes: int, schemes: tuple[str, ...]):
+def fetch_one(url: str | None, timeout: float, max_bytes: int | None, schemes: tuple[str, ...]):
     """``(status, content_type, content, error)`` for one URL; never raises."""
     import urllib.error
     import urllib.parse
@@ -39,8 +39,8 @@ def fetch_one(url: str | None, timeout: float, max_bytes: int, schemes: tuple[st
         return None, None, None, "scheme_not_allowed"
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            body = resp.read(max_bytes + 1)
-            if len(body) > max_bytes:
+            body = resp.read() if max_bytes is None else resp.read(max_bytes + 1)
+            if max_bytes is not None and len(body) > max_bytes:
                 return resp.status, resp.headers.get("Content-Type"), None, "too_large"
             return resp.status, resp.headers.get("Content-Type"), body, None
     except urllib.error.HTTPError as e:
@@ -49,7 +49,7 @@ def fetch_one(url: str | None, timeout: float, max_bytes: int, schemes: tuple[st
         return 0, None, None, type(e).__name__
 
 
-def fetch_urls(urls: DataFrame, column: str = "url", timeout: float = 10.0, max_bytes: int = 5_000_000,
+def fetch_urls(urls: DataFrame, column: str = "url", timeout: float = 10.0, max_bytes: int | None = None,
                schemes: tuple[str, ...] = ("http", "https")) -> DataFrame:
     """One row per distinct URL with ``http_status, content_type, content, error``."""
     ship_package(urls.sparkSession)

@@ -9,6 +9,9 @@ everything around it (joins, draws, splits) stays in the JVM.
 
 from __future__ import annotations
 
+import struct
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -51,7 +54,7 @@ def _decode_one(status, content):
         return None, None, None, None, "no_content"
     try:
         h, w, c, data = decode_png(bytes(content))
-    except (ValueError, IndexError):
+    except (ValueError, IndexError, struct.error, zlib.error):
         return None, None, None, None, "undecodable"
     return h, w, c, data, None
 
@@ -233,9 +236,16 @@ def channel_means(data: Column) -> Column:
     return channel_means_udf(data)
 
 
+@pandas_udf(T.DoubleType())
+def rgb_score_udf(data: pd.Series) -> pd.Series:
+    # One division of whole numbers, so that a mean of exactly one half stays one half.
+    return pd.Series([None if d is None else int(np.frombuffer(d, np.uint8).sum(dtype=np.int64)) / (255 * len(d))
+                      for d in data], dtype="float64")
+
+
 def rgb_score(data: Column) -> Column:
     """Mean of all RGB values divided by 255: the fixed stand-in scorer."""
-    return F.aggregate(channel_means_udf(data), F.lit(0.0), lambda acc, x: acc + x) / F.lit(3.0 * 255.0)
+    return rgb_score_udf(data)
 
 
 def prepare_images(df: DataFrame, height: int = 224, width: int = 224, mode: str = "unit",

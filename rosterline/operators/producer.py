@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterline.functions.address import one_line_address
+from rosterline.functions.json import is_object, parse_object
 from rosterline.operators.messages import MESSAGE_FIELDS
 
 _S = T.StringType()
@@ -68,14 +69,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     # One-row generators hold each parse, so later filters and projections
     # read the parsed columns instead of re-parsing the text.
-    df = responses.select("*", F.inline(F.array(F.struct(env.alias("_env")))))
-    parsed_ok = F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
+    df = responses.select("*", F.inline(F.array(F.struct(
+        env.alias("_env"), is_object(parse_object(F.col("body"), ["results"])).alias("_is_object")))))
+    parsed_ok = F.col("_is_object") & F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
     status_ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
     df = df.select(
         *responses.columns,
         # A body the envelope schema rejects can still be an object whose results is not an array.
-        (parsed_ok | (F.col("_env._corrupt_record").isNotNull()
-                      & F.json_object_keys(F.col("body")).isNotNull())).alias("_is_object"),
+        "_is_object",
         F.when(parsed_ok, F.size(F.col("_env.results"))).cast("int").alias("n_results"),
         F.when(status_ok & parsed_ok, F.get(F.col("_env.results"), 0)).alias("first_result"),
         status_ok.alias("_status_ok"))

@@ -42,7 +42,7 @@ def split_lines(lines: DataFrame, width: int = WIDTH) -> DataFrame:
             .withColumn("token", F.col("_parts")[0])
             .withColumn("fields", (F.size("_parts") - 1).cast("int"))
             .withColumn("numeric", F.when(F.col("fields") > 0, numeric).otherwise(F.lit(True)))
-            .withColumn("vector", F.transform(F.slice(F.col("_parts"), 2, width), lambda x: x.cast("float")))
+            .withColumn("vector", F.transform(F.slice(F.col("_parts"), 2, width), lambda x: x.try_cast("float")))
             .drop("_parts"))
 
 
@@ -118,7 +118,7 @@ def block_top_k(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame
         row = sims[i]
         keep = tokens != qtok
         idx = np.nonzero(keep)[0]
-        if len(idx) == 0:
+        if len(idx) == 0 or k < 1:
             continue
         k = int(min(k, len(idx)))
         vals = row[idx]
@@ -221,13 +221,15 @@ def ivf_index(vectors: DataFrame, clusters: int | None = None, seed: int = 7, it
 
 
 def approx_neighbours(queries: DataFrame, vectors: DataFrame, probe_fraction: float = 0.5,
-                      clusters: int | None = None, seed: int = 7, candidate_rows: int = 65536) -> DataFrame:
+                      clusters: int | None = None, seed: int = 7, candidate_rows: int = 65536, query_rows: int = 4096) -> DataFrame:
     """Approximate top-k by cosine: exact scores over the tokens of each query's nearest clusters.
 
-    ``probe_fraction`` of the clusters nearest to the query are searched.  Each
+    ``probe_fraction`` of the clusters nearest to the query are searched, and
+    more where these hold fewer than the ``k`` tokens asked for.  Each
     (cluster, sub-block) is one ``cogroup`` group scored with a NumPy matrix
     product; clusters larger than ``candidate_rows`` are split into sub-blocks
-    so an unbalanced clustering cannot put most candidates in one task.
+    so an unbalanced clustering cannot put most candidates in one task, and
+    queries are dealt over blocks of about ``query_rows``.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -243,20 +245,26 @@ def approx_neighbours(queries: DataFrame, vectors: DataFrame, probe_fraction: fl
     # The centre table holds one row per cluster (about the square root of the vocabulary), a bounded broadcast.
     all_clusters = F.explode(F.sequence(F.lit(0), F.lit(len(centres) - 1)))
     nearest_first = Window.partitionBy("query_id").orderBy(F.col("_d").desc(), "cluster")
-    near = (q.select("query_id", "qvector").withColumn("cluster", all_clusters)
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
+    near = (q.select("query_id", "qvector", "k").withColumn("cluster", all_clusters)
             .join(F.broadcast(centre_rows), "cluster")
             .withColumn("_d", dot)
+            .join(F.broadcast(sizes), "cluster")
             .withColumn("_r", F.row_number().over(nearest_first))
-            .filter(F.col("_r") <= probes).select("query_id", "cluster"))
+            .withColumn("_nearer", F.sum("_size").over(nearest_first) - F.col("_size"))
+            .filter((F.col("_r") <= probes) | (F.col("_nearer") < F.col("k") + 1)).select("query_id", "cluster"))
     # Sub-blocks per cluster from the cluster sizes (one row per cluster, a bounded broadcast).
-    subs = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size")) \
-        .select("cluster",
+    subs = sizes.select("cluster",
                 F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(candidate_rows))).cast("int").alias("_subs"))
     cand = assigned.join(F.broadcast(subs), "cluster") \
         .withColumn("sub", F.pmod(F.xxhash64("token"), F.col("_subs")).cast("int")).select("cluster", "sub", "token",
                                                                                            "vector")
     q_rep = q.join(near, "query_id").join(F.broadcast(subs), "cluster") \
         .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1))).drop("_subs")
-    local = q_rep.groupBy("cluster", "sub").cogroup(cand.groupBy("cluster", "sub")).applyInPandas(
+    blocks = max(1, math.ceil(queries.count() / query_rows))
+    q_rep = q_rep.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+    cand = cand.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    cell = ["cluster", "sub", "part"]
+    local = q_rep.groupBy(*cell).cogroup(cand.groupBy(*cell)).applyInPandas(
         _cogroup_top_k, NEIGHBOURS)
     return rank_neighbours(local.join(q.select("query_id", "k"), "query_id"))

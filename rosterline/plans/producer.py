@@ -169,7 +169,7 @@ def topic_publish(spark: SparkSession, root: str, topic: str | None = None) -> D
     """Append one keyless message per flat profile to the topic folder and return what was written."""
     location = topic or fresh_location(spark, "topic")
     flat = _flat(spark, root)
-    (flat.select(F.lit(None).cast("binary").alias("msg_key"), P.encode_message(flat).alias("msg_value"))
+    (flat.select(F.lit(None).cast("binary").alias("msg_key"), P.encode_message(flat, typed_postcode=False).alias("msg_value"))
      .write.mode("append").parquet(location))
     return spark.read.parquet(location).select("msg_key", "msg_value")
 
@@ -181,7 +181,7 @@ def profile_producer_run(spark: SparkSession, root: str, location: str | None =
     return spark.read.parquet(f"{base}/topic").select("fetch_id", "msg_value")
 
 
-def stream_bounded_run(spark: SparkSession, root: str, budget_seconds: float | None = None,
+def stream_bounded_run(spark: SparkSession, root: str, budget_seconds: float | None = 60,
                        location: str | None = None) -> DataFrame:
     """Run the producer for a time budget, or drain mode when the budget is None, then stop."""
     base = location or fresh_location(spark, "producer")
@@ -189,4 +189,4 @@ def stream_bounded_run(spark: SparkSession, root: str, budget_seconds: float | N
     return spark.read.parquet(f"{base}/topic").select("fetch_id", "msg_value")
 
 
-TOPIC_PUBLISH_SQL = f"SELECT NULL::BLOB AS msg_key, msg_value FROM ({PROFILE_PRODUCER_RUN_SQL})"
+TOPIC_PUBLISH_SQL = f"SELECT NULL::BLOB AS msg_key, msg_value FROM ({JSON_ENCODE_SQL})"

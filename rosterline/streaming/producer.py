@@ -37,7 +37,9 @@ def _earlier_ids(spark: SparkSession, folder: str, batch_id: int) -> DataFrame |
 
     try:
         written = spark.read.parquet(folder)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return written.filter(F.col("batch_id") < batch_id).select("fetch_id")
 
@@ -81,14 +83,15 @@ def start_producer(spark: SparkSession, root: str, topic: str, quarantine: str,
 
 
 def run_producer(spark: SparkSession, root: str, topic: str, quarantine: str, checkpoint: str,
-                 budget_seconds: float | None = None) -> None:
+                 budget_seconds: float | None = None, max_files_per_trigger: int | None = None) -> None:
     """Run the producer over the input present at start, until drained or the time budget ends.
 
     Both modes read only what was available when the run began; a run cut
     short by its budget leaves its committed micro-batches in the checkpoint,
     and the next run continues from there.
     """
-    query = start_producer(spark, root, topic, quarantine, checkpoint, drain=True)
+    query = start_producer(spark, root, topic, quarantine, checkpoint, drain=True,
+                           max_files_per_trigger=max_files_per_trigger)
     if budget_seconds is None:
         query.awaitTermination()
         return

@@ -48,7 +48,9 @@ def change_log(spark: SparkSession, location: str, writer: str) -> DataFrame | N
 
     try:
         return spark.read.parquet(f"{location}/changes/{writer}").drop("batch_id")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
