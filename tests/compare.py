@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["topic_messages", "api_responses", "profile_store", "web_requests", "picture_files",
-          "predict_requests", "vector_lines", "word_queries"]
+          "predict_requests", "vector_lines", "word_queries", "documents", "benchmark", "labels"]
 
 
 def data_root(sf: str) -> str:
