@@ -29,7 +29,7 @@ from rosterline.session import ship_package
 BANDS, ROWS = 40, 5
 SKETCH_BITS = 512
 #: How often every band's bucket is compared with one of its classes before pairs are formed.
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BLANK = np.zeros(256, bool)
