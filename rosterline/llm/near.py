@@ -157,7 +157,9 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     samples_differ, members_differ = (" + ".join(f"bit_count(sa[{i}] ^ sb[{i}])" for i in range(at, at + SKETCH_BITS // 64))
                                       for at in (0, SKETCH_BITS // 64))
     close = f"{samples_differ} <= {limit} and {100 + percent} * ({members_differ}) <= {100 - percent} * (na + nb)"
-    of = lambda x: classes.select(F.col("id").alias(x), F.col("n").alias(f"n{x}"), F.col("sketch").alias(f"s{x}"))
+
+    def of(x: str) -> DataFrame:
+        return classes.select(F.col("id").alias(x), F.col("n").alias(f"n{x}"), F.col("sketch").alias(f"s{x}"))
 
     def likely(pairs: DataFrame) -> DataFrame:
         return pairs.join(of("b"), "b").join(of("a"), "a").where(sizes).where(close).select("a", "b")
@@ -175,12 +177,14 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         split = (placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("band", "value"))
         open_ = stored(placed.join(split, ["band", "value"]), "open-buckets")
-    # What is left are few pairs, between components that hubs did not join.
-    left, right = (open_.join(classes.select("id", "n", "sketch"), "id").select(
+    # What is left are pairs between components that hubs did not join.  Similar sets share many
+    # bands, and all buckets that they share are open, so a pair is formed in the first one alone.
+    left, right = (open_.join(classes.select("id", "n", "sketch", "bands"), "id").select(
         "band", "value", F.col("id").alias(x), F.col("component").alias(f"c{x}"), F.col("n").alias(f"n{x}"),
-        F.col("sketch").alias(f"s{x}")) for x in "ab")
-    across = (left.join(right, ["band", "value"]).where("ca < cb").where(sizes).where(close)
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        F.col("sketch").alias(f"s{x}"), F.col("bands").alias(f"b{x}")) for x in "ab")
+    first = "array_position(zip_with(ba, bb, (x, y) -> x = y), true) = band + 1"
+    across = (left.join(right, ["band", "value"]).where("ca < cb").where(sizes).where(close).where(first)
+              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
               .join(tested, ["a", "b"], "left_anti"))
     final = components(links.unionAll(_confirmed(stored(across, "near-pairs"), docs, words, percent)))
     return (signed.select("doc_id", "n", "key").join(classes.select("key", "id"), "key", "left").join(final, "id", "left")
