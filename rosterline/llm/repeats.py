@@ -208,8 +208,8 @@ def _sorted_apart(fragments: DataFrame) -> DataFrame:
         def answer(rows):
             keys = np.array([r["key"] for r in rows])
             group = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]]))
-            take = lambda name: np.array([r[name] for r in rows])
-            runs = _runs(repeated_windows([r["data"] for r in rows], take("off").astype(np.int64), take("n"), take("often"), group))
+            off, n, often = (np.array([r[name] for r in rows]) for name in ("off", "n", "often"))
+            runs = _runs(repeated_windows([r["data"] for r in rows], off.astype(np.int64), n, often, group))
             return pa.RecordBatch.from_pydict({
                 "key": pa.array(keys, pa.int64()), "frag": pa.array([r["frag"] for r in rows], pa.int64()),
                 "runs": pa.array(runs, pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())])))})

@@ -53,7 +53,10 @@ def measures(docs: DataFrame, learned: list[str]) -> DataFrame:
 
     text = F.coalesce("text", F.lit(""))
     size = F.greatest(F.length(text), F.lit(1))
-    rate = lambda pattern: F.length(F.regexp_replace(text, pattern, "")) / size
+
+    def rate(pattern: str) -> Column:
+        return F.length(F.regexp_replace(text, pattern, "")) / size
+
     every = [*dict.fromkeys([*INSULTS, *learned])]
     # A join would spread one text over many rows; the lists are short and fixed, so they stay in the expression.
     out = docs.withColumn("w", words_of(text)).withColumn("bad", F.expr(f"filter(w, x -> x in ({', '.join(map(repr, every))}))"))

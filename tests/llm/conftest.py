@@ -8,8 +8,13 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, k
 def made_up_texts() -> list:
     """Made-up texts: copies, near copies, shared passages, and odd ones."""
     rng = random.Random(5)
-    word = lambda: "".join(rng.choice("abcdefghijklmnoprstuvwxyz") for _ in range(rng.randint(2, 8)))
-    prose = lambda n: " ".join(word() for _ in range(n))
+
+    def word():
+        return "".join(rng.choice("abcdefghijklmnoprstuvwxyz") for _ in range(rng.randint(2, 8)))
+
+    def prose(n):
+        return " ".join(word() for _ in range(n))
+
     passage, lines = prose(90), "\n".join(prose(8) for _ in range(5))
     texts = [prose(rng.randint(1, 300)) for _ in range(30)]
     texts += [f"{prose(20)} {passage} {prose(k)}" for k in range(6)] + [f"{prose(5)}\n{lines}\n{prose(6)}" for _ in range(3)]

@@ -71,7 +71,11 @@ def test_cuts_cost_no_more_than_any_other_choice():
     for _ in range(30):
         places = np.cumsum(rng.integers(1, 9, 9))
         penalties = rng.integers(0, 5, 9)
-        cost = lambda cuts: sum(12 - (b - a) for a, b in zip([0, *cuts], cuts)) + sum(penalties[np.searchsorted(places, c)] for c in cuts)
+
+        def cost(cuts):
+            padding = sum(12 - (b - a) for a, b in zip([0, *cuts], cuts))
+            return padding + sum(penalties[np.searchsorted(places, c)] for c in cuts)
+
         options = [[int(p) for k, p in enumerate(places) if k == 8 or mask >> k & 1] for mask in range(256)]
         fit = [c for c in options if all(b - a <= 12 for a, b in zip([0, *c], c))]
         assert cost(packing.choose_cuts(places, penalties, 12)) == min(map(cost, fit))
@@ -100,7 +104,9 @@ def test_trigrams_are_mandatory():
 
 
 def test_benchmark_windows(spark, docs, texts):
-    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+
     passage = words(texts[30])[40:75]
     items = {0: " ".join(passage).upper(), 1: "one", 2: " ".join(words(texts[8])[2:6]), 3: None, 4: "?!", 5: "never seen words in any text at all here my friend ok"}
     benchmark = spark.createDataFrame([*items.items(), *items.items()], "item_id long, text string")
