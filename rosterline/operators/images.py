@@ -9,8 +9,10 @@ everything around it (joins, draws, splits) stays in the JVM.
 
 from __future__ import annotations
 
+import inspect
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,15 +34,30 @@ FLOATS = T.ArrayType(T.FloatType())
 DOUBLES = T.ArrayType(T.DoubleType())
 PREPARED = T.StructType([T.StructField("pixels", FLOATS), T.StructField("error", T.StringType())])
 
-# Pictures per Arrow batch in pixel stages: a 224 x 224 float picture is 600 KB.
-PIXEL_BATCH_ROWS = 64
+# Pictures handed on together: a 224 x 224 float picture is 600 KB.
+SLICE_ROWS = 64
 
 
-def _limit_batches(df: DataFrame) -> None:
-    ship_package(df.sparkSession)
-    current = int(df.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > PIXEL_BATCH_ROWS:
-        df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PIXEL_BATCH_ROWS))
+def picture_udf(returns: T.DataType):
+    """A pandas UDF that works on slices of SLICE_ROWS pictures, whatever the session's Arrow batch size.
+
+    It counts as non-deterministic, so that Spark neither copies it into later
+    filters nor runs it once for each field that is read from its result.
+    """
+    def wrap(work):
+        result = pd.DataFrame if isinstance(returns, T.StructType) else pd.Series
+
+        def run(batches):
+            for batch in batches:
+                columns = batch if isinstance(batch, tuple) else (batch,)
+                for at in range(0, len(columns[0]), SLICE_ROWS):
+                    yield work(*(c.iloc[at:at + SLICE_ROWS] for c in columns))
+
+        one = len(inspect.signature(work).parameters) == 1
+        run.__annotations__ = {"batches": Iterator[pd.Series] if one else Iterator[tuple[pd.Series, ...]],
+                               "return": Iterator[result]}
+        return pandas_udf(run, returns).asNondeterministic()
+    return wrap
 
 
 def _image(height, width, channels, data) -> np.ndarray:
@@ -59,14 +76,14 @@ def _decode_one(status, content):
     return h, w, c, data, None
 
 
-@pandas_udf(DECODED)
+@picture_udf(DECODED)
 def decode_udf(status: pd.Series, content: pd.Series) -> pd.DataFrame:
     rows = [_decode_one(s, c) for s, c in zip(status, content)]
     return pd.DataFrame(rows, columns=["height", "width", "channels", "data", "error"]).astype(
         {"height": "Int32", "width": "Int32", "channels": "Int32"})
 
 
-@pandas_udf(RGB)
+@picture_udf(RGB)
 def rgb_udf(height: pd.Series, width: pd.Series, channels: pd.Series, data: pd.Series) -> pd.DataFrame:
     out = []
     for h, w, c, d in zip(height, width, channels, data):
@@ -75,7 +92,7 @@ def rgb_udf(height: pd.Series, width: pd.Series, channels: pd.Series, data: pd.S
 
 
 def _resize_udf(out_h: int, out_w: int):
-    @pandas_udf(RGB)
+    @picture_udf(RGB)
     def resize(height: pd.Series, width: pd.Series, data: pd.Series) -> pd.DataFrame:
         out = []
         for h, w, d in zip(height, width, data):
@@ -85,13 +102,13 @@ def _resize_udf(out_h: int, out_w: int):
     return resize
 
 
-@pandas_udf(FLOATS)
+@picture_udf(FLOATS)
 def unit_udf(data: pd.Series) -> pd.Series:
     return pd.Series([(np.frombuffer(d, dtype=np.uint8).astype(np.float32) / np.float32(127.5) - np.float32(1.0))
                       for d in data])
 
 
-@pandas_udf(FLOATS)
+@picture_udf(FLOATS)
 def mean_bgr_udf(data: pd.Series) -> pd.Series:
     means = np.array(PX.BGR_MEANS, dtype=np.float64)
     out = []
@@ -101,7 +118,7 @@ def mean_bgr_udf(data: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-@pandas_udf(DOUBLES)
+@picture_udf(DOUBLES)
 def channel_means_udf(data: pd.Series) -> pd.Series:
     return pd.Series([np.frombuffer(d, dtype=np.uint8).reshape(-1, 3).mean(axis=0) for d in data])
 
@@ -109,7 +126,7 @@ def channel_means_udf(data: pd.Series) -> pd.Series:
 def _prepare_udf(out_h: int, out_w: int, mode: str):
     means = np.array(PX.BGR_MEANS, dtype=np.float64)
 
-    @pandas_udf(PREPARED)
+    @picture_udf(PREPARED)
     def prepare(status: pd.Series, content: pd.Series) -> pd.DataFrame:
         pix, err = [], []
         for s, c in zip(status, content):
@@ -142,7 +159,7 @@ def _pool(rgb: np.ndarray, size: int, grid: int, mode: str) -> np.ndarray:
 
 
 def _pooled_udf(size: int, grid: int, mode: str):
-    @pandas_udf(DOUBLES)
+    @picture_udf(DOUBLES)
     def pooled(height: pd.Series, width: pd.Series, data: pd.Series) -> pd.Series:
         return pd.Series([_pool(_image(h, w, 3, d), size, grid, mode) for h, w, d in zip(height, width, data)])
     return pooled
@@ -153,7 +170,7 @@ FEATURES = T.StructType([T.StructField("features", DOUBLES), T.StructField("erro
 
 def _fused_features_udf(size: int, grid: int, mode: str):
     """Decode, make RGB, resize to ``size`` and average-pool to a grid in one pass per picture."""
-    @pandas_udf(FEATURES)
+    @picture_udf(FEATURES)
     def features(status: pd.Series, content: pd.Series) -> pd.DataFrame:
         feats, errs = [], []
         for s, c in zip(status, content):
@@ -169,7 +186,7 @@ def _fused_features_udf(size: int, grid: int, mode: str):
 
 
 def _augment_udf(kind: str):
-    @pandas_udf(T.BinaryType())
+    @picture_udf(T.BinaryType())
     def augment(height: pd.Series, width: pd.Series, data: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
         for h, w, d, x, y in zip(height, width, data, a, b):
@@ -200,14 +217,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 def decode_images(df: DataFrame, status: str = "http_status", content: str = "content") -> DataFrame:
     """Add height, width, channels, data (8-bit samples) and error to each picture row."""
-    _limit_batches(df)
+    ship_package(df.sparkSession)
     return spread(df).withColumn("_d", decode_udf(F.col(status), F.col(content))).select(
         *[c for c in df.columns if c != content], "_d.height", "_d.width", "_d.channels", "_d.data", "_d.error")
 
 
 def rgb_images(decoded: DataFrame) -> DataFrame:
     """Decoded rows (error null) with data converted to three channels."""
-    _limit_batches(decoded)
+    ship_package(decoded.sparkSession)
     ok = decoded.filter(F.col("error").isNull())
     keep = [c for c in ok.columns if c not in ("height", "width", "channels", "data", "error")]
     return ok.withColumn("_r", rgb_udf("height", "width", "channels", "data")).select(
@@ -215,7 +232,7 @@ def rgb_images(decoded: DataFrame) -> DataFrame:
 
 
 def resize_images(rgb: DataFrame, height: int = 224, width: int = 224) -> DataFrame:
-    _limit_batches(rgb)
+    ship_package(rgb.sparkSession)
     keep = [c for c in rgb.columns if c not in ("height", "width", "data")]
     return rgb.withColumn("_r", _resize_udf(height, width)("height", "width", "data")).select(
         *keep, "_r.height", "_r.width", "_r.data")
@@ -236,7 +253,7 @@ def channel_means(data: Column) -> Column:
     return channel_means_udf(data)
 
 
-@pandas_udf(T.DoubleType())
+@picture_udf(T.DoubleType())
 def rgb_score_udf(data: pd.Series) -> pd.Series:
     # One division of whole numbers, so that a mean of exactly one half stays one half.
     return pd.Series([None if d is None else int(np.frombuffer(d, np.uint8).sum(dtype=np.int64)) / (255 * len(d))
@@ -251,7 +268,7 @@ def rgb_score(data: Column) -> Column:
 def prepare_images(df: DataFrame, height: int = 224, width: int = 224, mode: str = "unit",
                    status: str = "http_status", content: str = "content") -> DataFrame:
     """Decode, make RGB, resize and scale in one pass: adds ``pixels`` and ``error``."""
-    _limit_batches(df)
+    ship_package(df.sparkSession)
     return spread(df).withColumn("_p", _prepare_udf(height, width, mode)(F.col(status), F.col(content))).select(
         *[c for c in df.columns if c != content], "_p.pixels", "_p.error")
 
@@ -259,14 +276,14 @@ def prepare_images(df: DataFrame, height: int = 224, width: int = 224, mode: str
 def pooled_features(rgb: DataFrame, size: int = 224, grid: int = 16, mode: str = "unit") -> DataFrame:
     """Add ``features`` to rows of RGB pictures (such as augmented copies): resized to ``size`` and
     average-pooled to a grid, as :func:`picture_features` does for landed pictures."""
-    _limit_batches(rgb)
+    ship_package(rgb.sparkSession)
     return rgb.withColumn("features", _pooled_udf(size, grid, mode)("height", "width", "data"))
 
 
 def picture_features(df: DataFrame, size: int = 224, grid: int = 16, mode: str = "unit",
                      status: str = "http_status", content: str = "content") -> DataFrame:
     """Add ``features`` (pooled picture, null when it cannot be decoded) and ``error`` in one pass."""
-    _limit_batches(df)
+    ship_package(df.sparkSession)
     return spread(df).withColumn("_f", _fused_features_udf(size, grid, mode)(F.col(status), F.col(content))).select(
         *[c for c in df.columns if c != content], "_f.features", "_f.error")
 
