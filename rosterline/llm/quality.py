@@ -1,137 +1,219 @@
-"""Keep texts that read like trusted ones, by the perplexity of a Kneser-Ney model.
-
-The model predicts each character from the two before it: interpolated
-modified Kneser-Ney over trigrams of 128 symbols, counted over all trusted
-texts.  Tasks count their own texts, and the counts are summed in shards by
-trigram.  The alphabet bounds the finished table at 2,097,152 probabilities
-(8 MB), so every task gets it whole.  A document is rejected when its
-perplexity lies above a high quantile of the trusted texts of its language.
+"""Grade texts by how well a language model trained on trusted texts predicts them.
+
+The model predicts each character from the four before it: interpolated
+modified Kneser-Ney over sequences of five characters, counted over all trusted
+texts.  Tasks count their own texts, and the counts are summed and discounted
+in shards.  The alphabet bounds the three lowest orders at 2,097,152
+probabilities (8 MB); the two highest grow with the trusted texts.
+
+Documents meet the two highest orders in shards.  All that is needed to predict
+a character depends on the two before it, so a shard holds some of those pairs
+and has a bounded size.  Each shard is sent to the documents, which stay where
+they are, and the parts of each document's sum are added up.  A document is
+rejected when its perplexity lies above a high quantile of trusted texts of its
+language that the model has not seen.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterline.llm.frames import broadcast_if_small, documents, stored
 from rosterline.llm.tokens import slices
 from rosterline.session import ship_package
 
-SYMBOLS = 128
-#: Of the trusted texts of a language, the share whose perplexity a document may have at most.
-QUANTILE = 0.999
-#: Languages with fewer trusted texts use the quantile of all.
+ORDER, DENSE = 5, 3
+BITS = 7
+SYMBOLS = 1 << BITS
+PAIRS = SYMBOLS ** 2
+#: Sequences per shard (about 20 bytes each); one pair more can add at most 128 to the power of 3.
+SHARD = 4_000_000
+#: Of the unseen trusted texts of a language, the share whose perplexity a document may have at most.
+QUANTILE = 0.995
+#: What is added to that perplexity, as a share of it, since the highest of few texts is no firm bound.
+MARGIN = 0.1
+#: One in so many trusted texts is kept from the model and sets the threshold.
+HELD_OUT = 5
+#: Languages with fewer such texts use the quantile of all.
 LEAST_TEXTS = 200
 
 
 def symbols(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as symbols, each after two line breaks, and the end of each.
+    """All texts as symbols, each after four line breaks, and the end of each.
 
     ASCII characters stand for themselves; other UTF-8 bytes share the 32
     places of the control characters.
     """
-    data = [b"\n\n" + (t or "").encode("utf-8", "replace") for t in texts]
+    data = [b"\n" * (ORDER - 1) + (t or "").encode("utf-8", "replace") for t in texts]
     flat = np.frombuffer(b"".join(data), np.uint8)
-    return np.where(flat < SYMBOLS, flat, flat & 31).astype(np.int32), np.cumsum([len(d) for d in data])
-
-
-def trigrams(flat: np.ndarray) -> np.ndarray:
-    return (flat[:-2] * SYMBOLS + flat[1:-1]) * SYMBOLS + flat[2:]
+    return np.where(flat < SYMBOLS, flat, flat & 31), np.cumsum([len(d) for d in data])
 
 
-def inside(ends: np.ndarray, size: int) -> np.ndarray:
-    """Which trigrams lie within one text: all but the two that reach over each end."""
-    keep = np.ones(size, bool)
-    for back in (1, 2):
-        at = ends[:-1] - back
-        keep[at[at < size]] = False
-    return keep
+def sequences(flat: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence that ends at each character of the texts, as one number, and the text that holds it."""
+    grams = np.zeros(len(flat) - ORDER + 1, np.int64)
+    for k in range(ORDER):
+        grams = grams << BITS | flat[k:len(flat) - ORDER + 1 + k]
+    size = np.diff(ends, prepend=0) - ORDER + 1
+    text = np.repeat(np.arange(len(ends)), size)
+    return grams[np.arange(len(text)) + text * (ORDER - 1)], text
 
 
-def trigram_counts(docs: DataFrame) -> DataFrame:
+def count_sequences(docs: DataFrame) -> DataFrame:
     """(gram, n) over all texts of ``docs``."""
     ship_package(docs.sparkSession)
 
     def count(batches):
         import pyarrow as pa
 
-        total = np.zeros(SYMBOLS ** 3, np.int64)
         for batch in batches:
             for some in slices(batch):
-                flat, ends = symbols(some.column(0).to_pylist())
-                grams = trigrams(flat)
-                total += np.bincount(grams[inside(ends, len(grams))], minlength=len(total))
-        seen = np.flatnonzero(total)
-        for at in range(0, len(seen), 100_000):
-            part = seen[at:at + 100_000]
-            yield pa.RecordBatch.from_pydict({"gram": pa.array(part, pa.int32()), "n": pa.array(total[part], pa.int64())})
+                codes, seen = pd.factorize(sequences(*symbols(some.column(0).to_pylist()))[0])
+                yield pa.RecordBatch.from_pydict({"gram": pa.array(seen, pa.int64()), "n": pa.array(np.bincount(codes, minlength=len(seen)), pa.int64())})
 
-    return docs.select("text").mapInArrow(count, "gram int, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _discounted(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney along the last axis: discounted counts plus their mass times ``lower``."""
-    n1, n2, n3, n4 = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    off = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, .1, .1, .1], [0, 1, 2, 3])
-    cut = off[np.minimum(counts, 3)]
-    total = counts.sum(-1, keepdims=True)
-    spread = np.where(total > 0, cut.sum(-1, keepdims=True) / np.maximum(total, 1), 1)
-    return (counts - cut) / np.maximum(total, 1) + spread * lower
-
-
-def kneser_ney(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Log-probability of every trigram's last symbol given the two before it."""
-    three = np.zeros(SYMBOLS ** 3, np.int64)
-    three[grams] = n
-    three = three.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    two = (three > 0).sum(0)  # lower orders count in how many contexts a sequence occurs
-    one = (two > 0).sum(0)
-    p1 = _discounted(one, np.full(SYMBOLS, 1 / SYMBOLS))
-    return np.log(_discounted(three, _discounted(two, p1))).astype(np.float32).ravel()
-
+def shorter(counts: DataFrame, order: int) -> DataFrame:
+    """Sequences of ``order`` characters, counted by the different characters before them."""
+    return counts.groupBy(F.col("gram").bitwiseAND((1 << BITS * order) - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
 
-def train(trusted: DataFrame) -> np.ndarray:
-    """The table of log-probabilities learned from all texts of ``trusted``."""
-    counts = trigram_counts(trusted).toPandas()
-    return kneser_ney(counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.int64))
 
+def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
+    """What is taken off counts of 0, 1, 2 and more, from how many sequences occur 1 to 4 times."""
+    n1, n2, n3, n4 = (max(int(n or 0), 1) for n in (n1, n2, n3, n4))
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, .1, .1, .1], [0, 1, 2, 3])
 
-def perplexities(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """doc_id, lang and perplexity per character; null for null and empty texts."""
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    def measure(batches):
-        import pyarrow as pa
+def discounted(counts: DataFrame) -> DataFrame:
+    """gram, share (its discounted probability) and spread (what its context leaves to the shorter sequences)."""
+    off = discounts(*counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()).tolist()
+    cut: Column = F.when(F.col("n") == 1, off[1]).when(F.col("n") == 2, off[2]).otherwise(off[3])
+    context = Window.partitionBy(F.shiftright("gram", BITS))  # at most 128 rows
+    return counts.select("gram", ((F.col("n") - cut) / F.sum("n").over(context)).cast("float").alias("share"),
+                         (F.sum(cut).over(context) / F.sum("n").over(context)).cast("float").alias("spread"))
 
-        for batch in batches:
-            for some in slices(batch):
-                flat, ends = symbols(some.column(2).to_pylist())
-                grams = trigrams(flat)
-                logs = np.where(inside(ends, len(grams)), shared.value[grams], 0).astype(np.float64)
-                sums = np.diff(np.concatenate([[0], np.cumsum(np.append(logs, [0, 0]))[ends - 1]]))
-                size = np.diff(np.concatenate([[0], ends])) - 2
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": some.column(0), "lang": some.column(1),
-                    "perplexity": pa.array(np.exp(-sums / np.maximum(size, 1)), pa.float64(), mask=size == 0)})
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
-            .mapInArrow(measure, "doc_id bigint, lang string, perplexity double"))
+def dense_probabilities(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Probability of the last symbol of every sequence of three, given the two before it."""
+    three = np.zeros(SYMBOLS ** DENSE, np.int64)
+    three[grams] = n
+    three = three.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
+    two = (three > 0).sum(0)  # lower orders count in how many contexts a sequence occurs
+    below = np.full(SYMBOLS, 1 / SYMBOLS)
+    for counts in ((two > 0).sum(0), two, three):
+        cut = discounts(*[(counts == k).sum() for k in (1, 2, 3, 4)])[np.minimum(counts, 3)]
+        total = counts.sum(-1, keepdims=True)
+        below = (counts - cut) / np.maximum(total, 1) + np.where(total > 0, cut.sum(-1, keepdims=True) / np.maximum(total, 1), 1) * below
+    return below.astype(np.float32).ravel()
+
+
+def train(trusted: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """The probabilities of the low orders, and a table (size, pair, gram, share, spread) of the high ones."""
+    five = stored(count_sequences(trusted), "sequences-of-five")
+    four = stored(shorter(five, 4), "sequences-of-four")
+    three = shorter(four, DENSE).toPandas()  # bounded by the alphabet
+    high = reduce(DataFrame.unionAll, [discounted(c).withColumn("size", F.lit(k)) for k, c in ((5, five), (4, four))])
+    pair = F.shiftright("gram", BITS).bitwiseAND(PAIRS - 1).cast("int")
+    return (dense_probabilities(three["gram"].to_numpy(), three["n"].to_numpy()),
+            stored(high.select("size", pair.alias("pair"), "gram", "share", "spread"), "language-model"))
+
+
+class Lookup:
+    """Values by key; ``default`` for any other."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.values = np.append(values[order], np.float32(default))
+        self.default = np.float32(default)
+
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, wanted)
+        return np.where(self.keys[at] == wanted, self.values[at], self.default)
+
+
+def open_shard(rows: pd.DataFrame) -> list[tuple[int, Lookup, Lookup]]:
+    """For sequences of four and of five: their shares, and the spread of each context."""
+    out = []
+    for size in range(DENSE + 1, ORDER + 1):
+        own = rows[rows["size"] == size]
+        grams = own["gram"].to_numpy(np.int64)
+        contexts, first = np.unique(grams >> BITS, return_index=True)
+        out.append((size, Lookup(grams, own["share"].to_numpy(np.float32), 0), Lookup(contexts, own["spread"].to_numpy(np.float32)[first], 1)))
+    return out
+
+
+def shard_bounds(model: DataFrame) -> list[tuple[int, int]]:
+    """Ranges of pairs, the end exclusive, that cover all pairs and hold about SHARD sequences each."""
+    sizes = np.zeros(PAIRS, np.int64)
+    for r in model.groupBy("pair").count().collect():  # at most 16,384 rows
+        sizes[r["pair"]] = r["count"]
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // SHARD)) + 1).tolist(), PAIRS]
+    return list(zip(cuts, cuts[1:]))
+
+
+def perplexities(docs: DataFrame, low: np.ndarray, model: DataFrame) -> DataFrame:
+    """doc_id, lang and perplexity per character, for every row; null for null and empty texts."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
+
+    def part(first: int, end: int) -> DataFrame:
+        """Each row's sum over the characters whose two predecessors lie in one shard."""
+        rows = model.where(F.col("pair").between(first, end - 1)).select("size", "gram", "share", "spread").toPandas()
+        shared = spark.sparkContext.broadcast((low, open_shard(rows)))
+
+        def measure(batches):
+            import pyarrow as pa
+
+            dense, high = shared.value
+            for batch in batches:
+                for some in slices(batch):
+                    texts = some.column(2).to_pylist()
+                    grams, text = sequences(*symbols(texts))
+                    size = np.bincount(text, minlength=len(texts))
+                    pair = grams >> BITS & PAIRS - 1
+                    own = (pair >= first) & (pair < end)
+                    codes, seen = pd.factorize(grams[own])
+                    p = dense[seen & (1 << BITS * DENSE) - 1]
+                    for order, shares, spreads in high:
+                        gram = seen & (1 << BITS * order) - 1
+                        p = shares[gram] + spreads[gram >> BITS] * p
+                    logs = np.bincount(text[own], np.log(p)[codes], len(texts))
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": some.column(0), "lang": some.column(1), "mark": some.column(3),
+                        "size": pa.array(size, pa.int64()), "logs": pa.array(logs, pa.float64())})
+
+        return docs.withColumn("mark", F.xxhash64("text")).mapInArrow(measure, "doc_id bigint, lang string, mark bigint, size bigint, logs double")
+
+    parts = [stored(part(*bounds), "perplexity-parts") for bounds in shard_bounds(model)]
+    # Repeated rows have equal sums, so they are added up together and then counted out again.
+    sums = (reduce(DataFrame.unionAll, parts).groupBy("doc_id", "lang", "mark", "size")
+            .agg(F.sum("logs").alias("logs"), (F.count(F.lit(1)) / len(parts)).cast("int").alias("rows")))
+    return sums.select("doc_id", "lang", F.when(F.col("size") > 0, F.exp(-F.col("logs") / F.col("rows") / F.col("size"))).alias("perplexity"),
+                       F.explode(F.sequence(F.lit(1), "rows")).alias("copy")).drop("copy")
 
 
 def grade(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """doc_id, lang, perplexity, threshold of the language, and kept.
 
-    ``trusted_ids`` holds the doc_id of trusted texts; all of them train the
-    model.  Null and empty texts say nothing and are rejected.  Without any
-    trusted text nothing else is rejected.
+    ``trusted_ids`` holds the doc_id of trusted texts; four fifths train the
+    model and the others set the thresholds.  Null and empty texts say nothing
+    and are rejected.  Without any trusted text nothing else is rejected.
     """
-    ids = broadcast_if_small(trusted_ids.select("doc_id").distinct(), 2_000_000)
-    scored = stored(perplexities(docs, train(docs.join(ids, "doc_id", "left_semi"))), "perplexities")
-    known = scored.join(ids, "doc_id", "left_semi").where("perplexity is not null")
-    at = F.percentile_approx("perplexity", quantile, 10_000)
+    held = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    ids = trusted_ids.select(F.col("doc_id").cast("long")).distinct()
+    seen, unseen = (broadcast_if_small(ids.where(c), 2_000_000) for c in (~held, held))
+    scored = stored(perplexities(docs, *train(docs.join(seen, "doc_id", "left_semi"))), "perplexities")
+    known = scored.join(unseen, "doc_id", "left_semi").where("perplexity is not null")
+    at = F.percentile_approx("perplexity", quantile, 10_000) * (1 + MARGIN)
     by_lang = known.groupBy("lang").agg(at.alias("own"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TEXTS)
     overall = known.agg(F.coalesce(at, F.lit(float("inf")))).first()[0]
     by_lang = broadcast_if_small(by_lang.select(F.col("lang").alias("of_lang"), "own"), 100_000)

@@ -132,9 +132,31 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert set(range(300, 304)) <= rejected and len(rejected) <= 8
 
 
-def test_kneser_ney_is_a_distribution():
-    table = quality.kneser_ney(np.array([5, 900, 16384 * 3 + 7]), np.array([4, 1, 2]))
-    assert np.allclose(np.exp(table.astype(float)).reshape(-1, quality.SYMBOLS).sum(1), 1, atol=1e-4)
+def test_language_model_is_a_distribution(docs):
+    dense, model = quality.train(docs)
+    rows = model.toPandas()
+    assert np.allclose(dense.reshape(-1, quality.SYMBOLS).sum(1), 1, atol=1e-4)
+    for context in (*rows["gram"][rows["size"] == 5].to_numpy()[:20] >> quality.BITS, 12345):
+        grams = (int(context) << quality.BITS) + np.arange(quality.SYMBOLS)
+        p = dense[grams & (1 << 21) - 1]
+        for size, shares, spreads in quality.open_shard(rows):
+            gram = grams & (1 << quality.BITS * size) - 1
+            p = shares[gram] + spreads[gram >> quality.BITS] * p
+        assert abs(p.sum() - 1) < 1e-3 and (p > 0).all()
+
+
+def test_shards_of_the_language_model_add_up(docs, nothing, monkeypatch):
+    model, twice = quality.train(docs), docs.unionAll(docs)
+
+    def measured():
+        return sorted((r.doc_id, round(r.perplexity or 0, 6)) for r in quality.perplexities(twice, *model).collect())
+
+    whole = measured()
+    monkeypatch.setattr(quality, "SHARD", 12_000)
+    assert 1 < len(quality.shard_bounds(model[1])) < 10
+    assert measured() == whole and len(whole) == twice.count()
+    assert quality.grade(nothing, nothing.select("doc_id")).count() == 0
+    assert quality.grade(docs, nothing.select("doc_id")).where("not kept").count() == 3  # the null and the empty texts
 
 
 def test_toxicity_on_held_out_texts(spark):
