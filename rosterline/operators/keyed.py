@@ -84,6 +84,11 @@ def resolve_changes(changes: DataFrame) -> DataFrame:
         aggs.append(F.max_by(F.col(c), written_at).alias(c))
         aggs.append(F.max(written_at).alias(f"_at_{c}"))
     state = changes.groupBy("id").agg(*aggs)
+    return live_rows(state)
+
+
+def live_rows(state: DataFrame) -> DataFrame:
+    """The 12 table columns of every live key, from per-key states."""
     live = F.col("_last_write").isNotNull() & (
         F.col("_last_delete").isNull() | (F.col("_last_write") > F.col("_last_delete")))
     out = [F.col("id")]
@@ -93,6 +98,23 @@ def resolve_changes(changes: DataFrame) -> DataFrame:
     return state.filter(live).select(*out).select(*TABLE_COLUMNS)
 
 
+def change_states(changes: DataFrame) -> DataFrame:
+    """Each change as the state that it alone leaves, so that changes and earlier states fold together."""
+    written = {c: F.when(F.col(f"w_{c}") & ~F.col("is_delete"), F.col("ord")) for c in NON_KEY_COLUMNS}
+    return changes.select(
+        "id", F.when(F.col("is_delete"), F.col("ord")).alias("_last_delete"),
+        F.when(~F.col("is_delete"), F.col("ord")).alias("_last_write"),
+        *NON_KEY_COLUMNS, *[at.alias(f"_at_{c}") for c, at in written.items()])
+
+
+def fold_states(states: DataFrame) -> DataFrame:
+    """One state per key; folding in parts, in any order or repeatedly gives the same result."""
+    return states.groupBy("id").agg(
+        F.max("_last_delete").alias("_last_delete"), F.max("_last_write").alias("_last_write"),
+        *[F.max_by(c, f"_at_{c}").alias(c) for c in NON_KEY_COLUMNS],
+        *[F.max(f"_at_{c}").alias(f"_at_{c}") for c in NON_KEY_COLUMNS])
+
+
 def column_writes(writes: DataFrame, key: Column, ord_: Column, values: dict[str, Column]) -> DataFrame:
     """Changes that write only the named columns of each key, leaving the others as they are."""
     return writes.select(*_change(key, ord_, F.lit(False), values, list(values)))

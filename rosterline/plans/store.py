@@ -8,6 +8,8 @@ latest write winning and a write after a delete reviving the key.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from rosterline.operators import web as W
 from rosterline.operators.messages import NON_KEY_COLUMNS, TABLE_COLUMNS, kept_messages, STORED_FIELDS
 from rosterline.session import checkpoint_root, fresh_location
 from rosterline.sources.tables import read_table
+from rosterline.streaming.compaction import compact, read_compacted, start_snapshots
 
 _UUID_RE = "'^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$'"
 
@@ -154,6 +157,14 @@ LAST_WRITE_WINS_SQL = _WEB_SQL + _KEPT_SQL + _resolve_sql(f"{_MSGS} UNION ALL {_
 PROFILE_STORE_REFRESH_SQL = _WEB_SQL + _KEPT_SQL + _resolve_sql(
     f"{_BASE} UNION ALL {_MSGS} UNION ALL {_CREATES} UNION ALL {_UPDATES} UNION ALL {_DELETES}")
 
+TABLE_COMPACTION_SQL = f"""
+WITH refreshed AS ({PROFILE_STORE_REFRESH_SQL}),
+later AS ({_WEB_SQL}{_KEPT_SQL}, changes AS ({_MSGS} UNION ALL {_CREATES} UNION ALL {_UPDATES} UNION ALL {_DELETES})
+    SELECT id, count(DISTINCT (ts, src, major, minor)) AS replayed
+    FROM changes WHERE ts >= TIMESTAMPTZ '2026-06-08 00:00:00+00' GROUP BY id)
+SELECT refreshed.*, coalesce(replayed, 0) AS replayed FROM refreshed LEFT JOIN later USING (id)
+"""
+
 STREAM_UPSERT_SINK_SQL = "WITH _x AS (SELECT 1)" + _KEPT_SQL + _resolve_sql(_MSGS)
 
 PROFILE_STREAM_INGEST_SQL = "WITH _x AS (SELECT 1)" + _KEPT_SQL + _resolve_sql(f"{_BASE} UNION ALL {_MSGS}")
@@ -284,6 +295,20 @@ def profile_store_refresh(spark: SparkSession, root: str, output: str | None = N
     return spark.read.parquet(f"{location}/table")
 
 
+def table_compaction(spark: SparkSession, root: str, day: str = "2026-06-07", location: str | None = None) -> DataFrame:
+    """Log a micro-batch of changes per UTC day, fold those up to ``day`` into a snapshot, and read the table.
+
+    Returns the refreshed table and, per key, how many changes of later days the read had to replay.
+    """
+    base = location or fresh_location(spark, "table_compaction")
+    changes = _message_changes(spark, root).unionByName(K.request_changes(_writes(spark, root)))
+    (changes.withColumn("batch_id", F.unix_date(F.col("ord.ts").cast("date")))
+     .write.partitionBy("batch_id").parquet(f"{base}/log"))
+    start_snapshots(_store(spark, root), base)
+    compact(spark, base, f"{base}/log", (date.fromisoformat(day) - date(1970, 1, 1)).days)
+    return read_compacted(spark, base, f"{base}/log")
+
+
 def web_write_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every logged web write classified as applied or ignored, with form-field anomalies counted."""
     posts = W.distinct_requests(_requests(spark, root).filter(F.col("method") == "POST"))

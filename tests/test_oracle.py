@@ -24,6 +24,7 @@ CASES = [
     (store.row_delete, store.ROW_DELETE_SQL),
     (store.last_write_wins, store.LAST_WRITE_WINS_SQL),
     (store.profile_store_refresh, store.PROFILE_STORE_REFRESH_SQL),
+    (store.table_compaction, store.TABLE_COMPACTION_SQL),
     (store.web_write_audit, store.WEB_WRITE_AUDIT_SQL),
     (store.point_lookup, store.POINT_LOOKUP_SQL),
     (store.web_lookup_answers, store.WEB_LOOKUP_ANSWERS_SQL),

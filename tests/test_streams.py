@@ -117,3 +117,29 @@ def test_replayed_micro_batch_changes_nothing(spark, sf001):
     assert states[0].exceptAll(states[1]).count() == 0 and states[1].exceptAll(states[0]).count() == 0
     quarantined = spark.read.parquet(f"{base}/quarantine").count()
     assert quarantined == topic_plan.reject_quarantine_report(spark, sf001).count()
+
+
+def test_compaction_leaves_the_table_as_it_was(spark, sf001):
+    from rosterline.plans import store
+    from rosterline.session import fresh_location
+    from rosterline.streaming.compaction import compact, read_compacted
+
+    base = fresh_location(spark, "compaction_test")
+    log = f"{base}/log"
+    expected = store.profile_store_refresh(spark, sf001)
+
+    def same():
+        rows = read_compacted(spark, base, log).drop("replayed")
+        return rows.exceptAll(expected).count() == 0 and rows.count() == expected.count()
+
+    store.table_compaction(spark, sf001, "2026-06-03", base)
+    assert same()
+    early = spark.read.parquet(log).where("batch_id = 20606").limit(50).drop("batch_id")  # 2026-06-02, already folded
+    assert early.count() == 50
+    early.write.parquet(f"{log}/batch_id=30000")  # the same changes again, in a much later batch
+    assert same()
+    compact(spark, base, log, 20612)
+    compact(spark, base, log, 20612)
+    assert same()
+    compact(spark, base, log, 30000)
+    assert same() and read_compacted(spark, base, log).where("replayed > 0").count() == 0
