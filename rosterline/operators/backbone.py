@@ -15,7 +15,6 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -36,6 +35,36 @@ def projection_backbone(grid: int = 7, channels: int = 1280, size: int = 224, se
     return make
 
 
+def block_backbone(grid: int = 7, channels: int = 1280, size: int = 224) -> Callable:
+    """A stand-in whose channels each look at one colour of one block of the picture.
+
+    Channel c is grid * grid times the mean of colour c mod 3 at block c // 3,
+    counted on from the first block when they run out, and 0 elsewhere.
+    """
+    def make():
+        channel = np.arange(channels)
+        block, colour, cell = channel // 3 % grid ** 2, channel % 3, size // grid
+
+        def predict(batch: np.ndarray) -> np.ndarray:
+            means = batch.reshape(-1, grid, cell, grid, cell, 3).mean(axis=(2, 4)).reshape(-1, grid ** 2, 3)
+            maps = np.zeros((len(means), grid ** 2, channels), np.float32)
+            maps[:, block, channel] = grid ** 2 * means[:, block, colour]
+            return maps.reshape(len(batch), -1)
+        return predict
+    return make
+
+
+def pooled(make_model: Callable, channels: int) -> Callable:
+    """A backbone followed by the mean of each channel over all positions, so that maps never leave the worker."""
+    def make():
+        model = make_model()
+
+        def predict(batch: np.ndarray) -> np.ndarray:
+            return model(batch).reshape(len(batch), -1, channels).mean(axis=1)
+        return predict
+    return make
+
+
 def onnx_backbone(path: str, size: int = 224) -> Callable:
     """A backbone read from an ONNX file taking NHWC float input."""
     def make():
@@ -55,12 +84,3 @@ def backbone_column(pixels: Column, make_model: Callable, size: int = 224, batch
     udf = predict_batch_udf(make_model, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size,
                             input_tensor_shapes=[[size * size * 3]])
     return udf(pixels)
-
-
-def global_average(features: Column, positions: int, channels: int) -> Column:
-    """Mean of each channel over all positions of a flattened position-major feature map."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(channels - 1)),
-        lambda c: F.aggregate(F.sequence(F.lit(0), F.lit(positions - 1)), F.lit(0.0),
-                              lambda acc, p: acc + F.element_at(features, p * channels + c + 1).cast("double"))
-        / F.lit(float(positions)))

@@ -117,8 +117,19 @@ def backbone_features(spark: SparkSession, root: str, model_path: str | None = N
                        F.lit(channels).alias("channels"), "features")
 
 
-def pooled_backbone_features(spark: SparkSession, root: str, grid: int = 7, channels: int = 1280) -> DataFrame:
-    """Backbone feature maps averaged over positions: one value per channel."""
+def pooled_backbone_features(spark: SparkSession, root: str, model_path: str | None = None,
+                             channels: int = 1280) -> DataFrame:
+    """One value per backbone channel for every landed picture, or the reason why it has none.
+
+    With ``model_path`` an ONNX network is used, otherwise a stand-in that
+    gives the mean colours of 7 x 7 blocks.
+    """
     from rosterline.operators import backbone as B
-    maps = backbone_features(spark, root, None, grid, channels)
-    return maps.select("url", B.global_average(F.col("features"), grid * grid, channels).alias("means"))
+    from rosterline.session import ship_package
+    ship_package(spark)
+    make = B.onnx_backbone(model_path) if model_path else B.block_backbone(channels=channels)
+    # The network needs a picture in every row, so those that cannot be decoded pass as blank ones.
+    blank = F.array_repeat(F.lit(0).cast("float"), 224 * 224 * 3)
+    features = B.backbone_column(F.coalesce("pixels", blank), B.pooled(make, channels))
+    return image_prepare(spark, root).select("url", features.alias("features"), "error").select(
+        "url", F.when(F.col("error").isNull(), F.col("features")).alias("features"), "error")
