@@ -1,9 +1,14 @@
-"""Remove passages of lines that occur earlier in the corpus.
+"""Remove passages that occur earlier in the corpus.
 
-Every three consecutive lines form a window.  A window that occurs more than
-once stays only where it comes first (smallest doc_id, then position).  Later
-occurrences cover their three lines; overlapping covers merge into runs, and
-the runs are cut out of the text.
+A passage is three consecutive lines, or a run of whole sentences: three or
+more of at least 20 words together, or any number of at least 50 words.  The
+second kind finds text that was laid out in other lines, or in a single one;
+its word limits keep runs of tiny sentences from matching by chance.
+
+A passage that occurs more than once stays only where it comes first (smallest
+doc_id, then position).  Later occurrences are cut out; those that overlap
+merge into runs.  The shortest passages from each sentence on and up to each
+sentence are compared, which together cover every longer one.
 """
 
 from __future__ import annotations
@@ -13,64 +18,121 @@ from pyspark.sql import functions as F
 
 from rosterline.llm.frames import documents
 
-WINDOW = 3
+#: Sentences and words of a passage, and the words with which fewer sentences are one too.
+SENTENCES, WORDS, MANY_WORDS = 3, 20, 50
 
-#: Lines removed per document, in SQL over a view of the documents.
-REPEATED_LINES_SQL = """
+#: Lines cut per document, in SQL over a view of the documents.
+REPEATED_LINES_SQL = f"""
 WITH d AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS l FROM documents),
-w AS (SELECT doc_id, l, unnest(range(1, len(l) - 1)) AS i FROM d WHERE len(l) >= 3),
-k AS (SELECT doc_id, i, l[i] AS a, l[i + 1] AS b, l[i + 2] AS c FROM w WHERE trim(concat(l[i], l[i + 1], l[i + 2]), ' ' || chr(9) || chr(13)) <> ''),
-r AS (SELECT doc_id, i, row_number() OVER (PARTITION BY a, b, c ORDER BY doc_id, i) AS n FROM k),
-p AS (SELECT DISTINCT doc_id, unnest([i, i + 1, i + 2]) AS i FROM r WHERE n > 1)
+s AS (SELECT doc_id, i, string_split(regexp_replace(l[i], '([.!?]["”)]?) ', '\\1' || chr(30), 'g'), chr(30)) AS s FROM (SELECT *, unnest(range(1, len(l) + 1)) AS i FROM d)),
+t AS (SELECT doc_id, i, j, trim(s[j], ' ' || chr(9) || chr(13)) AS t FROM (SELECT *, unnest(range(1, len(s) + 1)) AS j FROM s)),
+u AS (SELECT *, len(regexp_extract_all(t, '[^ \t]+')) AS n, row_number() OVER o AS k, sum(len(regexp_extract_all(t, '[^ \t]+'))) OVER o AS c
+      FROM t WHERE t <> '' WINDOW o AS (PARTITION BY doc_id ORDER BY i, j)),
+v AS (SELECT doc_id, list(t ORDER BY k) AS ts FROM u GROUP BY doc_id),
+x AS (SELECT a.doc_id, a.i AS first, b.i AS last, a.k, b.k - a.k + 1 AS m, b.c - a.c + a.n AS w, a.n AS na, b.n AS nb
+      FROM u a JOIN u b ON a.doc_id = b.doc_id AND b.k BETWEEN a.k AND a.k + {WORDS}),
+y AS (SELECT * FROM x WHERE (w >= {MANY_WORDS} OR m >= {SENTENCES} AND w >= {WORDS})
+      AND NOT ((w - na >= {MANY_WORDS} OR m > {SENTENCES} AND w - na >= {WORDS}) AND (w - nb >= {MANY_WORDS} OR m > {SENTENCES} AND w - nb >= {WORDS}))),
+z AS (SELECT doc_id, first, last, k, 'sentences' AS kind, ts[k:k + m - 1] AS content FROM y JOIN v USING (doc_id)
+      UNION ALL SELECT doc_id, i, i + 2, i, 'lines', l[i:i + 2] FROM (SELECT *, unnest(range(1, len(l) - 1)) AS i FROM d WHERE len(l) >= 3)
+      WHERE trim(concat(l[i], l[i + 1], l[i + 2]), ' ' || chr(9) || chr(13)) <> ''),
+r AS (SELECT *, row_number() OVER (PARTITION BY kind, content ORDER BY doc_id, k) AS nth FROM z),
+p AS (SELECT DISTINCT doc_id, unnest(range(first, last + 1)) AS i FROM r WHERE nth > 1)
 SELECT d.doc_id, CAST(len(l) AS BIGINT) AS n_lines, count(p.i) AS n_removed
 FROM d LEFT JOIN p USING (doc_id) GROUP BY d.doc_id, len(l)
 """
 
+#: A blank after a full stop ends a sentence, as a line break does.
+SENTENCE_END = ' (?<=[.!?]["”)]? )'
+
+
+def shortest_passages() -> str:
+    """SQL for the end, exclusive, of the shortest passage from each sentence on, given ``words``; past the last one if there is none."""
+    enough = f"p.w >= {MANY_WORDS} or p.e - i >= {SENTENCES} and p.w >= {WORDS}"
+    sums = [" + ".join(["n", *(f"get(words, i + {k})" for k in range(1, size))]) for size in range(1, SENTENCES + 3)]
+    common = " ".join(f"when {total} >= {MANY_WORDS if size < SENTENCES else WORDS} then i + {size}" for size, total in enumerate(sums, 1))
+    # No sentence is without a word, so WORDS of them suffice.
+    return f"""transform(words, (n, i) -> case {common} else aggregate(
+                 slice(words, i + 1, {WORDS}), struct(i as e, 0 as w), (p, m) -> if({enough}, p, struct(p.e + 1 as e, p.w + m as w)),
+                 p -> if({enough}, p.e, size(words) + 1)) end)"""
+
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, i) for every window, from line ``i``, that occurs earlier in the corpus.
+def passages(docs: DataFrame) -> DataFrame:
+    """(doc_id, whole, s, e, a, b) for every passage: lines if ``whole``, else sentences that are not blank, from ``s`` up to before ``e``.
 
-    Windows are compared by two 64-bit hashes of their lines.  Counting merges
-    within tasks before the shuffle, so a window in a third of all documents
-    arrives as one row per task.
+    ``a`` and ``b`` are hashes of its text.
     """
-    lines = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines"))
+    found = (docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines"))
+             .select("doc_id", "lines", F.expr(f"""
+                 filter(transform(flatten(transform(lines, l -> split(l, '{SENTENCE_END}', -1))), t -> btrim(t, ' \t\r')), t -> t != '')""").alias("said"))
+             .select("doc_id", "lines", F.expr("transform(said, t -> xxhash64(t))").alias("a"), F.expr("transform(said, t -> xxhash64(7, t))").alias("b"),
+                     F.expr("""transform(said, t -> if(contains(t, '  ') or contains(t, '\t'), regexp_count(t, '[^ \t]+'),
+                                                       octet_length(t) - octet_length(replace(t, ' ', '')) + 1))""").alias("words"))
+             .select("doc_id", "lines", "a", "b", F.expr(shortest_passages()).alias("ends")))
+    # An end that the next sentence's shortest passage would pass over belongs to this one.
     # The outer form of explode keeps Spark from filtering on the array first, which would compute it twice.
-    windows = (lines.select("doc_id", F.posexplode_outer(F.expr("""
-                   if(size(lines) < 3, null, transform(sequence(0, size(lines) - 3), i -> if(
-                     btrim(concat(lines[i], lines[i + 1], lines[i + 2]), ' \t\r') = '', null,
-                     struct(xxhash64(lines[i], lines[i + 1], lines[i + 2]) as a,
-                            xxhash64(lines[i + 2], 3, lines[i], 7, lines[i + 1]) as b))))""")).alias("i", "w"))
-               .where("w is not null").select("doc_id", "i", "w.a", "w.b"))
-    first = (windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "i")).alias("first"), F.count(F.lit(1)).alias("n"))
+    return (found.select("doc_id", F.explode_outer(F.expr("""
+                concat(
+                  flatten(transform(ends, (f, i) -> if(f > size(ends), array(), transform(
+                    sequence(f, greatest(f, coalesce(get(ends, i + 1), f + 1) - 1)),
+                    e -> struct(false as whole, i as s, e as e, xxhash64(slice(a, i + 1, e - i)) as a, xxhash64(slice(b, i + 1, e - i)) as b))))),
+                  if(size(lines) < 3, array(), transform(sequence(0, size(lines) - 3), i -> if(
+                    btrim(concat(lines[i], lines[i + 1], lines[i + 2]), ' \t\r') = '', null,
+                    struct(true as whole, i as s, i + 3 as e, xxhash64(lines[i], lines[i + 1], lines[i + 2]) as a,
+                           xxhash64(lines[i + 2], 3, lines[i], 7, lines[i + 1]) as b)))))""")).alias("w"))
+            .where("w is not null").select("doc_id", "w.*"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """(doc_id, whole, s, e) for every passage that occurs earlier in the corpus.
+
+    Passages are compared by two 64-bit hashes.  Counting merges within tasks
+    before the shuffle, so a passage in a third of all documents arrives as one
+    row per task.
+    """
+    found = passages(docs)
+    first = (found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "s")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("a", "b", "first"))
-    return windows.join(first, ["a", "b"]).where("struct(doc_id, i) > first").select("doc_id", "i")
+    return found.join(first, ["a", "b"]).where("struct(doc_id, s) > first").select("doc_id", "whole", "s", "e")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, n_lines, n_removed and the text without later occurrences of three-line passages.
+    """doc_id, n_lines, n_removed and the text without later occurrences of passages.
 
-    Null text counts as one empty line and comes back empty.  Windows of blank
-    lines never count as repeats.  Texts of fewer than three lines stay whole.
-    Rows that share a ``doc_id`` lose the union of their removed positions.
+    ``n_removed`` counts the lines that lost text, in whole or in part.  Null
+    text counts as one empty line and comes back empty.  Blank lines alone never
+    count as repeats.  Rows that share a ``doc_id`` lose the union of their
+    removed positions.
     """
-    covered = (repeated_windows(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("i")).alias("starts"))
-               .select("doc_id", F.expr("""
-                   aggregate(starts, cast(array() as array<struct<s: int, e: int>>), (runs, i) -> if(
-                     size(runs) > 0 and runs[size(runs) - 1].e >= i,
-                     concat(slice(runs, 1, size(runs) - 1), array(struct(runs[size(runs) - 1].s as s, i + 3 as e))),
-                     concat(runs, array(struct(i as s, i + 3 as e)))))""").alias("runs")))
-    return (docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines"))
+    covered = repeated_passages(docs).groupBy("doc_id").agg(F.collect_set(F.struct("whole", "s", "e")).alias("found"))
+    parts = F.expr(f"""
+        flatten(transform(split(text, '\n', -1), (l, i) -> transform(split(l, '{SENTENCE_END}', -1), (t, j) -> struct(i as line, j = 0 as opens, t as text))))""")
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .join(covered, "doc_id", "left")
-            .select("doc_id", F.size("lines").cast("long").alias("n_lines"),
-                    F.expr("cast(coalesce(aggregate(runs, 0, (n, r) -> n + r.e - r.s), 0) as bigint)").alias("n_removed"),
-                    F.when(F.col("runs").isNull(), F.array_join("lines", "\n")).otherwise(F.expr("""
-                        array_join(flatten(transform(sequence(0, size(runs)), k -> slice(lines,
+            .select("doc_id", "text", "found", F.when(F.col("found").isNotNull(), parts).alias("parts"))
+            .select("*", F.expr("filter(sequence(0, size(parts) - 1), k -> parts[k].opens)").alias("opens"),
+                    F.expr("filter(sequence(0, size(parts) - 1), k -> btrim(parts[k].text, ' \t\r') != '')").alias("said"))
+            .select("doc_id", "text", "parts", F.expr("""
+                aggregate(
+                  array_sort(filter(transform(found, f -> if(f.whole,
+                    struct(get(opens, f.s) as s, coalesce(get(opens, f.e), size(parts)) as e),
+                    struct(get(said, f.s) as s, coalesce(get(said, f.e - 1) + 1, size(parts)) as e))), p -> p.s is not null)),
+                  cast(array() as array<struct<s: int, e: int>>), (runs, p) -> if(
+                    size(runs) > 0 and runs[size(runs) - 1].e >= p.s,
+                    concat(slice(runs, 1, size(runs) - 1), array(struct(runs[size(runs) - 1].s as s, greatest(runs[size(runs) - 1].e, p.e) as e))),
+                    concat(runs, array(p))))""").alias("runs"))
+            .select("doc_id", "text", F.expr("size(array_distinct(flatten(transform(runs, r -> slice(parts, r.s + 1, r.e - r.s).line))))").alias("cut"),
+                    F.expr("""
+                        flatten(transform(sequence(0, size(runs)), k -> slice(parts,
                           if(k = 0, 0, runs[k - 1].e) + 1,
-                          greatest(0, if(k = size(runs), size(lines), runs[k].s) - if(k = 0, 0, runs[k - 1].e))))),
-                          '\n')""")).alias("text")))
+                          if(k = size(runs), size(parts), runs[k].s) - if(k = 0, 0, runs[k - 1].e))))""").alias("left"))
+            .select("doc_id", F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines"),
+                    F.when(F.col("left").isNull(), 0).otherwise(F.col("cut")).cast("long").alias("n_removed"),
+                    F.when(F.col("left").isNull(), F.col("text")).otherwise(F.expr("""
+                        array_join(transform(left, (p, k) -> concat(if(k = 0, '', if(left[k - 1].line = p.line, ' ', '\n')), p.text)), '')"""))
+                    .alias("text")))
 
 
 def line_copies(spark: SparkSession, root: str) -> DataFrame:
-    """The documents table without repeated line passages."""
+    """The documents table without repeated passages."""
     return remove_repeated_lines(documents(spark, root))

@@ -52,6 +52,21 @@ def test_repeated_lines(docs, texts, nothing):
     assert lines.remove_repeated_lines(nothing).count() == 0
 
 
+def test_repeated_sentences_in_any_layout(spark):
+    """Made-up texts: passages inside long lines, over other line breaks, in one long sentence, and tiny sentences."""
+    said = [" ".join(f"{w}{k}" for k in range(9)) + "." for w in ("red", "blue", "green", "grey")]
+    tiny = [f"So {w} went." for w in "abcdefghijklmnopqrs"]
+    long = " ".join(f"long{k}" for k in range(60)) + "."
+    given = {1: " ".join(["Start here.", *said, "End."]), 2: " ".join(["Other start.", *said, "Other end."]),
+             3: "\n".join(["Third start.", *said, "Third end."]), 4: f"Before. {long} After.", 5: f"{long} Behind.\nLast line.",
+             6: "Yes. No. Well. One.", 7: "Yes. No. Well. Two.", 8: " ".join(tiny), 9: " ".join(["New.", *tiny, "Newer."])}
+    docs = spark.createDataFrame(list(given.items()), "doc_id long, text string")
+    got = lines.remove_repeated_lines(docs)
+    assert rows(got, "doc_id", "n_lines", "n_removed") == in_sql(lines.REPEATED_LINES_SQL, docs)
+    assert dict(rows(got, "doc_id", "text")) == given | {
+        2: "Other start. Other end.", 3: "Third start.\nThird end.", 5: "Behind.\nLast line.", 9: "New. Newer."}
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_groups(docs, texts, words):
     sets = {}
