@@ -10,8 +10,9 @@ Documents meet the two highest orders in shards.  All that is needed to predict
 a character depends on the two before it, so a shard holds some of those pairs
 and has a bounded size.  Each shard is sent to the documents, which stay where
 they are, and the parts of each document's sum are added up.  A document is
-rejected when its perplexity lies above a high quantile of trusted texts of its
-language that the model has not seen.
+rejected when its perplexity lies above a high quantile of trusted texts that
+the model has not seen.  The more of them its language has, the more that
+language's own quantile counts against the one of all languages.
 """
 
 from __future__ import annotations
@@ -35,12 +36,12 @@ PAIRS = SYMBOLS ** 2
 SHARD = 4_000_000
 #: Of the unseen trusted texts of a language, the share whose perplexity a document may have at most.
 QUANTILE = 0.995
-#: What is added to that perplexity, as a share of it, since the highest of few texts is no firm bound.
+#: What is added to that perplexity, as a share of it, if hardly any text sets it, since the highest of few is no firm bound.
 MARGIN = 0.1
 #: One in so many trusted texts is kept from the model and sets the threshold.
 HELD_OUT = 5
-#: Languages with fewer such texts use the quantile of all.
-LEAST_TEXTS = 200
+#: With so many such texts, half of the margin is left, and a language's own quantile has half of the weight.
+HALF_TEXTS = 200
 
 
 def symbols(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -213,10 +214,12 @@ def grade(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -
     seen, unseen = (broadcast_if_small(ids.where(c), 2_000_000) for c in (~held, held))
     scored = stored(perplexities(docs, *train(docs.join(seen, "doc_id", "left_semi"))), "perplexities")
     known = scored.join(unseen, "doc_id", "left_semi").where("perplexity is not null")
-    at = F.percentile_approx("perplexity", quantile, 10_000) * (1 + MARGIN)
-    by_lang = known.groupBy("lang").agg(at.alias("own"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TEXTS)
+    # Squared, since such a quantile of few texts is only their maximum.
+    weight = F.pow(F.count(F.lit(1)), 2) / (F.pow(F.count(F.lit(1)), 2) + HALF_TEXTS ** 2)
+    at = F.percentile_approx("perplexity", quantile, 10_000) * (1 + MARGIN * (1 - weight))
     overall = known.agg(F.coalesce(at, F.lit(float("inf")))).first()[0]
-    by_lang = broadcast_if_small(by_lang.select(F.col("lang").alias("of_lang"), "own"), 100_000)
+    by_lang = known.groupBy(F.col("lang").alias("of_lang")).agg((F.pow(at, weight) * F.pow(F.lit(overall), 1 - weight)).alias("own"))
+    by_lang = broadcast_if_small(by_lang, 100_000)
     return (scored.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
             .withColumn("threshold", F.coalesce("own", F.lit(overall)))
             .select("doc_id", "lang", "perplexity", "threshold",

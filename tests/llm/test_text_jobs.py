@@ -132,6 +132,21 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert set(range(300, 304)) <= rejected and len(rejected) <= 8
 
 
+def test_thresholds_move_smoothly_with_the_number_of_texts(spark, monkeypatch):
+    """Made-up perplexities: 10 for all English texts and 5 for all German ones."""
+    monkeypatch.setattr(quality, "train", lambda trusted: ())
+    monkeypatch.setattr(quality, "perplexities", lambda docs: docs.select("doc_id", "lang", F.col("text").cast("double").alias("perplexity")))
+
+    def thresholds(german):
+        docs = spark.range(20_000 + german).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 20_000, "10").otherwise("5").alias("text"),
+                                                   F.when(F.col("id") < 20_000, "en").otherwise("de").alias("lang"))
+        return dict(quality.grade(docs, docs.select("doc_id")).select("lang", "threshold").distinct().collect())
+
+    few, more, many = (thresholds(n) for n in (900, 1_100, 20_000))  # a fifth of them sets the thresholds
+    assert 10 <= few["en"] < 10.1
+    assert 5 < many["de"] < 5.5 < more["de"] < few["de"] < 10 and few["de"] - more["de"] < 1
+
+
 def test_language_model_is_a_distribution(docs):
     dense, model = quality.train(docs)
     rows = model.toPandas()
