@@ -74,9 +74,18 @@ def exact_groups(docs: DataFrame, table: str | None = None, buckets: int = 64) -
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without rows whose text another row repeats; the largest ``doc_id`` stays."""
-    dropped = exact_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` without rows whose text another row repeats; the largest ``doc_id`` stays.
+
+    Different texts that share a ``doc_id`` are told apart.  Of rows that share
+    both the text and the largest ``doc_id``, any one stays.
+    """
+    digest = fresh_name("digest")
+    marked = docs.withColumn(digest, F.sha2(ascii_lower(F.col("text")), 256))
+    same = (F.col("doc_id") == F.col("of_id")) & (F.col(digest) == F.col("of_text"))
+    rows = (exact_groups(docs).groupBy(F.col("doc_id").alias("of_id"), F.col("text_sha256").alias("of_text"))
+            .agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")))
+    tied = marked.join(rows.where("kept and n > 1"), same, "left_semi").dropDuplicates(["doc_id", digest])
+    return marked.join(rows.where("not kept or n > 1"), same, "left_anti").unionAll(tied).drop(digest)
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

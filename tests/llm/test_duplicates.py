@@ -32,6 +32,12 @@ def test_exact_groups(docs, nothing):
     assert exact.exact_groups(nothing).count() == 0
 
 
+def test_exact_copies_among_rows_that_share_an_id(spark):
+    given = [(1, "one"), (2, "two"), (2, "two"), (2, "Two"), (3, "three"), (3, "four"), (4, "three"), (5, None), (5, "")]
+    kept = exact.drop_exact_copies(spark.createDataFrame(given, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, (r.text or "").lower()) for r in kept) == [(1, "one"), (2, "two"), (3, "four"), (4, "three"), (5, "")]
+
+
 def test_index_takes_only_new_texts(spark, docs):
     exact.create_index(spark, "kept_digests", fresh_location(spark, "digests"), 4)
     first = exact.append_new(exact.digests(docs.where("doc_id < 20")), "kept_digests", 4).count()
