@@ -1,4 +1,4 @@
-"""Picture operators: decode, make RGB, resize, normalise, augment and pool.
+"""Picture operators: make RGB, resize, normalise, augment and pool what Spark's image source decodes.
 
 Pixels travel between stages as 8-bit ``binary`` (row-major, channels
 interleaved) with ``height`` and ``width``; they become float arrays only at
@@ -10,8 +10,6 @@ everything around it (joins, draws, splits) stays in the JVM.
 from __future__ import annotations
 
 import inspect
-import struct
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,17 +20,13 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from rosterline.functions import pixels as PX
-from rosterline.functions.png import decode_png
 from rosterline.session import ship_package
+from rosterline.sources.images import picture_key, read_pictures
 
-DECODED = T.StructType([T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
-                        T.StructField("channels", T.IntegerType()), T.StructField("data", T.BinaryType()),
-                        T.StructField("error", T.StringType())])
 RGB = T.StructType([T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
                     T.StructField("data", T.BinaryType())])
 FLOATS = T.ArrayType(T.FloatType())
 DOUBLES = T.ArrayType(T.DoubleType())
-PREPARED = T.StructType([T.StructField("pixels", FLOATS), T.StructField("error", T.StringType())])
 
 # Pictures handed on together: a 224 x 224 float picture is 600 KB.
 SLICE_ROWS = 64
@@ -64,25 +58,6 @@ def _image(height, width, channels, data) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8).reshape(int(height), int(width), int(channels))
 
 
-def _decode_one(status, content):
-    if status is None or pd.isna(status) or int(status) != 200:
-        return None, None, None, None, "http_error"
-    if content is None:
-        return None, None, None, None, "no_content"
-    try:
-        h, w, c, data = decode_png(bytes(content))
-    except (ValueError, IndexError, struct.error, zlib.error):
-        return None, None, None, None, "undecodable"
-    return h, w, c, data, None
-
-
-@picture_udf(DECODED)
-def decode_udf(status: pd.Series, content: pd.Series) -> pd.DataFrame:
-    rows = [_decode_one(s, c) for s, c in zip(status, content)]
-    return pd.DataFrame(rows, columns=["height", "width", "channels", "data", "error"]).astype(
-        {"height": "Int32", "width": "Int32", "channels": "Int32"})
-
-
 @picture_udf(RGB)
 def rgb_udf(height: pd.Series, width: pd.Series, channels: pd.Series, data: pd.Series) -> pd.DataFrame:
     out = []
@@ -126,23 +101,16 @@ def channel_means_udf(data: pd.Series) -> pd.Series:
 def _prepare_udf(out_h: int, out_w: int, mode: str):
     means = np.array(PX.BGR_MEANS, dtype=np.float64)
 
-    @picture_udf(PREPARED)
-    def prepare(status: pd.Series, content: pd.Series) -> pd.DataFrame:
-        pix, err = [], []
-        for s, c in zip(status, content):
-            h, w, ch, d, e = _decode_one(s, c)
-            if e is not None:
-                pix.append(None)
-                err.append(e)
-                continue
-            img = PX.resize_bicubic(PX.to_rgb(_image(h, w, ch, d)), out_h, out_w)
-            if mode == "unit":
-                vals = img.astype(np.float32).reshape(-1) / np.float32(127.5) - np.float32(1.0)
-            else:
-                vals = (img.reshape(-1, 3)[:, ::-1].astype(np.float64) - means).astype(np.float32).reshape(-1)
-            pix.append(vals)
-            err.append(None)
-        return pd.DataFrame({"pixels": pix, "error": err})
+    def prepared(img: np.ndarray) -> np.ndarray:
+        img = PX.resize_bicubic(PX.to_rgb(img), out_h, out_w)
+        if mode == "unit":
+            return img.astype(np.float32).reshape(-1) / np.float32(127.5) - np.float32(1.0)
+        return (img.reshape(-1, 3)[:, ::-1].astype(np.float64) - means).astype(np.float32).reshape(-1)
+
+    @picture_udf(FLOATS)
+    def prepare(height: pd.Series, width: pd.Series, channels: pd.Series, data: pd.Series) -> pd.Series:
+        return pd.Series([None if d is None else prepared(_image(h, w, c, d))
+                          for h, w, c, d in zip(height, width, channels, data, strict=True)], dtype=object)
     return prepare
 
 
@@ -160,31 +128,12 @@ def _pool(rgb: np.ndarray, size: int, grid: int, mode: str) -> np.ndarray:
 
 def _pooled_udf(size: int, grid: int, mode: str):
     @picture_udf(DOUBLES)
-    def pooled(height: pd.Series, width: pd.Series, data: pd.Series) -> pd.Series:
-        return pd.Series([_pool(_image(h, w, 3, d), size, grid, mode) for h, w, d in zip(height, width, data)])
+    def pooled(height: pd.Series, width: pd.Series, channels: pd.Series, data: pd.Series) -> pd.Series:
+        return pd.Series([_pool(PX.to_rgb(_image(h, w, c, d)), size, grid, mode)
+                          for h, w, c, d in zip(height, width, channels, data, strict=True)])
     return pooled
 
 
-FEATURES = T.StructType([T.StructField("features", DOUBLES), T.StructField("error", T.StringType())])
-
-
-def _fused_features_udf(size: int, grid: int, mode: str):
-    """Decode, make RGB, resize to ``size`` and average-pool to a grid in one pass per picture."""
-    @picture_udf(FEATURES)
-    def features(status: pd.Series, content: pd.Series) -> pd.DataFrame:
-        feats, errs = [], []
-        for s, c in zip(status, content):
-            h, w, ch, d, e = _decode_one(s, c)
-            if e is not None:
-                feats.append(None)
-                errs.append(e)
-                continue
-            feats.append(_pool(PX.to_rgb(_image(h, w, ch, d)), size, grid, mode))
-            errs.append(None)
-        return pd.DataFrame({"features": feats, "error": errs})
-    return features
-
-
 def _augment_udf(kind: str):
     @picture_udf(T.BinaryType())
     def augment(height: pd.Series, width: pd.Series, data: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
@@ -202,24 +151,35 @@ def _augment_udf(kind: str):
     return augment
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before pixel work when the input has fewer partitions.
+def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Spread rows over ``tasks`` before pixel work, which is CPU bound; by default as many as a shuffle has.
+
+    Picture tables arrive as few large files.
+    """
+    return df.repartition(tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _with_pictures(df: DataFrame, pictures: DataFrame, status: str, content: str) -> DataFrame:
+    """``df`` without its bytes, with the columns of ``pictures`` and an ``error`` where there is none.
 
-    Picture tables arrive as few large files; decoding and resampling are CPU
-    bound, so a round-robin repartition pays for itself.  Inputs that already
-    have enough partitions are left alone.
+    ``pictures`` holds one row for each decoded picture, named as by :func:`picture_key`.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    error = (F.when(F.col(status).isNull() | (F.col(status) != 200), "http_error").when(F.col("_empty"), "no_content")
+             .when(F.col("_found").isNull(), "undecodable"))
+    rows = df.select(*[c for c in df.columns if c != content], F.col(content).isNull().alias("_empty"),
+                     F.when(F.col(status) == 200, picture_key(F.col(content))).alias("_key"))
+    joined = spread(rows).join(pictures.withColumnRenamed("picture", "_key").withColumn("_found", F.lit(True)), "_key", "left")
+    return joined.withColumn("error", error).drop("_key", "_empty", "_found")
 
 
 def decode_images(df: DataFrame, status: str = "http_status", content: str = "content") -> DataFrame:
-    """Add height, width, channels, data (8-bit samples) and error to each picture row."""
+    """Replace the bytes of each picture row by height, width, channels, data (8-bit samples) and error.
+
+    Equal pictures are decoded once, here and now; all that builds on the result shares them.
+    """
     ship_package(df.sparkSession)
-    return spread(df).withColumn("_d", decode_udf(F.col(status), F.col(content))).select(
-        *[c for c in df.columns if c != content], "_d.height", "_d.width", "_d.channels", "_d.data", "_d.error")
+    pictures = read_pictures(df.where(F.col(status) == 200).select(F.col(content).alias("content")))
+    return _with_pictures(df, pictures, status, content)
 
 
 def rgb_images(decoded: DataFrame) -> DataFrame:
@@ -267,25 +227,26 @@ def rgb_score(data: Column) -> Column:
 
 def prepare_images(df: DataFrame, height: int = 224, width: int = 224, mode: str = "unit",
                    status: str = "http_status", content: str = "content") -> DataFrame:
-    """Decode, make RGB, resize and scale in one pass: adds ``pixels`` and ``error``."""
-    ship_package(df.sparkSession)
-    return spread(df).withColumn("_p", _prepare_udf(height, width, mode)(F.col(status), F.col(content))).select(
-        *[c for c in df.columns if c != content], "_p.pixels", "_p.error")
+    """Decode, then make RGB, resize and scale in one pass: adds ``pixels`` and ``error``."""
+    pixels = _prepare_udf(height, width, mode)("height", "width", "channels", "data")
+    return decode_images(df, status, content).withColumn("pixels", pixels).select(
+        *[c for c in df.columns if c != content], "pixels", "error")
 
 
 def pooled_features(rgb: DataFrame, size: int = 224, grid: int = 16, mode: str = "unit") -> DataFrame:
     """Add ``features`` to rows of RGB pictures (such as augmented copies): resized to ``size`` and
     average-pooled to a grid, as :func:`picture_features` does for landed pictures."""
     ship_package(rgb.sparkSession)
-    return rgb.withColumn("features", _pooled_udf(size, grid, mode)("height", "width", "data"))
+    return rgb.withColumn("features", _pooled_udf(size, grid, mode)("height", "width", F.lit(3), "data"))
 
 
 def picture_features(df: DataFrame, size: int = 224, grid: int = 16, mode: str = "unit",
                      status: str = "http_status", content: str = "content") -> DataFrame:
-    """Add ``features`` (pooled picture, null when it cannot be decoded) and ``error`` in one pass."""
+    """Add ``features`` (pooled picture, null when it cannot be decoded) and ``error``; equal pictures are pooled once."""
     ship_package(df.sparkSession)
-    return spread(df).withColumn("_f", _fused_features_udf(size, grid, mode)(F.col(status), F.col(content))).select(
-        *[c for c in df.columns if c != content], "_f.features", "_f.error")
+    pictures = read_pictures(df.where(F.col(status) == 200).select(F.col(content).alias("content")))
+    features = pictures.select("picture", _pooled_udf(size, grid, mode)("height", "width", "channels", "data").alias("features"))
+    return _with_pictures(df, features, status, content)
 
 
 def flip_data(data: Column, height: Column, width: Column, flip_h: Column, flip_v: Column) -> Column:

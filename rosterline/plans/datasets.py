@@ -123,40 +123,34 @@ def decoded_pictures(spark: SparkSession, root: str) -> DataFrame:
                                          "error")
 
 
-def labelled_pictures(spark: SparkSession, root: str, positive: str = "male") -> DataFrame:
+def labelled_pictures(spark: SparkSession, root: str, decoded: DataFrame, positive: str = "male") -> DataFrame:
     """Labelled profiles whose picture decodes: ``id, picture, label, height, width``.
 
-    Pictures are decoded once per URL and joined to profiles by URL, so a
-    picture shared by many profiles is decoded once and its bytes do not
-    travel through the join.
+    ``decoded`` comes from :func:`decoded_pictures`; the samples do not travel
+    through the join.
     """
     pairs = pair_images_labels(spark, root, positive).select("id", "picture", "label")
-    sizes = decoded_pictures(spark, root).filter(F.col("error").isNull()).select("picture", "height", "width")
+    sizes = decoded.filter(F.col("error").isNull()).select("picture", "height", "width")
     return pairs.join(sizes, "picture")
 
 
-def build_training_set(spark: SparkSession, root: str, positive: str = "male") -> DataFrame:
+def build_training_set(spark: SparkSession, root: str, decoded: DataFrame, positive: str = "male") -> DataFrame:
     """Decodable labelled rows with split, position, batch and picture size (not yet written)."""
-    split = split_rows(labelled_pictures(spark, root, positive))
+    split = split_rows(labelled_pictures(spark, root, decoded, positive))
     batch = F.when(F.col("split") == "train", F.floor(F.col("position") / BATCH_SIZE)).otherwise(
         F.floor((F.col("position") - F.col("_train_count")) / BATCH_SIZE)).cast("long")
     return split.select("id", "picture", "label", "split", "position", batch.alias("batch_id"), "height", "width")
 
 
-def exclusions(spark: SparkSession, root: str, positive: str = "male", pictures: DataFrame | None = None) -> DataFrame:
-    """Profiles left out of training, counted by reason.
-
-    ``pictures`` (``picture, error``) reuses decode results already computed;
-    without it the landed pictures are decoded here.
-    """
+def exclusions(spark: SparkSession, root: str, pictures: DataFrame) -> DataFrame:
+    """Profiles left out of training, counted by reason; ``pictures`` (``picture, error``) tells which decode."""
     p = profiles(spark, root)
-    d = pictures if pictures is not None else decoded_pictures(spark, root).select("picture", "error")
     reason = (F.when(F.col("gender").isNull(), F.lit("null_label"))
               .when(F.col("picture").isNull(), F.lit("no_picture"))
               .when(F.col("error").isNull() & F.col("_found").isNull(), F.lit("no_picture"))
               .when(F.col("error").isin("http_error", "no_content"), F.lit("no_picture"))
               .when(F.col("error") == "undecodable", F.lit("undecodable")))
-    j = p.join(d.withColumn("_found", F.lit(True)), "picture", "left")
+    j = p.join(pictures.withColumn("_found", F.lit(True)), "picture", "left")
     return j.withColumn("reason", reason).filter(F.col("reason").isNotNull()).groupBy("reason").agg(
         F.count(F.lit(1)).alias("rows"))
 
@@ -164,8 +158,9 @@ def exclusions(spark: SparkSession, root: str, positive: str = "male", pictures:
 def training_set_build(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Assemble and write the labelled picture dataset; excluded rows are counted by reason beside it."""
     base = location or fresh_location(spark, "training_set")
-    build_training_set(spark, root).write.mode("overwrite").parquet(f"{base}/rows")
-    exclusions(spark, root).write.mode("overwrite").parquet(f"{base}/excluded")
+    decoded = decoded_pictures(spark, root)
+    build_training_set(spark, root, decoded).write.mode("overwrite").parquet(f"{base}/rows")
+    exclusions(spark, root, decoded.select("picture", "error")).write.mode("overwrite").parquet(f"{base}/excluded")
     return spark.read.parquet(f"{base}/rows")
 
 
@@ -182,8 +177,9 @@ def classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def train_pictures(spark: SparkSession, root: str) -> DataFrame:
     """Train rows of the dataset with their RGB picture."""
-    ts = build_training_set(spark, root).filter(F.col("split") == "train").select("id", "picture", "label")
-    rgb = I.rgb_images(decoded_pictures(spark, root)).select("picture", "height", "width", "data")
+    decoded = decoded_pictures(spark, root)
+    ts = build_training_set(spark, root, decoded).filter(F.col("split") == "train").select("id", "picture", "label")
+    rgb = I.rgb_images(decoded).select("picture", "height", "width", "data")
     return ts.join(rgb, "picture").select("id", "label", "height", "width", "data")
 
 

@@ -53,7 +53,7 @@ def fit(spark: SparkSession, root: str, location: str | None = None,
     rows = spark.read.parquet(f"{base}/labelled")
     model = train_classifier(rows.filter(F.col("split") == "train"), prep)
     model.save(f"{base}/model")
-    exclusions(spark, root, prep.positive, table.select(F.col("url").alias("picture"), "error")) \
+    exclusions(spark, root, table.select(F.col("url").alias("picture"), "error")) \
         .write.mode("overwrite").parquet(f"{base}/excluded")
     return model, model.probability(rows), base
 
@@ -68,7 +68,7 @@ def train_head(spark: SparkSession, root: str, passes: int = 40) -> DataFrame:
     """Fit the head on 16 x 16 scaled pictures and report probability and prediction per validation row."""
     prep = Preprocessing(size=16, grid=16)
     features = usable(feature_table(_pictures(spark, root), prep))
-    rows = labelled_features(spark, root, features, prep).persist()
+    rows = labelled_features(spark, root, features, prep)
     model = train_classifier(rows.filter(F.col("split") == "train"), prep, max_iter=passes)
     val = model.probability(rows.filter(F.col("split") == "val"))
     return val.select("id", "label", "probability", (F.col("probability") >= 0.5).cast("int").alias("predicted"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterline.operators import images as I
 from rosterline.operators import messages as M
 from rosterline.operators.classify import score_label
 from rosterline.operators.messages import TABLE_COLUMNS
@@ -166,9 +167,9 @@ def predict_error_capture(spark: SparkSession, root: str, location: str | None =
     """Every streamed message whose picture cannot be scored, with the first applicable error kind."""
     base = location or fresh_location(spark, "predict_errors")
     pictures = read_table(spark, root, "picture_files", ["url", "http_status", "content"])
-    from rosterline.operators import images as I
-    status = I.decode_images(pictures).select(F.col("url").alias("picture"), "http_status",
-                                              F.col("error").alias("_decode_error"))
+    (I.decode_images(pictures).select(F.col("url").alias("picture"), "http_status", F.col("error").alias("_decode_error"))
+     .write.mode("overwrite").parquet(f"{base}/pictures"))
+    status = spark.read.parquet(f"{base}/pictures")
 
     def errors(rows: DataFrame) -> DataFrame:
         j = rows.join(status, "picture", "left")

@@ -64,6 +64,12 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_location(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made below :func:`fresh_location`."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used with os functions."""
     if path.startswith("file:"):

@@ -1,4 +1,4 @@
-"""Picture jobs on the landed pictures, checked against Spark's own image reader and flip round trips."""
+"""Picture jobs on the landed pictures: files read one by one, and flip round trips."""
 
 import os
 import tempfile

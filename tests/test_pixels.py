@@ -7,25 +7,47 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterline.functions import pixels as PX
-from rosterline.functions.png import decode_png, encode_png
 from rosterline.operators import images as I
+from rosterline.sources.images import read_pictures
+from tests.pictures import picture_file
 
 RNG = np.random.default_rng(3)
 
 
-@pytest.mark.parametrize("channels", [1, 3, 4])
-def test_png_round_trip(channels):
-    img = RNG.integers(0, 256, size=(7, 5, channels), dtype=np.uint8)
-    h, w, c, data = decode_png(encode_png(7, 5, channels, img.tobytes()))
-    assert (h, w, c) == (7, 5, channels)
-    assert data == img.tobytes()
-
-
-def test_png_rejects_damage():
-    good = encode_png(4, 4, 3, bytes(48))
-    for bad in [good[:-20], b"<html>404</html>", bytes(RNG.integers(0, 256, 64, dtype=np.uint8)), good[:30]]:
-        with pytest.raises(ValueError):
-            decode_png(bad)
+def test_pictures_of_every_form_are_decoded(spark):
+    # Made-up pictures.  JPEG changes samples a little, so those are of one colour.
+    img = {c: RNG.integers(0, 256, size=(7, 5, c), dtype=np.uint8) for c in (1, 3, 4)}
+    flat = np.full((9, 6, 3), (200, 90, 30), np.uint8)
+    files = {"grey": (img[1], picture_file(spark, img[1])), "rgb": (img[3], picture_file(spark, img[3])),
+             "rgba": (img[4], picture_file(spark, img[4])), "interlaced": (img[3], picture_file(spark, img[3], interlaced=True)),
+             "jpeg": (flat, picture_file(spark, flat, "jpeg")), "progressive": (flat, picture_file(spark, flat, "jpeg", interlaced=True))}
+    rows = spark.createDataFrame([(n, 200, f) for n, (_, f) in files.items()], "url string, http_status int, content binary")
+    for r in I.decode_images(rows).collect():
+        want = files[r.url][0]
+        assert (r.error, r.height, r.width, r.channels) == (None, *want.shape), r.url
+        got = np.frombuffer(r.data, np.uint8).reshape(want.shape).astype(int)
+        assert np.abs(got - want).max() <= (3 if want is flat else 0), r.url
+    deep = picture_file(spark, np.full((3, 4, 1), 40_000), bits=16)
+    row, = I.decode_images(spark.createDataFrame([(200, deep)], "http_status int, content binary")).collect()
+    assert (row.error, row.height, row.width) == (None, 3, 4)
+
+
+def test_damaged_pictures_are_undecodable(spark):
+    # Made-up damage: cut-off files, a page, noise, and a whole picture followed by padding.
+    png, jpeg = (picture_file(spark, RNG.integers(0, 256, (20, 20, 3), dtype=np.uint8), f) for f in ("png", "jpeg"))
+    bad = [png[:-20], png[:30], png[:len(png) // 2], jpeg[:40], jpeg[:len(jpeg) // 2], jpeg[:-2], b"<html>404</html>", b"", b"\0\0\1\1" * 9,
+           png[:40] + b"not deflated" + png[-12:], bytes(RNG.integers(0, 256, 64, dtype=np.uint8))]
+    rows = spark.createDataFrame([(i, 200, c) for i, c in enumerate([*bad, png, jpeg + bytes(9)])], "i int, http_status int, content binary")
+    got = {r.i: r.error for r in I.decode_images(rows).collect()}
+    assert got == dict.fromkeys(range(len(bad)), "undecodable") | {len(bad): None, len(bad) + 1: None}
+
+
+def test_equal_pictures_are_decoded_once_and_in_steps(spark):
+    files = [picture_file(spark, np.full((2, 2, 3), k, np.uint8)) for k in range(7)]
+    contents = spark.createDataFrame([(f,) for f in files * 3], "content binary")
+    for at_once in (4, 1000):
+        assert sorted(r.data[0] for r in read_pictures(contents, at_once).collect()) == list(range(7))
+    assert read_pictures(contents.limit(0)).count() == 0
 
 
 def _bicubic_direct(img, out_h, out_w):
@@ -99,9 +121,9 @@ def test_to_rgb():
 
 def _pictures(spark):
     # Made-up landed pictures: grey, RGB, RGBA, a corrupt file, a 404 page and a missing body.
-    grey = encode_png(2, 2, 1, bytes([0, 255, 127, 128]))
-    rgb = encode_png(1, 2, 3, bytes([10, 20, 30, 40, 50, 60]))
-    rgba = encode_png(1, 1, 4, bytes([255, 0, 0, 9]))
+    grey = picture_file(spark, np.array([0, 255, 127, 128]).reshape(2, 2, 1))
+    rgb = picture_file(spark, np.array([10, 20, 30, 40, 50, 60]).reshape(1, 2, 3))
+    rgba = picture_file(spark, np.array([255, 0, 0, 9]).reshape(1, 1, 4))
     rows = [("g", 200, grey), ("c", 200, rgb), ("a", 200, rgba), ("x", 200, b"\x89PNG\r\n\x1a\nbroken"),
             ("h", 404, b"<html></html>"), ("n", 200, None), ("z", 0, None)]
     return spark.createDataFrame(rows, "url string, http_status int, content binary")

@@ -1,15 +1,11 @@
-"""Inputs that are almost right: near-JSON text, damaged pictures, odd vector lines and lookups."""
-
-import struct
-import zlib
+"""Inputs that are almost right: near-JSON text, odd vector lines and lookups."""
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rosterline.functions.json import is_object, object_fields, parse_object
-from rosterline.functions.png import decode_png
-from rosterline.operators.images import _decode_one, rgb_score
+from rosterline.operators.images import rgb_score
 from rosterline.operators.producer import parse_responses
 from rosterline.operators.vectors import approx_neighbours, block_top_k, load_vectors
 from rosterline.streaming.table import change_log
@@ -32,21 +28,6 @@ def test_response_body_must_be_one_object(spark):
     assert {r.body: r.reason for r in parse_responses(df).collect()} == bodies
 
 
-def _png(width, height, data, header=None):
-    """A made-up picture file with right checksums around whatever it holds."""
-    def chunk(kind, body):
-        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
-    head = header if header is not None else struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
-    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", head) + chunk(b"IDAT", data) + chunk(b"IEND", b"")
-
-
-def test_damaged_pictures_are_undecodable():
-    good = zlib.compress(b"\0" + bytes([1, 2, 3]))
-    assert decode_png(_png(1, 1, good))[3] == bytes([1, 2, 3])
-    for bad in (_png(1, 1, b"not deflated"), _png(1, 1, good, header=b"short"), _png(1, 1, zlib.compress(bytes(10_000_000)))):
-        assert _decode_one(200, bad)[4] == "undecodable"
-
-
 def test_mean_of_one_half_stays_one_half(spark):
     # Made-up pixels whose exact mean is 127.5.
     pixels = [bytes([a, b, 255 - a, 255 - b, 127, 128]) for a in range(0, 250, 7) for b in range(3, 250, 31)]
