@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+from pyspark.sql import Window, WindowSpec
 
 from rosterline.operators.messages import NON_KEY_COLUMNS, STREAM_WRITTEN, TABLE_COLUMNS
 
@@ -107,12 +107,16 @@ def change_states(changes: DataFrame) -> DataFrame:
         *NON_KEY_COLUMNS, *[at.alias(f"_at_{c}") for c, at in written.items()])
 
 
-def fold_states(states: DataFrame) -> DataFrame:
+def folded(over: WindowSpec | None = None) -> list[Column]:
+    """The aggregates that fold states into one, for each group or over a window."""
+    latest = {c: F.max(c) for c in ["_last_delete", "_last_write", *[f"_at_{c}" for c in NON_KEY_COLUMNS]]}
+    latest |= {c: F.max_by(c, f"_at_{c}") for c in NON_KEY_COLUMNS}
+    return [(value.over(over) if over is not None else value).alias(c) for c, value in latest.items()]
+
+
+def fold_states(states: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One state per key; folding in parts, in any order or repeatedly gives the same result."""
-    return states.groupBy("id").agg(
-        F.max("_last_delete").alias("_last_delete"), F.max("_last_write").alias("_last_write"),
-        *[F.max_by(c, f"_at_{c}").alias(c) for c in NON_KEY_COLUMNS],
-        *[F.max(f"_at_{c}").alias(f"_at_{c}") for c in NON_KEY_COLUMNS])
+    return states.groupBy(*(keys or ["id"])).agg(*folded())
 
 
 def column_writes(writes: DataFrame, key: Column, ord_: Column, values: dict[str, Column]) -> DataFrame:
@@ -120,7 +124,7 @@ def column_writes(writes: DataFrame, key: Column, ord_: Column, values: dict[str
     return writes.select(*_change(key, ord_, F.lit(False), values, list(values)))
 
 
-def _bucket(ord_col: Column, bucket_micros: int) -> Column:
+def time_bucket(ord_col: Column, bucket_micros: int) -> Column:
     """Time bucket of an order key; rows of the starting table fall before every bucket."""
     return F.when(ord_col["tier"] == BASE_TIER, F.lit(-1).cast("long")).otherwise(
         F.floor(F.unix_micros(ord_col["ts"]) / F.lit(bucket_micros)).cast("long"))
@@ -151,8 +155,8 @@ def state_as_of(changes: DataFrame, probes: DataFrame, bucket_micros: int = 60_0
     The change log is read by two branches; pass a materialised log (a
     checkpoint or a written table) so that it is computed once.
     """
-    ch = changes.withColumn("_probe", F.lit(False)).withColumn("_bucket", _bucket(F.col("ord"), bucket_micros))
-    pr = probes.filter(F.col("id").isNotNull()).withColumn("_bucket", _bucket(F.col("ord"), bucket_micros))
+    ch = changes.withColumn("_probe", F.lit(False)).withColumn("_bucket", time_bucket(F.col("ord"), bucket_micros))
+    pr = probes.filter(F.col("id").isNotNull()).withColumn("_bucket", time_bucket(F.col("ord"), bucket_micros))
 
     # Carry-in: summaries per (key, bucket), accumulated over earlier buckets.
     summaries = ch.groupBy("id", "_bucket").agg(*[

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.functions.keys import uuid_time, uuid_version
+from rosterline.operators import history as H
 from rosterline.operators import keyed as K
 from rosterline.operators import web as W
 from rosterline.operators.messages import NON_KEY_COLUMNS, TABLE_COLUMNS, kept_messages, STORED_FIELDS
@@ -309,6 +310,45 @@ def table_compaction(spark: SparkSession, root: str, day: str = "2026-06-07", lo
     return read_compacted(spark, base, f"{base}/log")
 
 
+_STATE_COLS = ", ".join(
+    f"arg_max_null({c}, CASE WHEN w_{c} AND NOT is_delete THEN seq END) AS {c}, "
+    f"max(CASE WHEN w_{c} AND NOT is_delete THEN seq END) AS at_{c}" for c in NON_KEY_COLUMNS)
+
+#: The table's row after each instant, from all changes up to it; neighbours that are equal make one version.
+PROFILE_HISTORY_SQL = _WEB_SQL + _KEPT_SQL + f"""
+, changes AS ({_BASE} UNION ALL {_MSGS} UNION ALL {_CREATES} UNION ALL {_UPDATES} UNION ALL {_DELETES}),
+seqd AS (SELECT *, row_number() OVER (ORDER BY tier, ts, src, major, minor) AS seq FROM changes),
+instants AS (SELECT id, ts, max(seq) AS upto FROM seqd GROUP BY id, ts),
+state AS (
+    SELECT i.id, i.ts, i.upto, max(CASE WHEN is_delete THEN seq END) AS last_delete,
+           max(CASE WHEN NOT is_delete THEN seq END) AS last_write, {_STATE_COLS}
+    FROM instants i JOIN seqd c ON c.id = i.id AND c.seq <= i.upto GROUP BY i.id, i.ts, i.upto),
+after AS (
+    SELECT id, ts, upto, CASE WHEN last_write > coalesce(last_delete, 0) THEN struct_pack(
+        {', '.join(f"{c} := CASE WHEN at_{c} > coalesce(last_delete, 0) THEN {c} END" for c in NON_KEY_COLUMNS)}) END AS r
+    FROM state),
+turned AS (SELECT * FROM after QUALIFY r IS DISTINCT FROM lag(r) OVER (PARTITION BY id ORDER BY upto)),
+periods AS (SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY upto) AS until FROM turned)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY upto) AS INTEGER) AS version, ts AS valid_from, until AS valid_to,
+       {', '.join(f"r.{c} AS {c}" for c in NON_KEY_COLUMNS)}
+FROM periods WHERE r IS NOT NULL
+"""
+
+
+def profile_history(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Every version of each profile with its period, written as a table.
+
+    ``valid_from`` is null for a row of the starting table and ``valid_to`` for
+    one that still holds; those are the rows of the refreshed table.
+    """
+    base = location or fresh_location(spark, "profile_history")
+    for name, rows in (("changes", lambda: refresh_changes(spark, root)),
+                       ("turning_points", lambda: H.turning_points(spark.read.parquet(f"{base}/changes"))),
+                       ("versions", lambda: H.versions(spark.read.parquet(f"{base}/turning_points")))):
+        rows().write.mode("overwrite").parquet(f"{base}/{name}")
+    return spark.read.parquet(f"{base}/versions")
+
+
 def web_write_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every logged web write classified as applied or ignored, with form-field anomalies counted."""
     posts = W.distinct_requests(_requests(spark, root).filter(F.col("method") == "POST"))
