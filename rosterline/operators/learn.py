@@ -31,6 +31,8 @@ class Preprocessing:
     positive: str = "male"
     negative: str = "female"
     threshold: float = 0.5
+    #: Name of the backbone whose pooled features the head takes; none where it takes the pooled picture itself.
+    network: str | None = None
 
 
 def feature_table(pictures: DataFrame, prep: Preprocessing) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterline.functions.draws import uniform
 from rosterline.operators import images as I
 from rosterline.operators import keyed as K
 from rosterline.operators.classify import label_encode
@@ -12,6 +13,7 @@ from rosterline.operators.learn import (PictureClassifier, Preprocessing, featur
                                         split_metrics, train_classifier, usable)
 from rosterline.operators.messages import TABLE_COLUMNS
 from rosterline.plans.datasets import exclusions, split_rows
+from rosterline.plans.pictures import pooled_backbone_features
 from rosterline.session import fresh_location
 from rosterline.sources.tables import read_table
 
@@ -58,12 +60,80 @@ def fit(spark: SparkSession, root: str, location: str | None = None,
     return model, model.probability(rows), base
 
 
+def saved_classifier(spark: SparkSession, root: str, base: str, model: str | None = None) -> tuple[PictureClassifier, DataFrame]:
+    """A classifier loaded from its folder, and the features of the landed pictures as it needs them.
+
+    ``model`` is the location of an earlier training, which stays as it is and
+    trains nothing.  Without it a classifier is trained and saved in ``base`` first.
+    """
+    if model is None:
+        _, _, base = fit(spark, root, base)
+        return PictureClassifier.load(spark, f"{base}/model"), spark.read.parquet(f"{base}/features")
+    loaded = PictureClassifier.load(spark, f"{model}/model")
+    return loaded, picture_feature_table(spark, root, f"{base}/features", loaded.prep)
+
+
 def gender_classifier_train(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Train the picture classifier, save it with its preprocessing, and report accuracy and loss per split."""
     model, scored, _ = fit(spark, root, location)
     return split_metrics(scored)
 
 
+def labelled_rows(spark: SparkSession, root: str, features: DataFrame, positive: str = "male") -> DataFrame:
+    """id, picture, label and features of every labelled profile whose picture is in ``features`` (url, features)."""
+    rows = read_table(spark, root, "profile_store", ["id", "gender", "picture"]).select(
+        "id", "picture", label_encode(F.col("gender"), positive).alias("label")).where("label IS NOT NULL")
+    return rows.join(features.withColumnRenamed("url", "picture"), "picture")
+
+
+def unseen_picture_validation(spark: SparkSession, root: str, folds: int = 5, seed: int = 0, location: str | None = None) -> DataFrame:
+    """Every labelled profile with the probability that a classifier gives which has never seen its picture.
+
+    Pictures are dealt to folds by a hashed draw, so profiles that share one
+    stay together.  Each fold is scored by a classifier trained on all others.
+    Accuracy and loss of each fold are written beside the rows.
+    """
+    base, prep = location or fresh_location(spark, "unseen_pictures"), Preprocessing()
+    features = usable(picture_feature_table(spark, root, f"{base}/features", prep))
+    fold = F.floor(uniform(seed, "fold", F.col("picture")) * folds).cast("int")
+    labelled_rows(spark, root, features, prep.positive).withColumn("fold", fold).write.mode("overwrite").parquet(f"{base}/labelled")
+    rows = spark.read.parquet(f"{base}/labelled")
+    for k in [r.fold for r in rows.select("fold").distinct().collect()]:
+        others = rows.where(F.col("fold") != k)
+        # A lone fold has nothing to learn from; its rows get the even chance.
+        scored = (rows.where(F.col("fold") == k).withColumn("probability", F.lit(0.5)) if others.isEmpty()
+                  else train_classifier(others, prep).probability(rows.where(F.col("fold") == k)))
+        scored.withColumn("predicted", (F.col("probability") >= prep.threshold).cast("int")).select(
+            "id", "picture", "label", "fold", "probability", "predicted").write.mode("overwrite").parquet(f"{base}/scored/part={k}")
+    if rows.isEmpty():
+        return rows.select("id", "picture", "label", "fold", F.lit(0.5).alias("probability"), F.lit(1).alias("predicted"))
+    scored = spark.read.parquet(f"{base}/scored").drop("part")
+    split_metrics(scored, "fold").write.mode("overwrite").parquet(f"{base}/metrics")
+    return scored
+
+
+def backbone_head_train(spark: SparkSession, root: str, model_path: str | None = None, location: str | None = None) -> DataFrame:
+    """Fit a two-class head on the pooled features of a frozen backbone, and score every labelled profile with it.
+
+    The backbone is that of :func:`~rosterline.plans.pictures.pooled_backbone_features`.
+    The head is saved with its name and preprocessing mode, and accuracy and
+    loss of each split beside it.
+    """
+    base = location or fresh_location(spark, "backbone_head")
+    prep = Preprocessing(network=model_path or "block colours")
+    (pooled_backbone_features(spark, root, model_path).where("error IS NULL").select("url", "features")
+     .write.mode("overwrite").parquet(f"{base}/features"))
+    features = spark.read.parquet(f"{base}/features")
+    split = split_rows(labelled_rows(spark, root, features.select("url"), prep.positive)).select("id", "picture", "split", "label")
+    split.join(features.withColumnRenamed("url", "picture"), "picture").write.mode("overwrite").parquet(f"{base}/labelled")
+    rows = spark.read.parquet(f"{base}/labelled")
+    head = train_classifier(rows.where("split = 'train'"), prep)
+    head.save(f"{base}/model")
+    scored = head.probability(rows)
+    split_metrics(scored).write.mode("overwrite").parquet(f"{base}/metrics")
+    return scored.select("id", "split", "label", "probability", (F.col("probability") >= prep.threshold).cast("int").alias("predicted"))
+
+
 def train_head(spark: SparkSession, root: str, passes: int = 40) -> DataFrame:
     """Fit the head on 16 x 16 scaled pictures and report probability and prediction per validation row."""
     prep = Preprocessing(size=16, grid=16)
@@ -106,11 +176,10 @@ def _attach(requests: DataFrame, scored: DataFrame) -> DataFrame:
     return j.withColumn("error", error)
 
 
-def batch_gender_scoring(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Every URL of every scoring request labelled by the saved classifier, duplicates included."""
-    model, _, base = fit(spark, root, location)
-    loaded = PictureClassifier.load(spark, f"{base}/model")
-    scored = score_pictures(loaded, spark.read.parquet(f"{base}/features")).withColumn("_known", F.lit(True))
+def batch_gender_scoring(spark: SparkSession, root: str, location: str | None = None, model: str | None = None) -> DataFrame:
+    """Every URL of every scoring request labelled by the saved classifier (see :func:`saved_classifier`), duplicates included."""
+    loaded, features = saved_classifier(spark, root, location or fresh_location(spark, "batch_scoring"), model)
+    scored = score_pictures(loaded, features).withColumn("_known", F.lit(True))
     out = _attach(requested_urls(spark, root), scored)
     return out.select("request_id", F.col("position").cast("int"), "url", "predicted_gender", "error")
 
@@ -134,10 +203,10 @@ def batch_predict(spark: SparkSession, root: str) -> DataFrame:
                       score_label(F.col("score")).alias("predicted_gender"), "error")
 
 
-def prediction_writeback(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Write each profile's predicted gender into the prediction column through last-write-wins."""
-    model, _, base = fit(spark, root, location)
-    scored = score_pictures(model, spark.read.parquet(f"{base}/features")) \
+def prediction_writeback(spark: SparkSession, root: str, location: str | None = None, model: str | None = None) -> DataFrame:
+    """Write each profile's gender, as the saved classifier predicts it, into the prediction column through last-write-wins."""
+    base = location or fresh_location(spark, "prediction_writeback")
+    scored = score_pictures(*saved_classifier(spark, root, base, model)) \
         .filter(F.col("predicted_gender").isNotNull())
     store = read_table(spark, root, "profile_store", TABLE_COLUMNS)
     targets = store.select("id", F.col("picture").alias("url")).join(scored, "url")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterline.operators import fetches as FE
 from rosterline.operators import images as I
+from rosterline.session import fresh_location
 from rosterline.sources.tables import read_table
 
 URL_FETCH_SQL = """
@@ -59,6 +61,22 @@ def picture_fetch_audit(spark: SparkSession, root: str) -> DataFrame:
         F.sum(mislabelled.cast("long")).alias("mislabelled"))
 
 
+def all_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetch of a picture: the landed table and the further attempts."""
+    return FE.landed_fetches(read_table(spark, root, "picture_files")).unionByName(FE.attempted_fetches(read_table(spark, root, "picture_fetches")))
+
+
+def picture_store_refresh(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The picture table after all further fetches: each URL's last good picture, and how its fetches went.
+
+    The folded states are written, so that later fetches can be folded into
+    them without these ones.
+    """
+    base = location or fresh_location(spark, "picture_store")
+    FE.fold_fetches(FE.fetch_states(all_fetches(spark, root))).write.mode("overwrite").parquet(f"{base}/states")
+    return FE.current_pictures(spark.read.parquet(f"{base}/states"))
+
+
 def image_to_rgb(spark: SparkSession, root: str) -> DataFrame:
     """Every decoded picture as three channels: grey repeated, alpha dropped."""
     return rgb(spark, root)

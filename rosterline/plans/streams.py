@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterline.operators import fetches as FE
 from rosterline.operators import images as I
 from rosterline.operators import messages as M
 from rosterline.operators.classify import score_label
 from rosterline.operators.messages import TABLE_COLUMNS
 from rosterline.plans import learning as L
 from rosterline.session import fresh_location
-from rosterline.sources.tables import read_table
+from rosterline.sources.tables import read_table, stream_path
 from rosterline.sources.topic import TOPIC_COLUMNS, land_segments, read_topic
 from rosterline.streaming import ingest as G
+from rosterline.streaming import live as LV
 from rosterline.streaming import scoring as SC
 from rosterline.streaming.table import create_table, read_table_state, seed_table
 
@@ -185,34 +187,49 @@ def predict_error_capture(spark: SparkSession, root: str, location: str | None =
     return spark.read.parquet(f"{base}/errors").drop("batch_id")
 
 
-def stream_gender_scoring(spark: SparkSession, root: str, interval: str = "5 seconds",
-                          location: str | None = None) -> DataFrame:
+def stream_gender_scoring(spark: SparkSession, root: str, interval: str = "5 seconds", location: str | None = None,
+                          model: str | None = None) -> DataFrame:
     """Score every topic message with the saved classifier on a fixed trigger, adding a label or an error.
 
-    Pooled features are computed once per landed picture before the stream
-    starts.  Each micro-batch joins its messages to them by URL and applies
-    the classifier loaded once from its folder; the logistic-regression head
-    runs in the JVM, so no task loads a model.
+    ``model`` is the location of an earlier training; without it one runs first.
+    Each landed picture is scored once before the stream starts, and each
+    micro-batch joins its messages to the results by URL.
     """
     base = location or fresh_location(spark, "stream_gender")
-    _, _, model_base = L.fit(spark, root, f"{base}/classifier")
-    model = L.PictureClassifier.load(spark, f"{model_base}/model")
-    table = spark.read.parquet(f"{model_base}/features")
-    features = L.usable(table).withColumnRenamed("url", "picture")
-    errors = L.picture_error(table).withColumnRenamed("url", "picture").withColumn("_known", F.lit(True))
+    L.score_pictures(*L.saved_classifier(spark, root, f"{base}/classifier", model)).write.mode("overwrite").parquet(f"{base}/pictures")
+    pictures = spark.read.parquet(f"{base}/pictures").drop("probability").withColumnRenamed("url", "picture").withColumn("_known", F.lit(True))
 
     def score(rows: DataFrame) -> DataFrame:
-        scored = model.probability(rows.join(features, "picture"))
-        labelled = rows.join(scored.select(*M.POSITION, "probability"), M.POSITION, "left") \
-            .join(errors, "picture", "left")
         error = (F.when(F.col("picture").isNull(), F.lit("no_picture"))
                  .when(F.col("_known").isNull(), F.lit("not_found"))
                  .otherwise(F.col("error")))
-        return labelled.select(*M.POSITION, *M.SCORER_FIELDS,
-                               model.label(F.col("probability")).alias("predicted_gender"),
-                               error.alias("error"))
+        return rows.join(pictures, "picture", "left").select(*M.POSITION, *M.SCORER_FIELDS, "predicted_gender", error.alias("error"))
 
     q = SC.start_scoring(spark, read_topic(spark, root, fail_on_data_loss=False), score, f"{base}/scored",
                          f"{base}/checkpoint", interval)
     SC.run_to_end(q)
     return spark.read.parquet(f"{base}/scored").drop("batch_id")
+
+
+def live_picture_scoring(spark: SparkSession, root: str, model: str | None = None, location: str | None = None,
+                         delay: str = "1 day") -> DataFrame:
+    """Score every topic message with the saved classifier and the picture of its time, even one fetched after it.
+
+    A message takes the last good fetch of its picture up to its own time, or
+    else waits for the first one after.  ``model`` is the location of an earlier
+    training, which is not changed; without it one runs first.  Running again
+    with the same ``location`` reads only what is new.  ``delay`` is how late
+    rows may land and still change answers already given.
+    """
+    base = location or fresh_location(spark, "live_scoring")
+    if model is None:
+        model = L.fit(spark, root, f"{base}/classifier")[2]
+    classifier = L.PictureClassifier.load(spark, f"{model}/model")
+    landed, attempts = (spark.readStream.schema(read_table(spark, root, t).schema).parquet(stream_path(root, t))
+                        for t in ("picture_files", "picture_fetches"))
+    fetches = FE.landed_fetches(landed).unionByName(FE.attempted_fetches(attempts))
+    LV.start_picture_scoring(fetches, classifier, f"{base}/pictures", f"{base}/checkpoints/pictures").awaitTermination()
+    pictures = spark.readStream.schema(LV.SCORED).option("recursiveFileLookup", "true").parquet(f"{base}/pictures")
+    LV.start_live_scoring(read_topic(spark, root, fail_on_data_loss=False), pictures, f"{base}/answers",
+                          f"{base}/checkpoints/answers", delay).awaitTermination()
+    return LV.last_answers(spark, f"{base}/answers")

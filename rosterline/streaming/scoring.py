@@ -13,20 +13,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterline.operators import messages as M
 
 
-def scorer_rows(batch: DataFrame) -> DataFrame:
-    """The scorer's view of messages: position plus the five parsed fields, nothing filtered."""
-    return M.parse_payload(batch, M.SCORER_FIELDS).select(*M.POSITION, *M.SCORER_FIELDS)
-
-
-def error_kind(picture, status, content_missing, undecodable) -> F.Column:
-    return (F.when(picture.isNull(), F.lit("no_picture"))
-            .when(status.isNull() | (status != 200) | content_missing, F.lit("fetch_failed"))
-            .when(undecodable, F.lit("undecodable")))
+def scorer_rows(batch: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The scorer's view of messages: position, the columns to ``keep``, and the five parsed fields; nothing filtered."""
+    columns = [*M.POSITION, *keep]
+    return M.parse_payload(batch, M.SCORER_FIELDS, columns).select(*columns, *M.SCORER_FIELDS)
 
 
 def start_scoring(spark: SparkSession, topic: DataFrame, score_batch: Callable[[DataFrame], DataFrame], sink: str,

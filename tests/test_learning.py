@@ -1,11 +1,14 @@
 """Labels, thresholds and the picture classifier."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from rosterline.operators.classify import label_encode, score_label
 from rosterline.functions.draws import uniform
-from rosterline.plans import learning
+from rosterline.plans import datasets, learning
+from rosterline.session import fresh_location
 
 
 def test_label_and_threshold(spark):
@@ -58,3 +61,35 @@ def test_writeback_and_batch_scores_agree_with_known_gender(spark, sf01):
         .filter(F.col("g").isin("male", "female")).dropDuplicates(["url"])
     j = scored.join(owners, "url")
     assert j.select(F.avg((F.col("g") == F.col("predicted_gender")).cast("double"))).first()[0] >= 0.75
+
+
+def log_loss(rows):
+    return -sum(math.log(min(max(r.probability if r.label else 1 - r.probability, 1e-7), 1 - 1e-7)) for r in rows) / len(rows)
+
+
+def test_folds_never_share_a_picture(spark, sf01):
+    base = fresh_location(spark, "folds")
+    rows = learning.unseen_picture_validation(spark, sf01, location=base).collect()
+    fold, probability = {}, {}
+    for r in rows:
+        assert fold.setdefault(r.picture, r.fold) == r.fold and probability.setdefault(r.picture, r.probability) == r.probability
+    assert set(fold.values()) == set(range(5)) and len(rows) == learning.labelled_rows(
+        spark, sf01, learning.usable(spark.read.parquet(f"{base}/features"))).count()
+    assert sum(r.predicted == r.label for r in rows) / len(rows) >= 0.7
+    for m in spark.read.parquet(f"{base}/metrics").collect():
+        own = [r for r in rows if r.fold == m.fold]
+        assert (m.rows, m.accuracy) == (len(own), pytest.approx(sum(r.predicted == r.label for r in own) / len(own)))
+        assert m.loss == pytest.approx(log_loss(own))
+
+
+def test_head_on_backbone_features(spark, sf01):
+    base = fresh_location(spark, "head")
+    rows = {r.id: r for r in learning.backbone_head_train(spark, sf01, location=base).collect()}
+    split = {r.id: (r.split, r.label) for r in datasets.training_set_build(spark, sf01).collect()}
+    assert {i: (r.split, r.label) for i, r in rows.items()} == split
+    unseen = [r for r in rows.values() if r.split == "val"]
+    assert sum(r.predicted == r.label for r in unseen) / len(unseen) >= 0.75
+    head = learning.PictureClassifier.load(spark, f"{base}/model")
+    assert (head.prep.network, head.prep.mode) == ("block colours", "unit")
+    again = head.probability(spark.read.parquet(f"{base}/labelled")).collect()
+    assert all(r.probability == rows[r.id].probability for r in again)
