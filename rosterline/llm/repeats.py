@@ -28,6 +28,8 @@ LENGTH, GRAM = 400, 64
 REACH = LENGTH - GRAM + 1
 #: Anchors with more different fragments than this compare hashes of single windows over all tasks.
 GROUP = 20_000
+#: Bytes of fragments sorted at once, beyond those of a single anchor; sorting takes some 40 times as much memory.
+SORTED_BYTES = 3_000_000
 PLACE = (1 << 28) - 1
 RUNS = "array<struct<a: int, b: int>>"
 
@@ -216,9 +218,9 @@ def _sorted_apart(fragments: DataFrame) -> DataFrame:
 
         held: list[dict] = []
         for batch in batches:
-            for some in slices(batch, 5000):
+            for some in slices(batch, 1000):
                 held += some.to_pylist()
-                if len(held) > GROUP:  # answer for all but the last anchor, whose fragments may go on
+                if sum(len(r["data"]) for r in held) > SORTED_BYTES:  # answer for all but the last anchor, whose fragments may go on
                     cut = len(held) - 1
                     while cut and held[cut - 1]["key"] == held[-1]["key"]:
                         cut -= 1
