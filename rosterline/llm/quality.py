@@ -25,10 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterline.llm.frames import broadcast_if_small, documents, stored
-from rosterline.llm.tokens import slices
+from rosterline.llm.tokens import forget_words, slices
 from rosterline.session import ship_package
 
 ORDER, DENSE = 5, 3
+#: Texts taken apart at once; each character takes some 60 bytes meanwhile.
+TEXTS = 250
 BITS = 7
 SYMBOLS = 1 << BITS
 PAIRS = SYMBOLS ** 2
@@ -72,8 +74,9 @@ def count_sequences(docs: DataFrame) -> DataFrame:
     def count(batches):
         import pyarrow as pa
 
+        forget_words()
         for batch in batches:
-            for some in slices(batch):
+            for some in slices(batch, TEXTS):
                 codes, seen = pd.factorize(sequences(*symbols(some.column(0).to_pylist()))[0])
                 yield pa.RecordBatch.from_pydict({"gram": pa.array(seen, pa.int64()), "n": pa.array(np.bincount(codes, minlength=len(seen)), pa.int64())})
 
@@ -174,9 +177,10 @@ def perplexities(docs: DataFrame, low: np.ndarray, model: DataFrame) -> DataFram
         def measure(batches):
             import pyarrow as pa
 
+            forget_words()
             dense, high = shared.value
             for batch in batches:
-                for some in slices(batch):
+                for some in slices(batch, TEXTS):
                     texts = some.column(2).to_pylist()
                     grams, text = sequences(*symbols(texts))
                     size = np.bincount(text, minlength=len(texts))

@@ -94,6 +94,11 @@ def encoder(definition: str) -> Encoder:
     return _ENCODERS[key]
 
 
+def forget_words() -> None:
+    """Free what this worker remembers from encoding; Spark reuses its workers for other steps."""
+    _ENCODERS.clear()
+
+
 def slices(batch, max_rows: int = 1000):
     """Cut an Arrow batch into smaller ones, so that what is derived from it stays small."""
     for at in range(0, batch.num_rows, max_rows):
