@@ -8,9 +8,11 @@ set, bounds the members in which two sets differ, so it drops no true link.
 Candidates that both sketches pass are compared on their full sets.
 
 Equal sets form one class and are compared once.  In a band's bucket, each
-class is first compared with one class alone, another one in every band, so a
-group of thousands of near copies is joined by a few links for each.  Only
-where a bucket still spans several components are pairs between them compared.
+class is first compared with one class alone.  That is the class whose hash is
+least, so it mostly is the same one in all bands, and a group of thousands of
+near copies is joined by a few links for each.  Buckets that still span several
+components are compared with another class, and in the end pairs between their
+components are.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from rosterline.session import ship_package
 BANDS, ROWS = 40, 5
 SKETCH_BITS = 512
 #: How often every band's bucket is compared with one of its classes before pairs are formed.
-HUB_ROUNDS = 1
+HUB_ROUNDS = 2
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BLANK = np.zeros(256, bool)
@@ -167,7 +169,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     open_, tested, links = members.withColumn("component", F.col("id")), None, None
     for salt in range(HUB_ROUNDS):
         hubs = open_.groupBy("band", "value").agg(
-            F.min(F.struct(F.xxhash64("id", "band", F.lit(salt)), F.col("id").alias("hub"), F.col("component").alias("of"))).alias("h"))
+            F.min(F.struct(F.xxhash64("id", F.lit(salt)), F.col("id").alias("hub"), F.col("component").alias("of"))).alias("h"))
         pairs = (open_.join(hubs, ["band", "value"]).where("component != h.of")
                  .select(F.least("id", "h.hub").alias("a"), F.greatest("id", "h.hub").alias("b")).distinct())
         pairs = stored(likely(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")), "near-pairs")
