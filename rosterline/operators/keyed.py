@@ -29,6 +29,11 @@ SOURCE_MESSAGE = 0
 SOURCE_REQUEST = 1
 
 
+#: The columns of a change log.
+CHANGE_SCHEMA = ("id string, ord struct<tier: int, ts: timestamp, src: int, major: bigint, minor: bigint>, is_delete boolean, "
+                 + ", ".join(f"{c} string, w_{c} boolean" for c in NON_KEY_COLUMNS))
+
+
 def order_key(tier: int, ts: Column, source: int, major: Column, minor: Column) -> Column:
     return F.struct(
         F.lit(tier).alias("tier"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterline.operators import producer as P
 from rosterline.operators.messages import MESSAGE_FIELDS
 from rosterline.session import fresh_location
-from rosterline.sources.tables import read_table
+from rosterline.sources.tables import read_table, read_written
 from rosterline.streaming.producer import run_producer
 
 # First result of each distinct fetch in DuckDB (JSON compared by parsed value).
@@ -136,8 +136,7 @@ def skip_bad_records(spark: SparkSession, root: str, quarantine: str | None = No
                     F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"), "reason",
                     F.col("reason").isNull().alias("accepted"))
      .write.mode("overwrite").partitionBy("accepted").parquet(location))
-    return spark.read.parquet(location).select("fetch_id", F.col("accepted").cast("boolean").alias("accepted"),
-                                               "reason")
+    return read_written(spark, location, "fetch_id long, reason string, accepted boolean").select("fetch_id", "accepted", "reason")
 
 
 def _flat(spark: SparkSession, root: str, sep: str = "") -> DataFrame:
@@ -182,11 +181,16 @@ def profile_producer_run(spark: SparkSession, root: str, location: str | None =
 
 
 def stream_bounded_run(spark: SparkSession, root: str, budget_seconds: float | None = 60,
-                       location: str | None = None) -> DataFrame:
-    """Run the producer for a time budget, or drain mode when the budget is None, then stop."""
+                       location: str | None = None, max_files: int = 100) -> DataFrame:
+    """Run the producer for a time budget, or until the input is drained when the budget is None, then stop.
+
+    Each micro-batch takes at most ``max_files`` input files, so a run that its
+    budget ends has committed some of them, and the next run with the same
+    ``location`` goes on from there.
+    """
     base = location or fresh_location(spark, "producer")
-    run_producer(spark, root, f"{base}/topic", f"{base}/quarantine", f"{base}/checkpoint", budget_seconds)
-    return spark.read.parquet(f"{base}/topic").select("fetch_id", "msg_value")
+    run_producer(spark, root, f"{base}/topic", f"{base}/quarantine", f"{base}/checkpoint", budget_seconds, max_files)
+    return read_written(spark, f"{base}/topic", "fetch_id long, msg_value binary")
 
 
 TOPIC_PUBLISH_SQL = f"SELECT NULL::BLOB AS msg_key, msg_value FROM ({JSON_ENCODE_SQL})"

@@ -15,7 +15,7 @@ from rosterline.functions.keys import uuid_key as uuid_key_expr
 from rosterline.operators import messages as M
 from rosterline.operators import topk
 from rosterline.session import fresh_location
-from rosterline.sources.tables import read_table
+from rosterline.sources.tables import read_table, read_written
 
 TOPIC = "topic_messages"
 
@@ -137,8 +137,7 @@ def uuid_key(spark: SparkSession, root: str, quarantine: str | None = None) -> D
     (classified.select(*M.POSITION, "id", "key", F.when(F.col("rejected"), F.col("msg_value")).alias("msg_value"),
                        "rejected")
      .write.mode("overwrite").partitionBy("rejected").parquet(location))
-    return spark.read.parquet(location).select(*M.POSITION, "id", "key",
-                                               F.col("rejected").cast("boolean").alias("rejected"))
+    return read_written(spark, location, "kafka_partition int, kafka_offset long, id string, key string, rejected boolean")
 
 
 def reject_quarantine_report(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:

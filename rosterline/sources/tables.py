@@ -22,6 +22,18 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a job has written to ``path``: no rows if it has written none, or not even the folder."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def stream_path(root: str, name: str) -> str:
     """A path the file stream source accepts for table ``name``.
 

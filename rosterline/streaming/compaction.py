@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.operators import keyed as K
+from rosterline.sources.tables import read_written
 
 
 def _snapshot(spark: SparkSession, location: str) -> tuple[int, DataFrame]:
@@ -37,7 +38,7 @@ def start_snapshots(rows: DataFrame, location: str) -> None:
 
 
 def _later_changes(spark: SparkSession, log: str, after: int) -> DataFrame:
-    return spark.read.parquet(log).where(F.col("batch_id") > after)
+    return read_written(spark, log, f"{K.CHANGE_SCHEMA}, batch_id bigint").where(F.col("batch_id") > after)
 
 
 def compact(spark: SparkSession, location: str, log: str, last_batch: int) -> None:

@@ -86,9 +86,9 @@ def run_producer(spark: SparkSession, root: str, topic: str, quarantine: str, ch
                  budget_seconds: float | None = None, max_files_per_trigger: int | None = None) -> None:
     """Run the producer over the input present at start, until drained or the time budget ends.
 
-    Both modes read only what was available when the run began; a run cut
-    short by its budget leaves its committed micro-batches in the checkpoint,
-    and the next run continues from there.
+    Both modes read only what was available when the run began.  When the
+    budget ends, the micro-batch at work is still committed, so every run gets
+    on; the next one continues from the checkpoint.
     """
     query = start_producer(spark, root, topic, quarantine, checkpoint, drain=True,
                            max_files_per_trigger=max_files_per_trigger)
@@ -96,6 +96,13 @@ def run_producer(spark: SparkSession, root: str, topic: str, quarantine: str, ch
         query.awaitTermination()
         return
     try:
-        query.awaitTermination(budget_seconds)
+        ended = query.awaitTermination(budget_seconds)
+        committed = query.lastProgress
+        while not ended and _batch(query.lastProgress) == _batch(committed):
+            ended = query.awaitTermination(0.1)
     finally:
         query.stop()
+
+
+def _batch(progress) -> int | None:
+    return None if progress is None else progress["batchId"]
