@@ -190,7 +190,7 @@ def stream_bounded_run(spark: SparkSession, root: str, budget_seconds: float | N
     """
     base = location or fresh_location(spark, "producer")
     run_producer(spark, root, f"{base}/topic", f"{base}/quarantine", f"{base}/checkpoint", budget_seconds, max_files)
-    return read_written(spark, f"{base}/topic", "fetch_id long, msg_value binary")
+    return read_written(spark, f"{base}/topic", "fetch_id long, msg_value binary").select("fetch_id", "msg_value")
 
 
 TOPIC_PUBLISH_SQL = f"SELECT NULL::BLOB AS msg_key, msg_value FROM ({JSON_ENCODE_SQL})"
