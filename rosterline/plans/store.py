@@ -18,9 +18,10 @@ from rosterline.operators import history as H
 from rosterline.operators import keyed as K
 from rosterline.operators import web as W
 from rosterline.operators.messages import NON_KEY_COLUMNS, TABLE_COLUMNS, kept_messages, STORED_FIELDS
-from rosterline.session import checkpoint_root, fresh_location
-from rosterline.sources.tables import read_table
+from rosterline.session import checkpoint_root, fresh_location, remove_location
+from rosterline.sources.tables import read_table, read_written
 from rosterline.streaming.compaction import compact, read_compacted, start_snapshots
+from rosterline.streaming.retention import DailySnapshots, change_day
 
 _UUID_RE = "'^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$'"
 
@@ -335,6 +336,39 @@ FROM periods WHERE r IS NOT NULL
 """
 
 
+#: The refreshed table as of the end of each of the last three days with changes.
+SNAPSHOT_RETENTION_SQL = _WEB_SQL + _KEPT_SQL + f"""
+, changes AS ({_BASE} UNION ALL {_MSGS} UNION ALL {_CREATES} UNION ALL {_UPDATES} UNION ALL {_DELETES}),
+seqd AS (SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS changed, row_number() OVER (ORDER BY tier, ts, src, major, minor) AS seq FROM changes),
+days AS (SELECT DISTINCT changed AS day FROM seqd WHERE tier = 1 ORDER BY day DESC LIMIT 3),
+state AS (
+    SELECT day, id, coalesce(max(CASE WHEN is_delete THEN seq END), 0) AS last_delete,
+           max(CASE WHEN NOT is_delete THEN seq END) AS last_write, {_STATE_COLS}
+    FROM days JOIN seqd ON tier = 0 OR changed <= day GROUP BY day, id)
+SELECT day, id, {', '.join(f"CASE WHEN at_{c} > last_delete THEN {c} END AS {c}" for c in NON_KEY_COLUMNS)}
+FROM state WHERE last_write > last_delete
+"""
+
+
+def snapshot_retention(spark: SparkSession, root: str, keep: int = 3, location: str | None = None) -> DataFrame:
+    """The refreshed table as of the end of each of its last ``keep`` days with changes.
+
+    Each day's changes are delivered as one micro-batch.  Snapshots and batches
+    that no readable day needs are deleted on the way, so that at most ``keep``
+    snapshots and the starting rows are stored at any time.
+    """
+    changes = fresh_location(spark, "daily_changes")
+    (_message_changes(spark, root).unionByName(K.request_changes(_writes(spark, root)))
+     .withColumn("day", change_day(F.col("ord"))).write.partitionBy("day").parquet(changes))
+    log = read_written(spark, changes, f"{K.CHANGE_SCHEMA}, day int")
+    table = DailySnapshots(spark, location or fresh_location(spark, "daily_snapshots"), _store(spark, root), keep)
+    for row in log.select("day").distinct().orderBy("day").collect():
+        table.deliver(log.where(F.col("day") == row.day).drop("day"))
+        table.clean_up(grace=0)  # nobody else reads this run's folders yet
+    remove_location(spark, changes)
+    return table.read()
+
+
 def profile_history(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Every version of each profile with its period, written as a table.
 
