@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterline.operators import neighbour_index as N
 from rosterline.operators import vectors as V
 from rosterline.session import checkpoint_root, fresh_location
 from rosterline.sources.tables import read_table
@@ -166,3 +167,15 @@ def approx_word_neighbours(spark: SparkSession, root: str, probe_fraction: float
     """Approximate nearest tokens per query from an inverted-file index over k-means clusters."""
     return V.approx_neighbours(_queries(spark, root).select("query_id", "token", "k"), searchable(spark, root),
                                probe_fraction)
+
+
+def neighbour_index_update(spark: SparkSession, root: str, deliveries: int = 2, location: str | None = None) -> DataFrame:
+    """Save a neighbour index, add the vector file to it in several deliveries, and answer the lookups from it.
+
+    Lines are dealt over the deliveries by a hash of their number.
+    """
+    checkpoint_root(spark)
+    path = location or fresh_location(spark, "neighbour_index")
+    for i in range(deliveries):
+        N.add_lines(lines(spark, root).where(F.pmod(F.xxhash64("line_no"), F.lit(deliveries)) == i), path)
+    return N.search(_queries(spark, root).select("query_id", "token", "k"), path)
