@@ -7,7 +7,8 @@ its word limits keep runs of tiny sentences from matching by chance.
 
 A passage that occurs more than once stays only where it comes first (smallest
 doc_id, then position).  Later occurrences are cut out; those that overlap
-merge into runs.  The shortest passages from each sentence on and up to each
+merge into runs.  One that overlaps the first, as in a run of equal lines, loses
+only what lies behind it.  The shortest passages from each sentence on and up to each
 sentence are compared, which together cover every longer one.
 """
 
@@ -33,11 +34,13 @@ x AS (SELECT a.doc_id, a.i AS first, b.i AS last, a.k, b.k - a.k + 1 AS m, b.c -
       FROM u a JOIN u b ON a.doc_id = b.doc_id AND b.k BETWEEN a.k AND a.k + {WORDS}),
 y AS (SELECT * FROM x WHERE (w >= {MANY_WORDS} OR m >= {SENTENCES} AND w >= {WORDS})
       AND NOT ((w - na >= {MANY_WORDS} OR m > {SENTENCES} AND w - na >= {WORDS}) AND (w - nb >= {MANY_WORDS} OR m > {SENTENCES} AND w - nb >= {WORDS}))),
-z AS (SELECT doc_id, first, last, k, 'sentences' AS kind, ts[k:k + m - 1] AS content FROM y JOIN v USING (doc_id)
-      UNION ALL SELECT doc_id, i, i + 2, i, 'lines', l[i:i + 2] FROM (SELECT *, unnest(range(1, len(l) - 1)) AS i FROM d WHERE len(l) >= 3)
+z AS (SELECT doc_id, last, k, m, 'sentences' AS kind, ts[k:k + m - 1] AS content FROM y JOIN v USING (doc_id)
+      UNION ALL SELECT doc_id, i + 2, i, 3, 'lines', l[i:i + 2] FROM (SELECT *, unnest(range(1, len(l) - 1)) AS i FROM d WHERE len(l) >= 3)
       WHERE trim(concat(l[i], l[i + 1], l[i + 2]), ' ' || chr(9) || chr(13)) <> ''),
-r AS (SELECT *, row_number() OVER (PARTITION BY kind, content ORDER BY doc_id, k) AS nth FROM z),
-p AS (SELECT DISTINCT doc_id, unnest(range(first, last + 1)) AS i FROM r WHERE nth > 1)
+r AS (SELECT *, row_number() OVER o AS nth, CASE WHEN doc_id = first_value(doc_id) OVER o THEN greatest(k, first_value(k) OVER o + m) ELSE k END AS cut
+      FROM z WINDOW o AS (PARTITION BY kind, content ORDER BY doc_id, k)),
+p AS (SELECT DISTINCT r.doc_id, unnest(range(coalesce(u.i, cut), last + 1)) AS i
+      FROM r LEFT JOIN u ON kind = 'sentences' AND u.doc_id = r.doc_id AND u.k = cut WHERE nth > 1)
 SELECT d.doc_id, CAST(len(l) AS BIGINT) AS n_lines, count(p.i) AS n_removed
 FROM d LEFT JOIN p USING (doc_id) GROUP BY d.doc_id, len(l)
 """
@@ -84,16 +87,17 @@ def passages(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, whole, s, e) for every passage that occurs earlier in the corpus.
+    """(doc_id, whole, s, e) for every passage that occurs earlier in the corpus, without what the first occurrence covers.
 
     Passages are compared by two 64-bit hashes.  Counting merges within tasks
     before the shuffle, so a passage in a third of all documents arrives as one
     row per task.
     """
     found = passages(docs)
-    first = (found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "s")).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = (found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "s", "e")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("a", "b", "first"))
-    return found.join(first, ["a", "b"]).where("struct(doc_id, s) > first").select("doc_id", "whole", "s", "e")
+    return found.join(first, ["a", "b"]).where("struct(doc_id, s) > struct(first.doc_id, first.s)").select(
+        "doc_id", "whole", F.expr("if(doc_id = first.doc_id, greatest(s, first.e), s)").alias("s"), "e")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

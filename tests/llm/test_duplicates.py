@@ -73,6 +73,16 @@ def test_repeated_sentences_in_any_layout(spark):
         2: "Other start. Other end.", 3: "Third start.\nThird end.", 5: "Behind.\nLast line.", 9: "New. Newer."}
 
 
+def test_a_run_of_equal_lines_keeps_its_first_passage(spark):
+    """Made-up texts: equal lines in a row, and equal sentences in one line."""
+    said = " ".join(f"word{k}" for k in range(30)) + "."
+    given = {1: "\n".join("aaaa"), 2: "\n".join("xbbbbbby"), 3: " ".join([said] * 6), 4: "\n".join("aaa")}
+    docs = spark.createDataFrame(list(given.items()), "doc_id long, text string")
+    got = lines.remove_repeated_lines(docs)
+    assert rows(got, "doc_id", "n_lines", "n_removed") == in_sql(lines.REPEATED_LINES_SQL, docs)
+    assert dict(rows(got, "doc_id", "text")) == {1: "a\na\na", 2: "x\nb\nb\nb\ny", 3: " ".join([said] * 2), 4: ""}
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_groups(docs, texts, words):
     sets = {}
