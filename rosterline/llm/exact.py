@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from rosterline.llm.frames import ascii_lower, documents, fresh_name
 from rosterline.session import fresh_location
 
+#: Digests that one bucket of a fresh index is meant to hold, and its fewest buckets.
+BUCKET_ROWS, BUCKETS = 5_000_000, 64
 INDEX_SCHEMA = "digest binary, keep_id bigint, group_size bigint"
 
 #: The same result in SQL, over a view of the documents.
@@ -27,7 +29,7 @@ FROM d WINDOW w AS (PARTITION BY text_sha256)
 """
 
 
-def create_index(spark: SparkSession, table: str, path: str, buckets: int = 64) -> None:
+def create_index(spark: SparkSession, table: str, path: str, buckets: int = BUCKETS) -> None:
     """Register the digest index stored at ``path``; a new path starts an empty index."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({INDEX_SCHEMA}) USING parquet "
               f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
@@ -38,7 +40,7 @@ def digests(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.unhex(F.sha2(ascii_lower(F.col("text")), 256)).alias("digest"))
 
 
-def append_new(marked: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+def append_new(marked: DataFrame, table: str, buckets: int = BUCKETS) -> DataFrame:
     """Append the digests that the index lacks, and return the index as it then stands.
 
     ``marked`` comes from :func:`digests`.  Of equal texts in one delivery the
@@ -54,17 +56,19 @@ def append_new(marked: DataFrame, table: str, buckets: int = 64) -> DataFrame:
     return spark.table(table)
 
 
-def exact_groups(docs: DataFrame, table: str | None = None, buckets: int = 64) -> DataFrame:
+def exact_groups(docs: DataFrame, table: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """One row per document with the representative of its text.
 
     Columns: doc_id, keep_id (the row that stays), group_size, kept,
     text_sha256.  Without ``table`` a fresh index is started under the shared
-    checkpoint folder.  Empty and null texts are equal to each other; an empty
+    checkpoint folder, with more buckets than ``buckets`` where the documents need
+    them.  Empty and null texts are equal to each other; an empty
     table gives an empty result; other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
     if table is None:
         table = fresh_name("digest_index")
+        buckets = max(buckets, -(-docs.count() // BUCKET_ROWS))
         create_index(spark, table, fresh_location(spark, table), buckets)
     marked = digests(docs)
     index = append_new(marked, table, buckets)
