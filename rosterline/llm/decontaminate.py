@@ -18,6 +18,8 @@ from rosterline.llm.frames import ascii_lower, broadcast_if_small, documents, st
 
 SPAN = 10
 GRAM = 5
+#: Items of fewer words are too common to condemn a document that holds them.
+TELLING_WORDS = 8
 #: Benchmark rows up to which a broadcast is allowed (16 bytes each); beyond it the joins shuffle.
 BROADCAST_ROWS = 1_000_000
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -110,8 +112,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = TELLING_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold a window of a benchmark item of at least ``least_words`` words."""
+    benchmark = benchmark.where(F.size(word_hashes(F.col("text"))) >= least_words)
     return docs.join(benchmark_hits(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
 
 
