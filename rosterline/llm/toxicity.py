@@ -28,11 +28,14 @@ YOU = ["you", "your", "yours", "u", "tu", "te", "du", "dich", "dir", "vous", "to
 FIT_ROWS = 20_000
 #: Words that the learned lexicon holds at most.
 LEARNED_WORDS = 100
-MEASURES = ["insults", "learned", "distinct", "per_100", "near_you", "capitals", "shouted", "punctuation", "hidden", "log_words"]
+MEASURES = ["insults", "learned", "distinct", "per_100", "near_you", "capitals", "shouted", "punctuation", "hidden", "disguised", "log_words"]
+#: A word with digits or signs between its letters, and the letters that these stand for; a star stands for any.
+DISGUISED = r"[a-z]++(?:[0-9@$!*]++[a-z]++)++"
+SIGNS, LETTERS = "0134578@$!*", "oieastbasi"
 
 
 def words_of(text: Column) -> Column:
-    """Lower-cased words; signs that replace letters inside a word stay with it."""
+    """Lower-cased words; everything but letters separates them."""
     return F.array_remove(F.split(ascii_lower(text), r"[^a-z\x80-\x{10FFFF}]+"), "")
 
 
@@ -58,8 +61,12 @@ def measures(docs: DataFrame, learned: list[str]) -> DataFrame:
         return F.length(F.regexp_replace(text, pattern, "")) / size
 
     every = [*dict.fromkeys([*INSULTS, *learned])]
+    def unmasked(words: str) -> str:
+        return f"transform({words}, x -> translate(x, '{SIGNS}', '{LETTERS}'))"
+
     # A join would spread one text over many rows; the lists are short and fixed, so they stay in the expression.
-    out = docs.withColumn("w", words_of(text)).withColumn("bad", F.expr(f"filter(w, x -> x in ({', '.join(map(repr, every))}))"))
+    out = (docs.withColumn("w", words_of(text)).withColumn("masked", F.regexp_extract_all(ascii_lower(text), F.lit(DISGUISED), F.lit(0)))
+           .withColumn("bad", F.expr(f"filter(concat(w, {unmasked('masked')}), x -> x in ({', '.join(map(repr, every))}))")))
     near = rf"\b({'|'.join(YOU)})\b(\W+\w+){{0,3}}?\W+({'|'.join(every)})\b|\b({'|'.join(every)})\b(\W+\w+){{0,3}}?\W+({'|'.join(YOU)})\b"
     return out.select(
         *docs.columns,
@@ -69,14 +76,16 @@ def measures(docs: DataFrame, learned: list[str]) -> DataFrame:
         (100.0 * F.size("bad") / F.greatest(F.size("w"), F.lit(1))).alias("per_100"),
         F.when(F.size("bad") > 0, F.regexp_count(F.lower(text), F.lit(near))).otherwise(0).cast("double").alias("near_you"),
         rate("[^A-Z]+").alias("capitals"), rate(r"[^!?]+").alias("shouted"), rate(r"[^.,;:!?]+").alias("punctuation"),
-        rate(r"[^*$@#%&0-9]+").alias("hidden"), F.log1p(F.size("w")).alias("log_words"))
+        rate(r"[^*$@#%&0-9]+").alias("hidden"),
+        (100.0 * F.size("masked") / F.greatest(F.size("w"), F.lit(1))).alias("disguised"), F.log1p(F.size("w")).alias("log_words"))
 
 
-def train(docs: DataFrame, labels: DataFrame, seed: int = 7) -> tuple[list[str], PipelineModel]:
+def train(docs: DataFrame, labels: DataFrame, seed: int = 7) -> tuple[list[str], PipelineModel | None]:
     """The learned lexicon and the fitted trees with their calibration.
 
     ``labels`` holds doc_id and label (0 or 1).  At most FIT_ROWS texts are used.
-    A third of them is kept from the trees for the calibration.
+    A third of them is kept from the trees for the calibration.  There is no model
+    if the trees lack texts of either label, or the calibration has none.
     """
     chosen = (labels.where("doc_id is not null and label in (0, 1)").select("doc_id", "label")
               .orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(FIT_ROWS))
@@ -84,6 +93,9 @@ def train(docs: DataFrame, labels: DataFrame, seed: int = 7) -> tuple[list[str],
     part = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(3))
     lexicon = learn_lexicon(texts.where(part > 0))
     fit = stored(measures(texts, lexicon).withColumn("part", part).withColumn("label", F.col("label").cast("double")), "toxicity-fit")
+    kinds = {(r.fits, r.label) for r in fit.select((F.col("part") > 0).alias("fits"), "label").distinct().collect()}
+    if not {(True, 0.0), (True, 1.0)} <= kinds or all(fits for fits, _ in kinds):
+        return lexicon, None
     trees = Pipeline(stages=[
         VectorAssembler(inputCols=MEASURES, outputCol="measures"),
         GBTClassifier(featuresCol="measures", labelCol="label", maxDepth=4, maxIter=25, stepSize=0.2, seed=seed),
@@ -97,8 +109,13 @@ def _raw(df: DataFrame) -> DataFrame:
     return df.withColumn("raw", vector_to_array("probability")[1])
 
 
-def score(docs: DataFrame, lexicon: list[str], model: PipelineModel) -> DataFrame:
-    """doc_id and score, the probability of label 1, for every row; empty texts get one too."""
+def score(docs: DataFrame, lexicon: list[str], model: PipelineModel | None) -> DataFrame:
+    """doc_id and score, the probability of label 1, for every row; empty texts get one too.
+
+    Without a model every score is 0.
+    """
+    if model is None:
+        return docs.select("doc_id", F.lit(0.0).alias("score"))
     *trees, calibration = model.stages
     scored = reduce(lambda df, stage: stage.transform(df), trees, measures(docs.select("doc_id", "text"), lexicon).drop("text"))
     return calibration.transform(_raw(scored)).select("doc_id", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))

@@ -122,6 +122,14 @@ def test_benchmark_windows(spark, docs, texts):
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_short_benchmark_items_condemn_no_document(spark):
+    """Made-up texts and items: one common word, and a whole question."""
+    question = "which river runs under the three old stone bridges"
+    docs = spark.createDataFrame([(1, f"He asked {question} today."), (2, "The river is old."), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "river"), ("b", question), ("c", None)], "item_id string, text string")
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()} == {2, 3}
+
+
 def test_quality_keeps_prose_and_rejects_noise(spark):
     rng = np.random.default_rng(6)
     good = [" ".join(rng.choice(["the", "river", "runs", "under", "old", "stone", "bridges"], 60)) + "." for _ in range(300)]
@@ -174,6 +182,17 @@ def test_shards_of_the_language_model_add_up(docs, nothing, monkeypatch):
     assert quality.grade(docs, nothing.select("doc_id")).where("not kept").count() == 3  # the null and the empty texts
 
 
+def test_toxicity_without_labels_and_with_disguised_words(spark):
+    """Made-up texts with insults written in signs."""
+    docs = spark.createDataFrame([(1, "You id1ot, you m0r0n."), (2, "Version 2 of b2b tools."), (3, None), (4, "a1" * 200_000 + "a")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r for r in toxicity.measures(docs, []).collect()}
+    assert (got[1].insults, got[1].disguised > 0, got[2].insults, got[3].disguised, got[4].insults) == (2, True, 0, 0, 0)
+    for labels in ([], [(1, 1)], [(2, 0), (3, None)]):
+        lexicon, model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, label int"))
+        assert {r.score for r in toxicity.score(docs, lexicon, model).collect()} == {0.0}
+
+
 def test_toxicity_on_held_out_texts(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = toxicity.toxicity_scores(spark, root)
