@@ -1,10 +1,9 @@
 """Word-vector operators: parse a headerless text file, look up tokens, find nearest neighbours.
 
-Exact neighbours: candidate vectors are spread over blocks; every query is
-sent to every block (the query side is small), each block keeps only its
-local top-k per query in one NumPy matrix product, and a per-query window
-merges the block results.  No pair of rows is emitted beyond k per query per
-block, and no side is collected to the driver.
+Exact neighbours: queries and candidates are packed into blocks and written
+down once; a task reads its part of the queries and lets blocks of candidates
+pass, keeping only the best k per query.  Disk use grows with the vectors, not
+with their pairs, and no side is collected to the driver.
 
 Approximate neighbours: an inverted-file index.  MLlib k-means clusters the
 unit vectors; a query is compared exactly only with the tokens of its
@@ -95,45 +94,89 @@ def nonzero(vectors: DataFrame) -> DataFrame:
 
 NEIGHBOURS = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("neighbour", T.StringType()),
                            T.StructField("similarity", T.DoubleType())])
+# Similarities looked at together: queries by candidates, small enough for a core's cache.
+SLICE_QUERIES, SLICE_CANDIDATES = 256, 2048
+# Finds held before they are merged with the best ones so far.
+HELD_FINDS = 1_000_000
 
 
-def _unit_rows(vectors: pd.Series) -> np.ndarray:
-    m = np.array([np.asarray(v, dtype=np.float32).astype(np.float64) for v in vectors])
-    if m.size == 0:
-        return m.reshape(0, 0)
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    m = vectors.astype(np.float64)
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
+def _stacked(vectors: pd.Series) -> np.ndarray:
+    return np.array([np.asarray(v, dtype=np.float32) for v in vectors])
+
+
+class Nearest:
+    """The ``k`` nearest candidates of each query so far, while blocks of candidates pass by.
+
+    A single-precision product tells which candidates may enter; those alone
+    are scored in double precision.  Ties fall to the smallest ``place``.
+    """
+
+    def __init__(self, tokens: np.ndarray, k: np.ndarray, vectors: np.ndarray):
+        self.tokens, self.k, self.unit = tokens, k, _unit_rows(vectors)
+        self.single = self.unit.astype(np.float32)
+        self.margin = np.float32((self.unit.shape[1] + 8) * np.finfo(np.float32).eps)
+        self.least = np.where(k > 0, -np.inf, np.inf).astype(np.float32)
+        self.row, self.similarity = np.zeros(0, np.int64), np.zeros(0)
+        self.place, self.neighbour = np.zeros(0, np.int64), np.zeros(0, object)
+
+    def add(self, tokens: np.ndarray, places: np.ndarray, vectors: np.ndarray) -> None:
+        """Let a block of candidates pass."""
+        unit = _unit_rows(vectors)
+        single = np.ascontiguousarray(unit.T, dtype=np.float32)
+        # The first candidates set a bound for the many that follow, so slices start small.
+        start, step = 0, SLICE_CANDIDATES if len(self.row) else 64
+        while start < len(tokens):
+            found, held = [], 0
+            for at in range(0, len(self.k), SLICE_QUERIES):
+                likely = self.single[at:at + SLICE_QUERIES] @ single[:, start:start + step] >= self.least[at:at + SLICE_QUERIES, None]
+                hits = np.flatnonzero(likely)
+                if len(hits):
+                    found.append((hits // likely.shape[1] + at, hits % likely.shape[1] + start))
+                    held += len(hits)
+                if held > HELD_FINDS:
+                    self._merge(found, tokens, places, unit)
+                    found, held = [], 0
+            self._merge(found, tokens, places, unit)
+            start, step = start + step, min(2 * step, SLICE_CANDIDATES)
+
+    def _merge(self, found: list, tokens: np.ndarray, places: np.ndarray, unit: np.ndarray) -> None:
+        if not found:
+            return
+        row, column = (np.concatenate(side) for side in zip(*found, strict=True))
+        other = tokens[column] != self.tokens[row]
+        row, column = row[other], column[other]
+        touched = np.zeros(len(self.k), bool)
+        touched[row] = True
+        old = touched[self.row]
+        rows = np.concatenate([self.row[old], row])
+        similarity = np.concatenate([self.similarity[old], np.einsum("ij,ij->i", self.unit[row], unit[column])])
+        place = np.concatenate([self.place[old], places[column]])
+        neighbour = np.concatenate([self.neighbour[old], tokens[column]])
+        order = np.lexsort((place, -np.round(similarity, TIE_DIGITS), rows))
+        ranked = rows[order]
+        rank = np.arange(len(ranked)) - np.searchsorted(ranked, ranked)
+        kept = order[rank < self.k[ranked]]
+        full = order[rank == self.k[ranked] - 1]
+        self.least[rows[full]] = similarity[full].astype(np.float32) - self.margin
+        self.row, self.similarity = np.concatenate([self.row[~old], rows[kept]]), np.concatenate([self.similarity[~old], similarity[kept]])
+        self.place, self.neighbour = np.concatenate([self.place[~old], place[kept]]), np.concatenate([self.neighbour[~old], neighbour[kept]])
+
+
 def block_top_k(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
     """Top-k candidates of each query within one block (ties by token)."""
     if queries.empty or candidates.empty:
         return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "neighbour": pd.Series(dtype=object),
                              "similarity": pd.Series(dtype="float64")})
-    q = _unit_rows(queries["qvector"])
-    c = _unit_rows(candidates["vector"])
-    tokens = candidates["token"].to_numpy(dtype=object)
-    sims = q @ c.T
-    out_q, out_t, out_s = [], [], []
-    for i, (qid, qtok, k) in enumerate(zip(queries["query_id"], queries["qtoken"], queries["k"])):
-        row = sims[i]
-        keep = tokens != qtok
-        idx = np.nonzero(keep)[0]
-        if len(idx) == 0 or k < 1:
-            continue
-        k = int(min(k, len(idx)))
-        vals = row[idx]
-        rounded = np.round(vals, TIE_DIGITS)
-        if k < len(idx):
-            cut = np.partition(rounded, len(idx) - k)[len(idx) - k]
-            sel = idx[rounded >= cut]
-        else:
-            sel = idx
-        order = sorted(sel.tolist(), key=lambda j: (-round(float(row[j]), TIE_DIGITS), tokens[j]))[:k]
-        out_q.extend([qid] * len(order))
-        out_t.extend(tokens[order].tolist())
-        out_s.extend(row[order].tolist())
-    return pd.DataFrame({"query_id": pd.Series(out_q, dtype="int64"), "neighbour": pd.Series(out_t, dtype=object),
-                         "similarity": pd.Series(out_s, dtype="float64")})
+    nearest = Nearest(queries["qtoken"].to_numpy(dtype=object), queries["k"].to_numpy(dtype=np.int64), _stacked(queries["qvector"]))
+    candidates = candidates.sort_values("token")
+    nearest.add(candidates["token"].to_numpy(dtype=object), np.arange(len(candidates)), _stacked(candidates["vector"]))
+    return pd.DataFrame({"query_id": queries["query_id"].to_numpy()[nearest.row], "neighbour": pd.Series(nearest.neighbour, dtype=object),
+                         "similarity": nearest.similarity})
 
 
 def _cogroup_top_k(key, queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
@@ -148,29 +191,79 @@ def rank_neighbours(pairs: DataFrame) -> DataFrame:
     return ranked.filter(F.col("rank") <= F.col("k")).select("query_id", "rank", "neighbour", "similarity")
 
 
-def grid_top_k(queries: DataFrame, candidates: DataFrame, query_rows: int = 4096,
-               candidate_rows: int = 65536, min_cells: int | None = None) -> DataFrame:
-    """Exact top-k by cosine over a grid of (query block, candidate block) cells.
+def _blocks(rows: DataFrame, parts: int, order: str, place: str | None = None) -> DataFrame:
+    """``rows`` in ``parts`` ranges of ``order``, packed into few rows that hold a list of every column.
+
+    They are written down, since every part is read many times.  ``place``
+    names a further column that counts up in that order over all parts.
+    """
+    def pack(batches):
+        import pyarrow as pa
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, batch.num_rows], c) for c in batch.columns],
+                                                 batch.schema.names)
+
+    ranged = rows.repartitionByRange(parts, order).sortWithinPartitions(order)
+    if place:
+        ranged = ranged.withColumn(place, F.monotonically_increasing_id())
+    packed = T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in ranged.schema])
+    return ranged.mapInArrow(pack, packed).checkpoint()
+
+
+def _meet(batches):
+    """The nearest candidates of each query in a task, from rows that each hold a block of either side."""
+    import pyarrow as pa
+
+    def matrix(lists) -> np.ndarray:
+        return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+    asked = {}
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name).slice(i, 1) for name in batch.schema.names}
+            block = row["block"][0].as_py()
+            side = {name: lists.flatten() for name, lists in row.items() if name != "block"}
+            if block not in asked:
+                asked[block] = side["query_id"], side["k"], Nearest(
+                    side["qtoken"].to_numpy(zero_copy_only=False), side["k"].to_numpy(), matrix(side["qvector"]))
+            asked[block][2].add(side["token"].to_numpy(zero_copy_only=False), side["place"].to_numpy(), matrix(side["vector"]))
+    for ids, k, nearest in asked.values():
+        order = np.lexsort((nearest.place, -np.round(nearest.similarity, TIE_DIGITS), nearest.row))
+        rows, starts = np.unique(nearest.row[order], return_index=True)
+        found = pa.StructArray.from_arrays([pa.array(nearest.neighbour[order], pa.string()), pa.array(nearest.similarity[order])],
+                                           ["token", "similarity"])
+        lists = pa.ListArray.from_arrays(pa.array([*starts, len(order)], pa.int32()), found)
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), k.take(pa.array(rows)), lists], ["query_id", "k", "neighbours"])
+
+
+def nearest_lists(queries: DataFrame, candidates: DataFrame, query_rows: int = 4096, candidate_rows: int = 65536) -> DataFrame:
+    """``query_id, neighbours``: exactly the ``k`` nearest tokens of each query by cosine, best first.
 
     ``queries``: ``query_id, qtoken, k, qvector``; ``candidates``: ``token, vector``.
-    Block counts follow the row counts so that one cell holds at most about
-    ``query_rows`` queries and ``candidate_rows`` candidates; each query is
-    copied to every candidate block and each candidate to every query block.
-    Every cell keeps only its local top-k per query, and a window merges them.
+    Each part of about ``query_rows`` queries meets each part of about
+    ``candidate_rows`` candidates in a task.  Parts are read where they were
+    written instead of being copied for every part they meet, and candidates
+    pass a task block by block.  Queries without any neighbour give no row.
     """
     spark = candidates.sparkSession
     ship_package(spark)
-    n_q = queries.count()
-    n_c = candidates.count()
-    cores = min_cells or spark.sparkContext.defaultParallelism
-    qb = max(1, math.ceil(n_q / query_rows))
-    cb = max(1, math.ceil(n_c / candidate_rows), math.ceil(cores / qb))
-    q = queries.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(qb)).cast("int")) \
-        .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1))))
-    c = candidates.withColumn("cb", F.pmod(F.xxhash64("token"), F.lit(cb)).cast("int")) \
-        .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    local = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(_cogroup_top_k, NEIGHBOURS)
-    return rank_neighbours(local.join(queries.select("query_id", "k"), "query_id"))
+    total = candidates.count()
+    query_parts = max(1, math.ceil(queries.count() / query_rows))
+    parts = max(1, math.ceil(total / candidate_rows), math.ceil(spark.sparkContext.defaultParallelism / query_parts))
+    asked = _blocks(queries.select("query_id", "qtoken", F.col("k").cast("long").alias("k"), "qvector"), query_parts, "query_id")
+    known = _blocks(candidates.select("token", "vector"), max(parts, math.ceil(total / 65536)), "token", "place").coalesce(parts)
+    # The hint keeps both sides where they are; the right one is held in memory, the left one streams.
+    pairs = known.crossJoin(asked.withColumn("block", F.monotonically_increasing_id()).hint("shuffle_replicate_nl"))
+    id_type = queries.schema["query_id"].dataType.simpleString()
+    found = pairs.mapInArrow(_meet, f"query_id {id_type}, k bigint, neighbours array<struct<token:string,similarity:double>>")
+    if parts == 1:
+        return found.select("query_id", "neighbours")
+    order = F.transform(F.flatten(F.collect_list("neighbours")), lambda n: F.struct(
+        (-F.round(n["similarity"], TIE_DIGITS)).alias("far"), n["token"].alias("token"), n["similarity"].alias("similarity")))
+    merged = found.groupBy("query_id").agg(F.array_sort(order).alias("all"), F.max("k").cast("int").alias("k"))
+    return merged.select("query_id", F.transform(F.slice("all", 1, F.col("k")), lambda n: F.struct(
+        n["token"].alias("token"), n["similarity"].alias("similarity"))).alias("neighbours"))
 
 
 def exact_neighbours(queries: DataFrame, vectors: DataFrame, query_rows: int = 4096,
@@ -184,22 +277,18 @@ def exact_neighbours(queries: DataFrame, vectors: DataFrame, query_rows: int = 4
     cand = nonzero(vectors).select("token", "vector")
     q = (queries.join(nonzero(vectors).select(F.col("token"), F.col("vector").alias("qvector")), "token")
          .select("query_id", F.col("token").alias("qtoken"), "k", "qvector"))
-    return grid_top_k(q, cand, query_rows, candidate_rows)
+    return nearest_lists(q, cand, query_rows, candidate_rows).select("query_id", F.posexplode("neighbours").alias("at", "n")).select(
+        "query_id", (F.col("at") + 1).alias("rank"), F.col("n.token").alias("neighbour"), F.col("n.similarity").alias("similarity"))
 
 
-def all_pairs_neighbours(vectors: DataFrame, k: int = 10, block_rows: int = 4096) -> DataFrame:
-    """Top-k neighbours of every token with a non-zero vector: every token is a query.
+def all_pairs_neighbours(vectors: DataFrame, k: int = 10, query_rows: int = 8192, candidate_rows: int = 4_000_000) -> DataFrame:
+    """``token, neighbours``: the ``k`` nearest tokens of every token with a non-zero vector, best first.
 
-    Each token gets a dense, exact query id from a distributed rank of its hash.
+    Up to ``candidate_rows`` tokens, every list is complete when its task ends.
     """
-    from rosterline.operators.ranking import rank_by_hash
-
     cand = nonzero(vectors).select("token", "vector")
-    ranked = rank_by_hash(cand.withColumn("_h", F.md5(F.col("token"))), "_h", "token", out="query_id")
-    q = ranked.select("query_id", F.col("token").alias("qtoken"), F.lit(k).alias("k"),
-                      F.col("vector").alias("qvector"))
-    ranked = grid_top_k(q, cand, block_rows, block_rows)
-    return ranked.join(q.select("query_id", F.col("qtoken").alias("token")), "query_id")
+    q = cand.select(F.col("token").alias("query_id"), F.col("token").alias("qtoken"), F.lit(k).alias("k"), F.col("vector").alias("qvector"))
+    return nearest_lists(q, cand, query_rows, candidate_rows).withColumnRenamed("query_id", "token")
 
 
 def ivf_index(vectors: DataFrame, clusters: int | None = None, seed: int = 7, iterations: int = 8):

@@ -152,14 +152,8 @@ def word_neighbour_report(spark: SparkSession, root: str, report: str | None = N
 
 def vocab_neighbour_index(spark: SparkSession, root: str, k: int = 10, location: str | None = None) -> DataFrame:
     """The k nearest tokens of every token, written as a table keyed by token."""
-    pairs = V.all_pairs_neighbours(searchable(spark, root), k)
-    index = pairs.groupBy("token").agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity")))
-                                       .alias("_nb"))
-    index = index.select("token", F.transform("_nb", lambda s: F.struct(s["neighbour"].alias("token"),
-                                                                      s["similarity"].alias("similarity")))
-                         .alias("neighbours"))
     path = location or fresh_location(spark, "vocab_neighbours")
-    index.write.mode("overwrite").parquet(path)
+    V.all_pairs_neighbours(searchable(spark, root), k).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -99,3 +99,16 @@ def test_splitting_large_clusters_keeps_results(spark):
     key = lambda r: (r["query_id"], r["rank"])
     assert [(key(r), r["neighbour"]) for r in sorted(whole, key=key)] == \
         [(key(r), r["neighbour"]) for r in sorted(split, key=key)]
+
+
+def test_whole_vocabulary_lists_are_made_without_copying_vectors(spark):
+    rng = np.random.default_rng(8)
+    tokens = [f"t{i}" for i in range(500)]
+    mat = rng.standard_normal((500, 25)).astype(np.float32)
+    mat[100:140] = mat[100]
+    vecs = spark.createDataFrame([(t, [float(x) for x in v]) for t, v in zip(tokens, mat)], "token string, vector array<float>")
+    lists = V.all_pairs_neighbours(vecs, 10, query_rows=50)
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Generate" not in plan
+    got = {r.token: [n.token for n in r.neighbours] for r in lists.collect()}
+    assert got == {t: _brute(tokens, mat.astype(np.float64), t, 10) for t in tokens}
