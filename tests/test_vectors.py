@@ -1,6 +1,9 @@
 """Word vectors: loading rules and nearest neighbours against brute force."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from rosterline.operators import vectors as V
@@ -112,3 +115,18 @@ def test_whole_vocabulary_lists_are_made_without_copying_vectors(spark):
     assert "Exchange" not in plan and "Generate" not in plan
     got = {r.token: [n.token for n in r.neighbours] for r in lists.collect()}
     assert got == {t: _brute(tokens, mat.astype(np.float64), t, 10) for t in tokens}
+
+
+def test_a_full_block_of_queries_takes_little_memory():
+    rng = np.random.default_rng(9)
+    mat = list(rng.standard_normal((40_000, 25)).astype(np.float32))
+    candidates = pd.DataFrame({"token": [f"t{i}" for i in range(len(mat))], "vector": mat})
+    queries = pd.DataFrame({"query_id": range(4096), "qtoken": candidates["token"][:4096], "k": 10, "qvector": mat[:4096]})
+    tracemalloc.start()
+    try:
+        found = V.block_top_k(queries, candidates)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 40_960
+    assert peak < 400e6
