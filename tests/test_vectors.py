@@ -130,3 +130,17 @@ def test_a_full_block_of_queries_takes_little_memory():
         tracemalloc.stop()
     assert len(found) == 40_960
     assert peak < 400e6
+
+
+def test_many_lookups_keep_their_own_number_of_neighbours(spark):
+    rng = np.random.default_rng(10)
+    tokens = [f"t{i}" for i in range(200)]
+    mat = rng.standard_normal((200, 25)).astype(np.float32)
+    vecs = spark.createDataFrame([(t, [float(x) for x in v]) for t, v in zip(tokens, mat)], "token string, vector array<float>")
+    queries = spark.createDataFrame([(i, tokens[i % 200], i % 7) for i in range(600)], "query_id long, token string, k int")
+    found = V.exact_neighbours(queries, vecs, query_rows=100, candidate_rows=60).collect()
+    got = {}
+    for r in sorted(found, key=lambda r: (r.query_id, r.rank)):
+        got.setdefault(r.query_id, []).append(r.neighbour)
+    assert got == {i: _brute(tokens, mat.astype(np.float64), tokens[i % 200], i % 7) for i in range(600) if i % 7}
+    assert "Generate explode" not in V.exact_neighbours(queries, vecs)._jdf.queryExecution().executedPlan().toString()
