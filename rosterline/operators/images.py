@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from rosterline.functions import pixels as PX
 from rosterline.session import ship_package
@@ -29,7 +29,7 @@ FLOATS = T.ArrayType(T.FloatType())
 DOUBLES = T.ArrayType(T.DoubleType())
 
 # Pictures handed on together: a 224 x 224 float picture is 600 KB.
-SLICE_ROWS = 64
+SLICE_ROWS, ROWS = 64, 16
 
 
 def picture_udf(returns: T.DataType):
@@ -54,43 +54,67 @@ def picture_udf(returns: T.DataType):
     return wrap
 
 
+def float_lists(rows: list):
+    """Float arrays, or None, as one Arrow column whose values are copied in bulk."""
+    import pyarrow as pa
+
+    ends = np.cumsum([0 if r is None else len(r) for r in rows], dtype=np.int32)
+    starts = pa.array([0, *ends], mask=np.array([*(r is None for r in rows), False]))
+    values = [r for r in rows if r is not None]
+    return pa.ListArray.from_arrays(starts, pa.array(np.concatenate(values) if values else np.zeros(0, np.float32), pa.float32()))
+
+
+def rgb_pictures(rows: list):
+    """(height, width, samples) of each picture as one Arrow column."""
+    import pyarrow as pa
+
+    heights, widths, data = zip(*rows, strict=True)
+    return pa.StructArray.from_arrays([pa.array(heights, pa.int32()), pa.array(widths, pa.int32()), pa.array(data, pa.binary())],
+                                      ["height", "width", "data"])
+
+
+def row_udf(returns: T.DataType, column):
+    """A UDF for work on one picture; ``column`` makes an Arrow column of the results of ROWS pictures (see :func:`picture_udf`)."""
+    def wrap(work):
+        import pyarrow as pa
+
+        def run(batches):
+            for batch in batches:
+                columns = batch if isinstance(batch, tuple) else (batch,)
+                for at in range(0, len(columns[0]), ROWS):
+                    yield column([work(*row) for row in zip(*(c.slice(at, ROWS).to_pylist() for c in columns), strict=True)])
+
+        one = len(inspect.signature(work).parameters) == 1
+        run.__annotations__ = {"batches": Iterator[pa.Array] if one else Iterator[tuple[pa.Array, ...]], "return": Iterator[pa.Array]}
+        return arrow_udf(run, returns).asNondeterministic()
+    return wrap
+
+
 def _image(height, width, channels, data) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8).reshape(int(height), int(width), int(channels))
 
 
-@picture_udf(RGB)
-def rgb_udf(height: pd.Series, width: pd.Series, channels: pd.Series, data: pd.Series) -> pd.DataFrame:
-    out = []
-    for h, w, c, d in zip(height, width, channels, data):
-        out.append((h, w, PX.to_rgb(_image(h, w, c, d)).tobytes()))
-    return pd.DataFrame(out, columns=["height", "width", "data"])
+@row_udf(RGB, rgb_pictures)
+def rgb_udf(height: int, width: int, channels: int, data: bytes) -> tuple:
+    return height, width, PX.to_rgb(_image(height, width, channels, data)).tobytes()
 
 
 def _resize_udf(out_h: int, out_w: int):
-    @picture_udf(RGB)
-    def resize(height: pd.Series, width: pd.Series, data: pd.Series) -> pd.DataFrame:
-        out = []
-        for h, w, d in zip(height, width, data):
-            img = PX.resize_bicubic(_image(h, w, 3, d), out_h, out_w)
-            out.append((out_h, out_w, img.tobytes()))
-        return pd.DataFrame(out, columns=["height", "width", "data"])
+    @row_udf(RGB, rgb_pictures)
+    def resize(height: int, width: int, data: bytes) -> tuple:
+        return out_h, out_w, PX.resize_bicubic(_image(height, width, 3, data), out_h, out_w).tobytes()
     return resize
 
 
-@picture_udf(FLOATS)
-def unit_udf(data: pd.Series) -> pd.Series:
-    return pd.Series([(np.frombuffer(d, dtype=np.uint8).astype(np.float32) / np.float32(127.5) - np.float32(1.0))
-                      for d in data])
+@row_udf(FLOATS, float_lists)
+def unit_udf(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype=np.uint8).astype(np.float32) / np.float32(127.5) - np.float32(1.0)
 
 
-@picture_udf(FLOATS)
-def mean_bgr_udf(data: pd.Series) -> pd.Series:
-    means = np.array(PX.BGR_MEANS, dtype=np.float64)
-    out = []
-    for d in data:
-        px = np.frombuffer(d, dtype=np.uint8).reshape(-1, 3)[:, ::-1].astype(np.float64) - means
-        out.append(px.astype(np.float32).reshape(-1))
-    return pd.Series(out)
+@row_udf(FLOATS, float_lists)
+def mean_bgr_udf(data: bytes) -> np.ndarray:
+    bgr = np.frombuffer(data, dtype=np.uint8).reshape(-1, 3)[:, ::-1]
+    return (bgr.astype(np.float64) - np.array(PX.BGR_MEANS)).astype(np.float32).reshape(-1)
 
 
 @picture_udf(DOUBLES)
@@ -107,10 +131,9 @@ def _prepare_udf(out_h: int, out_w: int, mode: str):
             return img.astype(np.float32).reshape(-1) / np.float32(127.5) - np.float32(1.0)
         return (img.reshape(-1, 3)[:, ::-1].astype(np.float64) - means).astype(np.float32).reshape(-1)
 
-    @picture_udf(FLOATS)
-    def prepare(height: pd.Series, width: pd.Series, channels: pd.Series, data: pd.Series) -> pd.Series:
-        return pd.Series([None if d is None else prepared(_image(h, w, c, d))
-                          for h, w, c, d in zip(height, width, channels, data, strict=True)], dtype=object)
+    @row_udf(FLOATS, float_lists)
+    def prepare(height: int, width: int, channels: int, data: bytes) -> np.ndarray | None:
+        return None if data is None else prepared(_image(height, width, channels, data))
     return prepare
 
 
