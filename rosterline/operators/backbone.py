@@ -1,7 +1,7 @@
-"""Frozen image backbones applied with ``predict_batch_udf``.
+"""Frozen image backbones applied to Arrow batches of prepared pictures.
 
-``predict_batch_udf`` loads the model once per Python worker and feeds it
-Arrow batches of prepared pictures, so no row loads a model.  A backbone is
+Each task loads the model once, and pixels and feature maps pass as whole
+Arrow buffers, so neither a row nor a value is handled by itself.  A backbone is
 given as a factory returning ``f(batch) -> feature maps`` for a batch of
 ``(n, 224, 224, 3)`` float arrays: :func:`onnx_backbone` wraps an ONNX file
 (when onnxruntime is installed), and :func:`projection_backbone` is a fixed,
@@ -10,12 +10,14 @@ seeded stand-in used when no pretrained weights are available.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column
 from pyspark.sql import types as T
+from pyspark.sql.functions import arrow_udf
+
+from rosterline.operators.images import float_lists
 
 
 def projection_backbone(grid: int = 7, channels: int = 1280, size: int = 224, seed: int = 0) -> Callable:
@@ -81,6 +83,15 @@ def onnx_backbone(path: str, size: int = 224) -> Callable:
 
 def backbone_column(pixels: Column, make_model: Callable, size: int = 224, batch_size: int = 16) -> Column:
     """Feature maps (flattened, float) for a column of prepared pixels of length size * size * 3."""
-    udf = predict_batch_udf(make_model, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size,
-                            input_tensor_shapes=[[size * size * 3]])
-    return udf(pixels)
+    import pyarrow as pa
+
+    def run(batches):
+        model = make_model()
+        for batch in batches:
+            for at in range(0, len(batch), batch_size):
+                some = batch.slice(at, batch_size)
+                maps = model(some.flatten().to_numpy().reshape(len(some), size * size * 3))
+                yield float_lists(list(maps))
+
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return arrow_udf(run, T.ArrayType(T.FloatType()))(pixels)

@@ -2,6 +2,9 @@
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from rosterline.operators import backbone as B
 from rosterline.plans import pictures
 
 
@@ -17,3 +20,12 @@ def test_pooled_features_are_block_means(spark, odd):
                 y, x = divmod(c // 3 % 49, 7)
                 block = picture[32 * y:32 * y + 32, 32 * x:32 * x + 32, c % 3]
                 assert len(r.features) == 1280 and abs(r.features[c] - block.mean()) < 0.01
+
+
+def test_feature_maps_of_more_pictures_than_one_batch(spark):
+    def model():
+        return lambda pixels: pixels[:, :2] * len(pixels)
+
+    rows = spark.range(5, numPartitions=1).select("id", F.array_repeat(F.col("id").cast("float"), 12).alias("pixels"))
+    column = B.backbone_column(F.col("pixels"), model, size=2, batch_size=2)
+    assert [list(r.maps) for r in rows.select(column.alias("maps")).collect()] == [[0, 0], [2, 2], [4, 4], [6, 6], [4, 4]]
