@@ -183,3 +183,16 @@ def test_pooling_paths_agree(spark):
     assert fused.keys() == pooled.keys() and len(fused) == 3
     for url in fused:
         assert fused[url] == pytest.approx(pooled[url])
+
+
+def test_resized_pictures_leave_in_small_steps():
+    pictures = [(2, 1, bytes([i] * 6)) for i in range(3)]
+    column = I.rgb_pictures(pictures)
+    assert [(r["height"], r["width"], r["data"]) for r in column.to_pylist()] == pictures
+    assert I.ROWS * 224 * 224 * 3 * 4 < 10_000_000
+
+
+def test_float_pictures_keep_gaps():
+    rows = [None, np.array([1, 2], np.float32), np.zeros(0, np.float32), None, np.array([3], np.float32)]
+    assert I.float_lists(rows).to_pylist() == [None, [1, 2], [], None, [3]]
+    assert I.float_lists([None]).to_pylist() == [None]
