@@ -72,16 +72,15 @@ def stream_upsert_sink(spark: SparkSession, root: str, location: str | None = No
 def stream_resume(spark: SparkSession, root: str, segments: int = 4, location: str | None = None) -> DataFrame:
     """Ingest with stops and restarts from one checkpoint while topic segments keep landing.
 
-    The topic is landed as ``segments`` files, one at a time; after each, the
+    The topic is landed in ``segments`` parts, one at a time; after each, the
     ingest query restarts from its checkpoint, reads only the new segment and
     stops.  A scoring query on the same folder keeps its own checkpoint and
     runs twice.  Returns the final table, which equals one uninterrupted run.
     """
     base = location or fresh_location(spark, "profile_table")
     staged = f"{base}/staged"
-    land_segments(read_table(spark, root, "topic_messages"), staged, segments)
+    landed = land_segments(read_table(spark, root, "topic_messages"), staged, segments)
     folder = f"{base}/topic_messages.parquet"
-    files = sorted(spark.read.parquet(staged).inputFiles())
     name = create_table(spark, NAMESPACE, _table_name(base), base)
     seed_table(spark, name, read_table(spark, root, "profile_store", TABLE_COLUMNS))
 
@@ -94,10 +93,10 @@ def stream_resume(spark: SparkSession, root: str, segments: int = 4, location: s
         q = SC.start_scoring(spark, topic, lambda rows: rows, f"{base}/scored", f"{base}/checkpoints/scorer", None)
         q.awaitTermination()
 
-    for i, path in enumerate(files):
-        spark.read.parquet(path).write.mode("append").parquet(folder)
+    for i, files in enumerate(landed):
+        spark.read.parquet(*files).write.mode("append").parquet(folder)
         run_ingest()
-        if i in (0, len(files) - 1):
+        if i in (0, len(landed) - 1):
             run_scorer()
     return read_table_state(spark, name, base, [G.WRITER])
 

@@ -60,12 +60,21 @@ def read_topic(spark: SparkSession, root: str, name: str = "topic_messages", fai
     return reader.parquet(stream_path(root, name)).select(*TOPIC_COLUMNS)
 
 
-def land_segments(topic: DataFrame, folder: str, segments: int) -> None:
-    """Write topic rows as ``segments`` Parquet files ordered by partition and offset.
+#: Messages in one file of a segment, about.
+FILE_ROWS = 250_000
 
-    A topic's offline folder holds one file per segment; a stream over it
-    sees each segment as new input.
+
+def land_segments(topic: DataFrame, folder: str, segments: int, file_rows: int = FILE_ROWS) -> list[list[str]]:
+    """Write topic rows as Parquet files ordered by partition and offset; returns the files of each segment.
+
+    A segment has as many files as its messages need, so that no task writes
+    or reads a whole one.  A stream over a topic's offline folder sees each
+    file as new input.
     """
-    (topic.repartitionByRange(segments, "kafka_partition", "kafka_offset")
+    files = segments * max(1, -(-topic.count() // (segments * file_rows)))
+    (topic.repartitionByRange(files, "kafka_partition", "kafka_offset")
      .sortWithinPartitions("kafka_partition", "kafka_offset")
      .write.mode("overwrite").parquet(folder))
+    written = sorted(topic.sparkSession.read.parquet(folder).inputFiles())
+    each = files // segments
+    return [written[at:at + each] for at in range(0, len(written), each)]

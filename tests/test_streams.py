@@ -6,6 +6,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from rosterline.plans import producer, streams, topic
+from rosterline.sources.tables import read_table
+from rosterline.sources.topic import land_segments
 from rosterline.streaming.table import create_table
 
 
@@ -143,3 +145,11 @@ def test_compaction_leaves_the_table_as_it_was(spark, sf001):
     assert same()
     compact(spark, base, log, 30000)
     assert same() and read_compacted(spark, base, log).where("replayed > 0").count() == 0
+
+
+def test_large_topic_segments_have_several_files(spark, sf001, tmp_path):
+    topic = read_table(spark, sf001, "topic_messages")
+    segments = land_segments(topic, str(tmp_path / "landed"), 3, file_rows=100)
+    assert len(segments) == 3 and min(map(len, segments)) > 1
+    assert sum(spark.read.parquet(*files).count() for files in segments) == topic.count()
+    assert max(spark.read.parquet(f).count() for files in segments for f in files) < 300
