@@ -37,7 +37,7 @@ def fetch_order() -> Column:
 def fetch_states(fetches: DataFrame) -> DataFrame:
     """Each fetch as the state that it alone leaves its URL in.  Pictures are decoded here, to tell the good ones."""
     ok = F.col("http_status") == 200
-    pictures = read_pictures(fetches.where(ok).select("content")).select(F.col("picture").alias("key"), "height", "width")
+    pictures = read_pictures(fetches.where(ok).select("content"), samples=False).select(F.col("picture").alias("key"), "height", "width")
     rows = fetches.withColumn("key", F.when(ok, picture_key(F.col("content")))).join(pictures, "key", "left")
     good = F.col("height").isNotNull()
     error = (F.when(good, None).when(F.coalesce(~ok, F.lit(True)), "http_error").when(F.col("content").isNull(), "no_content")

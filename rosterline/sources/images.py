@@ -70,11 +70,12 @@ def land_files(pictures: DataFrame, folder: str) -> int:
     return pictures.select("picture", "content").mapInArrow(land, "landed bigint").agg(F.sum("landed")).first()[0] or 0
 
 
-def read_pictures(contents: DataFrame, at_once: int = LANDED_AT_ONCE) -> DataFrame:
+def read_pictures(contents: DataFrame, at_once: int = LANDED_AT_ONCE, samples: bool = True) -> DataFrame:
     """picture (:func:`picture_key`), height, width, channels and data of every distinct picture in ``content``.
 
     ``data`` holds 8-bit samples row by row, channels interleaved: grey, RGB or
-    RGBA.  Bytes that are no whole PNG or JPEG picture are left out.
+    RGBA.  Bytes that are no whole PNG or JPEG picture are left out.  Without
+    ``samples`` pictures are decoded all the same, but ``data`` is null.
     """
     spark = contents.sparkSession
     location = fresh_location(spark, "pictures")
@@ -89,6 +90,6 @@ def read_pictures(contents: DataFrame, at_once: int = LANDED_AT_ONCE) -> DataFra
             files = spark.read.format("image").option("ignoreCorruptFiles", "true").option("dropInvalid", "true").load(landed)
             name = F.substring_index("image.origin", "/", -1).alias("picture")
             (files.select(name, "image.height", "image.width", F.col("image.nChannels").alias("channels"), "image.data")
-             .withColumn("data", rgb_order("data", "channels")).write.mode("append").parquet(f"{location}/decoded"))
+             .withColumn("data", rgb_order("data", "channels") if samples else F.lit(None).cast("binary")).write.mode("append").parquet(f"{location}/decoded"))
             remove_location(spark, landed)
     return spark.read.schema(DECODED).parquet(f"{location}/decoded")

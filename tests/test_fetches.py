@@ -13,6 +13,8 @@ from rosterline.operators import fetches as FE
 from rosterline.operators.images import picture_features
 from rosterline.plans import learning, pictures, streams
 from rosterline.session import fresh_location
+from rosterline.sources.images import read_pictures
+from rosterline.sources.tables import read_table
 from rosterline.streaming import live
 from tests.pictures import picture_file
 
@@ -153,3 +155,11 @@ def test_saved_model_scores_without_training(spark, sf001, model, monkeypatch):
     streamed = streams.stream_gender_scoring(spark, sf001, "0 seconds", model=model)
     assert streamed.where("(predicted_gender IS NULL) = (error IS NULL)").count() == 0
     assert tree(model) == before
+
+
+def test_sizes_of_pictures_are_read_without_their_samples(spark, sf001):
+    contents = read_table(spark, sf001, "picture_files").where("http_status = 200").select("content")
+    whole, sizes = (read_pictures(contents, samples=samples) for samples in (True, False))
+    size = ["picture", "height", "width", "channels"]
+    assert sorted(sizes.select(*size).collect()) == sorted(whole.select(*size).collect())
+    assert sizes.count() > 0 and sizes.where("data IS NOT NULL").isEmpty()
