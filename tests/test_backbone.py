@@ -1,7 +1,6 @@
 """Pooled backbone features compared with block means taken picture by picture."""
 
 import numpy as np
-
 from pyspark.sql import functions as F
 
 from rosterline.operators import backbone as B
