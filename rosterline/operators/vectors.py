@@ -98,6 +98,8 @@ NEIGHBOURS = T.StructType([T.StructField("query_id", T.LongType()), T.StructFiel
 SLICE_QUERIES, SLICE_CANDIDATES = 256, 2048
 # Finds held before they are merged with the best ones so far.
 HELD_FINDS = 1_000_000
+# Finds scored together; each needs a copy of both of its vectors.
+SCORED_FINDS = 65_536
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -105,6 +107,15 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
+def _row_products(left: np.ndarray, right: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The product of ``left[row]`` and ``right[column]``, pair by pair."""
+    out = np.empty(len(row))
+    for at in range(0, len(row), SCORED_FINDS):
+        some = slice(at, at + SCORED_FINDS)
+        out[some] = np.einsum("ij,ij->i", left[row[some]], right[column[some]])
+    return out
+
+
 def _stacked(vectors: pd.Series) -> np.ndarray:
     return np.array([np.asarray(v, dtype=np.float32) for v in vectors])
 
@@ -154,7 +165,7 @@ class Nearest:
         touched[row] = True
         old = touched[self.row]
         rows = np.concatenate([self.row[old], row])
-        similarity = np.concatenate([self.similarity[old], np.einsum("ij,ij->i", self.unit[row], unit[column])])
+        similarity = np.concatenate([self.similarity[old], _row_products(self.unit, unit, row, column)])
         place = np.concatenate([self.place[old], places[column]])
         neighbour = np.concatenate([self.neighbour[old], tokens[column]])
         order = np.lexsort((place, -np.round(similarity, TIE_DIGITS), rows))

@@ -132,6 +132,20 @@ def test_a_full_block_of_queries_takes_little_memory():
     assert peak < 400e6
 
 
+def test_many_equal_candidates_take_little_memory():
+    vector = np.arange(1, 26, dtype=np.float32)
+    tokens = np.array([f"t{i:04}" for i in range(4000)], dtype=object)
+    nearest = V.Nearest(tokens[:500], np.full(500, 10), np.tile(vector, (500, 1)))
+    tracemalloc.start()
+    try:
+        nearest.add(tokens, np.arange(4000), np.tile(vector, (4000, 1)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(nearest.neighbour[nearest.row == 20]) == set(tokens[:10])
+    assert peak < 250e6
+
+
 def test_many_lookups_keep_their_own_number_of_neighbours(spark):
     rng = np.random.default_rng(10)
     tokens = [f"t{i}" for i in range(200)]
