@@ -10,7 +10,7 @@ everything around it (joins, draws, splits) stays in the JVM.
 from __future__ import annotations
 
 import inspect
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -122,7 +122,7 @@ def channel_means_udf(data: pd.Series) -> pd.Series:
     return pd.Series([np.frombuffer(d, dtype=np.uint8).reshape(-1, 3).mean(axis=0) for d in data])
 
 
-def _prepare_udf(out_h: int, out_w: int, mode: str):
+def _prepare_udf(out_h: int, out_w: int, mode: str, make_model: Callable | None = None):
     means = np.array(PX.BGR_MEANS, dtype=np.float64)
 
     def prepared(img: np.ndarray) -> np.ndarray:
@@ -134,7 +134,22 @@ def _prepare_udf(out_h: int, out_w: int, mode: str):
     @row_udf(FLOATS, float_lists)
     def prepare(height: int, width: int, channels: int, data: bytes) -> np.ndarray | None:
         return None if data is None else prepared(_image(height, width, channels, data))
-    return prepare
+
+    def apply(batches):
+        model = make_model()
+        for columns in batches:
+            for at in range(0, len(columns[0]), ROWS):
+                rows = zip(*(c.slice(at, ROWS).to_pylist() for c in columns), strict=True)
+                pixels = [None if row[-1] is None else prepared(_image(*row)) for row in rows]
+                known = [p for p in pixels if p is not None]
+                made = iter(model(np.stack(known)) if known else ())
+                yield float_lists([None if p is None else next(made) for p in pixels])
+
+    if make_model is None:
+        return prepare
+    import pyarrow as pa
+    apply.__annotations__ = {"batches": Iterator[tuple[pa.Array, ...]], "return": Iterator[pa.Array]}
+    return arrow_udf(apply, FLOATS).asNondeterministic()
 
 
 def _pool(rgb: np.ndarray, size: int, grid: int, mode: str) -> np.ndarray:
@@ -248,10 +263,15 @@ def rgb_score(data: Column) -> Column:
     return rgb_score_udf(data)
 
 
-def prepare_images(df: DataFrame, height: int = 224, width: int = 224, mode: str = "unit",
-                   status: str = "http_status", content: str = "content") -> DataFrame:
-    """Decode, then make RGB, resize and scale in one pass: adds ``pixels`` and ``error``."""
-    pixels = _prepare_udf(height, width, mode)("height", "width", "channels", "data")
+def prepare_images(df: DataFrame, height: int = 224, width: int = 224, mode: str = "unit", status: str = "http_status",
+                   content: str = "content", make_model: Callable | None = None) -> DataFrame:
+    """Decode, then make RGB, resize and scale in one pass: adds ``pixels`` and ``error``.
+
+    With ``make_model`` (see :mod:`~rosterline.operators.backbone`) ``pixels``
+    holds what the model makes of them.  It runs in the same pass, so that
+    600 KB of pixels a picture need not leave the task's Python.
+    """
+    pixels = _prepare_udf(height, width, mode, make_model)("height", "width", "channels", "data")
     return decode_images(df, status, content).withColumn("pixels", pixels).select(
         *[c for c in df.columns if c != content], "pixels", "error")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,9 +99,9 @@ def normalize_mean_bgr(spark: SparkSession, root: str) -> DataFrame:
     return rgb(spark, root).select("url", "height", "width", I.mean_bgr_pixels(F.col("data")).alias("pixels"))
 
 
-def image_prepare(spark: SparkSession, root: str, height: int = 224, width: int = 224) -> DataFrame:
-    """Every landed picture decoded, made RGB, resized and scaled to -1..1 in one pass."""
-    return I.prepare_images(pictures(spark, root).drop("content_type"), height, width).select(
+def image_prepare(spark: SparkSession, root: str, height: int = 224, width: int = 224, make_model: Callable | None = None) -> DataFrame:
+    """Every landed picture decoded, made RGB, resized and scaled to -1..1 in one pass, and given to a model if there is one."""
+    return I.prepare_images(pictures(spark, root).drop("content_type"), height, width, make_model=make_model).select(
         "url", "pixels", "error")
 
 
@@ -129,10 +131,9 @@ def backbone_features(spark: SparkSession, root: str, model_path: str | None = N
     from rosterline.session import ship_package
     ship_package(spark)
     make = B.onnx_backbone(model_path) if model_path else B.projection_backbone(grid, channels)
-    prepared = image_prepare(spark, root).filter(F.col("error").isNull())
-    maps = prepared.select("url", B.backbone_column(F.col("pixels"), make).alias("features"))
+    maps = image_prepare(spark, root, make_model=make).filter(F.col("error").isNull())
     return maps.select("url", F.lit(grid).alias("height"), F.lit(grid).alias("width"),
-                       F.lit(channels).alias("channels"), "features")
+                       F.lit(channels).alias("channels"), F.col("pixels").alias("features"))
 
 
 def pooled_backbone_features(spark: SparkSession, root: str, model_path: str | None = None,
@@ -146,8 +147,4 @@ def pooled_backbone_features(spark: SparkSession, root: str, model_path: str | N
     from rosterline.session import ship_package
     ship_package(spark)
     make = B.onnx_backbone(model_path) if model_path else B.block_backbone(channels=channels)
-    # The network needs a picture in every row, so those that cannot be decoded pass as blank ones.
-    blank = F.array_repeat(F.lit(0).cast("float"), 224 * 224 * 3)
-    features = B.backbone_column(F.coalesce("pixels", blank), B.pooled(make, channels))
-    return image_prepare(spark, root).select("url", features.alias("features"), "error").select(
-        "url", F.when(F.col("error").isNull(), F.col("features")).alias("features"), "error")
+    return image_prepare(spark, root, make_model=B.pooled(make, channels)).select("url", F.col("pixels").alias("features"), "error")

@@ -21,6 +21,12 @@ def test_pooled_features_are_block_means(spark, odd):
                 assert len(r.features) == 1280 and abs(r.features[c] - block.mean()) < 0.01
 
 
+def test_pixels_do_not_leave_the_task_between_preparing_and_the_backbone(spark, odd):
+    for features in (pictures.pooled_backbone_features(spark, odd), pictures.backbone_features(spark, odd)):
+        plan = features._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython [") == 1
+
+
 def test_feature_maps_of_more_pictures_than_one_batch(spark):
     def model():
         return lambda pixels: pixels[:, :2] * len(pixels)
