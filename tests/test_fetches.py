@@ -15,6 +15,7 @@ from rosterline.plans import learning, pictures, streams
 from rosterline.session import fresh_location
 from rosterline.sources.images import read_pictures
 from rosterline.sources.tables import read_table
+from rosterline.sources.topic import read_topic
 from rosterline.streaming import live
 from tests.pictures import picture_file
 
@@ -146,6 +147,41 @@ def test_a_message_waits_and_finished_ones_leave_the_state():
     assert step() == [] and json.loads(state.held[0]) == [[[9000, 1, 1, "male"]], []]
 
 
+def test_pictures_of_one_group_keep_their_own_messages():
+    state = State()
+    columns = ["picture", "micros", "source", "attempt_id", "label", "kafka_partition", "kafka_offset", "id", "gender"]
+
+    def step(*events):
+        out, = live.follow_group((3,), [pd.DataFrame(events, columns=columns)], state)
+        return sorted((r.kafka_offset, r.picture if isinstance(r.picture, str) else None, None if pd.isna(r.picture_at) else r.picture_at)
+                      for r in out.itertuples())
+
+    # Made-up messages of two pictures, and one without.
+    sent = [(url, 5000, None, None, None, 0, i, "i", None) for i, url in enumerate(["u", "v", None])]
+    assert step(*sent) == [(0, "u", None), (1, "v", None), (2, None, None)]
+    assert step(("v", 9000, 1, 1, "male", None, None, None, None)) == [(1, "v", 9000)]
+    assert set(json.loads(state.held[0])) == {"u", "v"}
+
+
+def test_state_is_kept_for_a_bounded_number_of_groups(spark, monkeypatch):
+    monkeypatch.setattr(live, "GROUPS", 5)
+    base = fresh_location(spark, "groups")
+    # Made-up fetches and messages of 40 pictures.
+    (spark.range(40, numPartitions=1).select(F.concat(F.lit("u"), "id").alias("url"), F.timestamp_seconds("id").alias("fetched_at"),
+                                             F.lit(1).alias("source"), F.col("id").alias("attempt_id"), F.lit("male").alias("label"))
+     .write.parquet(f"{base}/pictures"))
+    value = F.to_json(F.struct(F.col("id").cast("string").alias("id"), F.concat(F.lit("u"), "id").alias("picture"))).cast("binary")
+    (spark.range(40, numPartitions=1).select(F.col("id").alias("kafka_offset"), F.lit(0).alias("kafka_partition"),
+                                             F.timestamp_seconds("id").alias("kafka_ts"), F.lit(0).alias("ts_type"),
+                                             F.lit(None).cast("binary").alias("msg_key"), value.alias("msg_value"), F.lit("t").alias("topic_name"))
+     .write.parquet(f"{base}/topic_messages.parquet"))
+    query = live.start_live_scoring(read_topic(spark, base), spark.readStream.schema(live.SCORED).parquet(f"{base}/pictures"),
+                                    f"{base}/answers", f"{base}/checkpoint", "1 day")
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 5
+    assert live.last_answers(spark, f"{base}/answers").where("predicted_gender = 'male' AND error IS NULL").count() == 40
+
+
 def test_saved_model_scores_without_training(spark, sf001, model, monkeypatch):
     before = tree(model)
     monkeypatch.setattr(learning, "train_classifier", None)
