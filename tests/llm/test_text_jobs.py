@@ -28,6 +28,15 @@ def test_words_in_a_row_give_the_ids_of_the_text(tokenizer, texts):
     assert [x + b"\1\0\0\0" for x in Encoder(tokenizer).encode(every)] == [whole(tokenizer, t, 1) for t in every]
 
 
+def test_plain_words_are_not_prepared_like_whole_texts(tokenizer, monkeypatch):
+    encoder, prepared = Encoder(tokenizer), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: prepared.extend(texts) or encode(texts))
+    text = "Strasse, Straße (été)!\nÉlan $$ x=1 " + " ".join(f"{a}{b}ology{end}" for a in "AbÇdéf" for b in "uvwxyz" for end in ("", ".", "?!"))
+    assert encoder.encode([text])[0] + b"\1\0\0\0" == whole(tokenizer, text, 1)
+    assert len(prepared) < 10
+
+
 def test_token_files_round_trip(spark, docs, texts, nothing):
     definition = read_tokenizer("word_bpe_49k.json")
     path = fresh_location(spark, "tokens")
