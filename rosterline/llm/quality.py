@@ -8,11 +8,12 @@ probabilities (8 MB); the two highest grow with the trusted texts.
 
 Documents meet the two highest orders in shards.  All that is needed to predict
 a character depends on the two before it, so a shard holds some of those pairs
-and has a bounded size.  Each shard is sent to the documents, which stay where
-they are, and the parts of each document's sum are added up.  A document is
-rejected when its perplexity lies above a high quantile of trusted texts that
-the model has not seen.  The more of them its language has, the more that
-language's own quantile counts against the one of all languages.
+and has a bounded size.  Shards are files in the shared folder, which
+tasks read, while documents stay where they are, and the parts of each
+document's sum are added up.  A document is rejected when its perplexity lies
+above a high quantile of trusted texts that the model has not seen.  The more of
+them its language has, the more that language's own quantile counts against the
+one of all languages.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rosterline.llm.frames import broadcast_if_small, documents, stored
 from rosterline.llm.tokens import forget_words, slices
-from rosterline.session import ship_package
+from rosterline.session import fresh_location, ship_package
 
 ORDER, DENSE = 5, 3
 #: Texts taken apart at once; each character takes some 60 bytes meanwhile.
@@ -118,14 +119,29 @@ def dense_probabilities(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
     return below.astype(np.float32).ravel()
 
 
+def dense_table(counts: DataFrame) -> np.ndarray:
+    """:func:`dense_probabilities` of (gram, n), made by a task, since the driver need not hold what they come from.
+
+    The alphabet bounds both sides.
+    """
+    def make(batches):
+        import pyarrow as pa
+
+        columns = [[c.to_numpy() for c in b.columns] for b in batches]
+        grams, n = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*columns, strict=True) if columns else ((), ())))
+        yield pa.RecordBatch.from_pydict({"table": pa.array([dense_probabilities(grams, n).tobytes()], pa.binary())})
+
+    made = counts.select("gram", "n").repartition(1).mapInArrow(make, "table binary").first()
+    return np.frombuffer(made[0], np.float32) if made else dense_probabilities(np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
 def train(trusted: DataFrame) -> tuple[np.ndarray, DataFrame]:
     """The probabilities of the low orders, and a table (size, pair, gram, share, spread) of the high ones."""
     five = stored(count_sequences(trusted), "sequences-of-five")
     four = stored(shorter(five, 4), "sequences-of-four")
-    three = shorter(four, DENSE).toPandas()  # bounded by the alphabet
     high = reduce(DataFrame.unionAll, [discounted(c).withColumn("size", F.lit(k)) for k, c in ((5, five), (4, four))])
     pair = F.shiftright("gram", BITS).bitwiseAND(PAIRS - 1).cast("int")
-    return (dense_probabilities(three["gram"].to_numpy(), three["n"].to_numpy()),
+    return (dense_table(shorter(four, DENSE)),
             stored(high.select("size", pair.alias("pair"), "gram", "share", "spread"), "language-model"))
 
 
@@ -163,22 +179,42 @@ def shard_bounds(model: DataFrame) -> list[tuple[int, int]]:
     return list(zip(cuts, cuts[1:]))
 
 
+def write_shards(model: DataFrame, bounds: list[tuple[int, int]]) -> str:
+    """Write the sequences of each range of pairs to a folder of its own, and return the folder that holds these."""
+    path = fresh_location(model.sparkSession, "model-shards")
+    number = F.size(F.filter(F.array(*[F.lit(end) for _, end in bounds]), lambda end: end <= F.col("pair")))
+    (model.select(number.alias("shard"), "size", "gram", "share", "spread").repartition(len(bounds), "shard")
+     .sortWithinPartitions("shard", "size", "gram").write.partitionBy("shard").parquet(path))
+    return path
+
+
+def read_shard(path: str, number: int) -> list[tuple[int, Lookup, Lookup]]:
+    """:func:`open_shard` of what :func:`write_shards` has written for one range; one without sequences has no folder."""
+    from pyarrow import parquet
+    from pyarrow.fs import FileSelector, FileSystem
+
+    store, folder = FileSystem.from_uri(f"{path}/shard={number}")
+    files = [f.path for f in store.get_file_info(FileSelector(folder, allow_not_found=True)) if f.path.endswith(".parquet")]
+    empty = pd.DataFrame({"size": np.zeros(0, np.int32), "gram": np.zeros(0, np.int64), "share": np.zeros(0, np.float32), "spread": np.zeros(0, np.float32)})
+    return open_shard(pd.concat([parquet.ParquetFile(store.open_input_file(f)).read().to_pandas() for f in files]) if files else empty)
+
+
 def perplexities(docs: DataFrame, low: np.ndarray, model: DataFrame) -> DataFrame:
     """doc_id, lang and perplexity per character, for every row; null for null and empty texts."""
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
 
-    def part(first: int, end: int) -> DataFrame:
-        """Each row's sum over the characters whose two predecessors lie in one shard."""
-        rows = model.where(F.col("pair").between(first, end - 1)).select("size", "gram", "share", "spread").toPandas()
-        shared = spark.sparkContext.broadcast((low, open_shard(rows)))
+    dense_shared, bounds = spark.sparkContext.broadcast(low), shard_bounds(model)
+    path = write_shards(model, bounds)
 
+    def part(number: int, first: int, end: int) -> DataFrame:
+        """Each row's sum over the characters whose two predecessors lie in one shard."""
         def measure(batches):
             import pyarrow as pa
 
             forget_words()
-            dense, high = shared.value
+            dense, high = dense_shared.value, read_shard(path, number)
             for batch in batches:
                 for some in slices(batch, TEXTS):
                     texts = some.column(2).to_pylist()
@@ -198,7 +234,7 @@ def perplexities(docs: DataFrame, low: np.ndarray, model: DataFrame) -> DataFram
 
         return docs.withColumn("mark", F.xxhash64("text")).mapInArrow(measure, "doc_id bigint, lang string, mark bigint, size bigint, logs double")
 
-    parts = [stored(part(*bounds), "perplexity-parts") for bounds in shard_bounds(model)]
+    parts = [stored(part(k, *ends), "perplexity-parts") for k, ends in enumerate(bounds)]
     # Repeated rows have equal sums, so they are added up together and then counted out again.
     sums = (reduce(DataFrame.unionAll, parts).groupBy("doc_id", "lang", "mark", "size")
             .agg(F.sum("logs").alias("logs"), (F.count(F.lit(1)) / len(parts)).cast("int").alias("rows")))

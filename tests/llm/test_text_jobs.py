@@ -149,6 +149,14 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert set(range(300, 304)) <= rejected and len(rejected) <= 8
 
 
+def test_the_language_model_does_not_pass_through_the_driver(docs, monkeypatch):
+    def refuse(self):
+        raise AssertionError("a table was collected")
+
+    monkeypatch.setattr(type(docs), "toPandas", refuse)
+    assert quality.grade(docs, docs.select("doc_id")).count() == docs.count()
+
+
 def test_thresholds_move_smoothly_with_the_number_of_texts(spark, monkeypatch):
     """Made-up perplexities: 10 for all English texts and 5 for all German ones."""
     monkeypatch.setattr(quality, "train", lambda trusted: ())
