@@ -7,7 +7,8 @@ import duckdb
 import numpy as np
 import pytest
 
-from rosterline.llm import exact, lines, near, repeats
+from rosterline.llm import components as stars
+from rosterline.llm import exact, frames, lines, near, repeats
 from rosterline.llm.components import components
 from rosterline.session import fresh_location
 
@@ -119,6 +120,18 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 10 for i in range(10, 31)} | {50: 50} | {100 + i: 50 for i in range(40)} | {2: 2, 3: 2}
 
 
+def test_components_broadcast_nothing(spark, monkeypatch):
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return frames.stored(df, name)
+
+    monkeypatch.setattr(stars, "stored", stored)
+    assert dict(components(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")).collect()) == {1: 1, 2: 1, 3: 1}
+    assert any("Join" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 @pytest.mark.parametrize("group", [repeats.GROUP, 1])
 def test_repeated_strings(docs, texts, monkeypatch, group):
     monkeypatch.setattr(repeats, "GROUP", group)
