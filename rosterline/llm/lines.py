@@ -63,41 +63,43 @@ def shortest_passages() -> str:
 def passages(docs: DataFrame) -> DataFrame:
     """(doc_id, whole, s, e, a, b) for every passage: lines if ``whole``, else sentences that are not blank, from ``s`` up to before ``e``.
 
-    ``a`` and ``b`` are hashes of its text.
+    ``a`` and ``b`` are hashes of its text, of 64 and 32 bits.  Each line and
+    sentence is hashed once, and a passage from the hashes of its parts.
     """
     found = (docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines"))
-             .select("doc_id", "lines", F.expr(f"""
+             .select("doc_id", F.expr("transform(lines, l -> xxhash64(l))").alias("lines"),
+                     F.expr("transform(lines, l -> btrim(l, ' \t\r') = '')").alias("blank"), F.expr(f"""
                  filter(transform(flatten(transform(lines, l -> split(l, '{SENTENCE_END}', -1))), t -> btrim(t, ' \t\r')), t -> t != '')""").alias("said"))
-             .select("doc_id", "lines", F.expr("transform(said, t -> xxhash64(t))").alias("a"), F.expr("transform(said, t -> xxhash64(7, t))").alias("b"),
+             .select("doc_id", "lines", "blank", F.expr("transform(said, t -> xxhash64(t))").alias("said"),
                      F.expr("""transform(said, t -> if(contains(t, '  ') or contains(t, '\t'), regexp_count(t, '[^ \t]+'),
                                                        octet_length(t) - octet_length(replace(t, ' ', '')) + 1))""").alias("words"))
-             .select("doc_id", "lines", "a", "b", F.expr(shortest_passages()).alias("ends")))
+             .select("doc_id", "lines", "blank", "said", F.expr(shortest_passages()).alias("ends")))
     # An end that the next sentence's shortest passage would pass over belongs to this one.
     # The outer form of explode keeps Spark from filtering on the array first, which would compute it twice.
-    return (found.select("doc_id", F.explode_outer(F.expr("""
+    placed = found.select("doc_id", "lines", "said", F.explode_outer(F.expr("""
                 concat(
                   flatten(transform(ends, (f, i) -> if(f > size(ends), array(), transform(
-                    sequence(f, greatest(f, coalesce(get(ends, i + 1), f + 1) - 1)),
-                    e -> struct(false as whole, i as s, e as e, xxhash64(slice(a, i + 1, e - i)) as a, xxhash64(slice(b, i + 1, e - i)) as b))))),
+                    sequence(f, greatest(f, coalesce(get(ends, i + 1), f + 1) - 1)), e -> struct(false as whole, i as s, e as e))))),
                   if(size(lines) < 3, array(), transform(sequence(0, size(lines) - 3), i -> if(
-                    btrim(concat(lines[i], lines[i + 1], lines[i + 2]), ' \t\r') = '', null,
-                    struct(true as whole, i as s, i + 3 as e, xxhash64(lines[i], lines[i + 1], lines[i + 2]) as a,
-                           xxhash64(lines[i + 2], 3, lines[i], 7, lines[i + 1]) as b)))))""")).alias("w"))
-            .where("w is not null").select("doc_id", "w.*"))
+                    blank[i] and blank[i + 1] and blank[i + 2], null, struct(true as whole, i as s, i + 3 as e)))))""")).alias("w"))
+    parts = "slice(if(w.whole, lines, said), w.s + 1, w.e - w.s)"
+    return placed.where("w is not null").select(
+        "doc_id", "w.*", F.expr(f"xxhash64(w.whole, {parts})").alias("a"), F.expr(f"hash(w.whole, {parts})").alias("b"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, whole, s, e) for every passage that occurs earlier in the corpus, without what the first occurrence covers.
 
-    Passages are compared by two 64-bit hashes.  Counting merges within tasks
-    before the shuffle, so a passage in a third of all documents arrives as one
-    row per task.
+    Passages are compared by 96 bits, made from 64-bit hashes of their parts.
+    Counting merges within tasks before the shuffle, so a passage in a third of all documents arrives as one
+    row per task.  Equal passages have equally many parts, so the start of the
+    first one tells its end.
     """
     found = passages(docs)
-    first = (found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "s", "e")).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = (found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "s")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("a", "b", "first"))
-    return found.join(first, ["a", "b"]).where("struct(doc_id, s) > struct(first.doc_id, first.s)").select(
-        "doc_id", "whole", F.expr("if(doc_id = first.doc_id, greatest(s, first.e), s)").alias("s"), "e")
+    return found.join(first, ["a", "b"]).where("struct(doc_id, s) > first").select(
+        "doc_id", "whole", F.expr("if(doc_id = first.doc_id, greatest(s, first.s + e - s), s)").alias("s"), "e")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -84,6 +84,11 @@ def test_a_run_of_equal_lines_keeps_its_first_passage(spark):
     assert dict(rows(got, "doc_id", "text")) == {1: "a\na\na", 2: "x\nb\nb\nb\ny", 3: " ".join([said] * 2), 4: ""}
 
 
+def test_rows_of_passages_stay_narrow(docs):
+    """Every passage is shuffled twice, so the bytes of its row decide how much disk that takes."""
+    assert lines.passages(docs)._jdf.schema().defaultSize() < 30
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_groups(docs, texts, words):
     sets = {}
